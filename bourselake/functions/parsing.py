@@ -1,7 +1,8 @@
 """Reading feed text as numbers and times. Text that is unreadable or out of range gives null.
 
 Spark's casts accept more than the feeds may send (zones, partial dates, non-ASCII digits), so every
-cast stands behind a pattern. Spaces around a value are ignored.
+cast stands behind a pattern. Spaces around a value are ignored. `text` is always a column name or
+another SQL expression.
 """
 
 from pyspark.sql import Column
@@ -9,47 +10,51 @@ from pyspark.sql import functions as F
 
 from bourselake.schemas import MONEY, QUANTITY, TIMESTAMP
 
-_WHOLE = r"[+-]?\d++"
-_PLAIN_DECIMAL = r"[+-]?\d++(?:\.\d++)?"
 _MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
-_SCIENTIFIC = _MANTISSA + r"(?:[eE][+-]?0*\d{1,4})?"
+_PATTERNS = {
+    "bigint": r"[+-]?\d++",
+    QUANTITY: r"[+-]?\d++(?:\.\d++)?",
+    MONEY: _MANTISSA + r"(?:[eE][+-]?0*\d{1,4})?",
+    TIMESTAMP: r"(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?)?",
+}
 # Zeros that the cast must not see: it refuses '0e99', and would spend hours on '1e-99999999'.
 _VANISHING = rf"(?=[+-]?[0.]++[eE]){_MANTISSA}[eE][+-]?\d++|{_MANTISSA}[eE]-0*+\d{{5,}}"
-_TIMESTAMP = r"(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?)?"
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    return F.rlike(text, F.lit(rf"\A *+(?:{pattern}) *+\z"))
+def reading_sql(text: str, data_type: str) -> str:
+    """The SQL that reads `text` as one of the declared column types."""
+    if data_type == "string":
+        return text
+    if data_type == "date":
+        return f"date({reading_sql(text, TIMESTAMP)})"
+    value = _if_matching(text, _PATTERNS[data_type], f"try_cast({text} AS {data_type})")
+    return f"coalesce({value}, {_if_matching(text, _VANISHING, '0')})" if data_type == MONEY else value
 
 
-def _guarded_cast(text: Column, pattern: str, data_type: str) -> Column:
-    return F.when(_matches(text, pattern), text.try_cast(data_type))
-
-
-def to_whole(text: Column) -> Column:
+def to_whole(text: str) -> Column:
     """ASCII digits with an optional sign, as a bigint."""
-    return _guarded_cast(text, _WHOLE, "bigint")
+    return F.expr(reading_sql(text, "bigint"))
 
 
-def to_money(text: Column) -> Column:
+def to_money(text: str) -> Column:
     """A number with optional point and exponent, rounded half away from zero to six places."""
-    return F.coalesce(_guarded_cast(text, _SCIENTIFIC, MONEY), F.when(_matches(text, _VANISHING), 0))
+    return F.expr(reading_sql(text, MONEY))
 
 
-def to_quantity(text: Column) -> Column:
+def to_quantity(text: str) -> Column:
     """Sign, digits and an optional fraction, rounded half away from zero to two places."""
-    return _guarded_cast(text, _PLAIN_DECIMAL, QUANTITY)
+    return F.expr(reading_sql(text, QUANTITY))
 
 
-def to_timestamp(text: Column) -> Column:
+def to_timestamp(text: str) -> Column:
     """A real date, alone or followed by T or a space and HH:MM:SS[.ffffff], without a zone."""
-    return _guarded_cast(text, _TIMESTAMP, TIMESTAMP)
+    return F.expr(reading_sql(text, TIMESTAMP))
 
 
-def to_day(text: Column) -> Column:
+def to_day(text: str) -> Column:
     """The calendar day of a timestamp text."""
-    return to_timestamp(text).cast("date")
+    return F.expr(reading_sql(text, "date"))
 
 
-# The reader for each declared column type other than string.
-READERS = {"bigint": to_whole, MONEY: to_money, QUANTITY: to_quantity, TIMESTAMP: to_timestamp, "date": to_day}
+def _if_matching(text: str, pattern: str, value: str) -> str:
+    return rf"if({text} RLIKE r'\A *+(?:{pattern}) *+\z', {value}, NULL)"

@@ -8,6 +8,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from bourselake import plans, streaming
+from bourselake.streaming.boards import BrokerPressure, LatestQuotes
+from bourselake.streaming.landing import HistoryAppend, PriceLanding
+from bourselake.streaming.snapshots import DailySummary, SnapshotDedup
+
+STREAMS = {
+    job.name: job for job in (PriceLanding, HistoryAppend, SnapshotDedup, DailySummary, LatestQuotes, BrokerPressure)
+}
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

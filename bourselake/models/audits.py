@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bourselake.functions.keys import surrogate_key
+from bourselake.functions.parsing import reading_sql
 from bourselake.models import prices
 from bourselake.models.indicators import sessions
 from bourselake.operators.rows import with_costly_column
-from bourselake.schemas import BAR
+from bourselake.schemas import BAR, PRICE_FIELDS
 from bourselake.scratch import materialize
 
+_READINGS = {name: reading_sql(name, data_type) for name, data_type in PRICE_FIELDS.items() if data_type != "string"}
+
 # Each rule with the condition that breaks it. The feed rounds to 0.01, so that much is tolerated.
 _CONSISTENCY_RULES = {
     "range": "min_price > least(max_price, opening_price, closing_price)"
@@ -27,18 +30,19 @@ def split_by_validity(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A value is bad if it is not null or blank and still cannot be read as its column's type.
     """
-    values = prices.typed_values()
-    checked = with_costly_column(raw, "typed", F.struct(*[value.alias(name) for name, value in values.items()]))
-    bad = F.expr(" OR ".join(f"(typed.{name} IS NULL AND trim(coalesce({name}, '')) != '')" for name in values))
-    typed = {"stock_date_key": surrogate_key(*prices.SNAPSHOT), **{name: F.expr(f"typed.{name}") for name in values}}
-    return checked.where(~bad).withColumns(typed).select(*BAR, "landed_at"), checked.where(bad).drop("typed")
+    readings = F.struct(*[F.expr(f"{reading} AS {name}") for name, reading in _READINGS.items()])
+    checked = with_costly_column(raw, "typed", readings)
+    bad = F.expr(" OR ".join(f"(typed.{name} IS NULL AND trim(coalesce({name}, '')) != '')" for name in _READINGS))
+    typed = {name: F.expr(f"typed.{name}") for name in _READINGS}
+    clean = checked.where(~bad).withColumns({"stock_date_key": surrogate_key(*prices.SNAPSHOT), **typed})
+    return clean.select(*BAR, "landed_at"), checked.where(bad).drop("typed")
 
 
 def bad_values(raw: DataFrame) -> DataFrame:
     """One row per bad value, with its column and text, and the symbol and times of its row."""
     checks = [
-        F.struct(F.lit(name).alias("column_name"), F.col(name).alias("bad_text"), F.isnull(value).alias("unread"))
-        for name, value in prices.typed_values().items()
+        F.expr(f"struct('{name}' AS column_name, {name} AS bad_text, {reading} IS NULL AS unread)")
+        for name, reading in _READINGS.items()
     ]
     values = raw.select(*prices.SNAPSHOT, "landed_at", F.inline(F.array(*checks)))
     return values.where("unread AND trim(bad_text) != ''").drop("unread")

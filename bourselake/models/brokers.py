@@ -19,7 +19,7 @@ STOCK_WEEK = ("scraped_date", "symbol", "period_range")
 
 def staged(raw: DataFrame, *kept: str) -> DataFrame:
     """Raw broker rows with positive whole quantities and real scrape times, followed by the `kept` columns."""
-    return raw.withColumn("scraped_at", to_timestamp(F.col("scraped_at"))).select(
+    return raw.withColumn("scraped_at", to_timestamp("scraped_at")).select(
         F.col("broker").alias("broker_id"),
         "symbol",
         F.col("type").alias("transaction_type"),

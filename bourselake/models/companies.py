@@ -58,7 +58,7 @@ def identity_groups(companies: DataFrame) -> DataFrame:
     loose = [match_key(name).alias(name) for name in ("stock_symbol", "company_name")]
     labels = known.unpivot("company_id", loose, "kind", "label").where("label IS NOT NULL")
     least_holders = labels.groupBy("kind", "label").agg(F.min("company_id").alias("least_holder"))
-    edges = lookup(labels, least_holders, ["kind", "label"], "inner").select("company_id", "least_holder")
+    edges = lookup(labels, least_holders, ["kind", "label"]).select("company_id", "least_holder")
 
     members = connected_components(edges).toDF("company_id", "group_id")
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bourselake.functions.dates import session_day_label, timestamp_literal
+from bourselake.functions.parsing import to_day
 from bourselake.models import brokers, prices
 from bourselake.operators.marks import daily_runs, seen_by_daily_runs, taken_by_run
 from bourselake.schemas import BAR, PRICE_FIELDS
@@ -39,7 +40,7 @@ def bars_of_unseen_days(raw: DataFrame, stored: DataFrame) -> DataFrame:
     deduplicated again.
     """
     known_days = stored.select("trade_date").distinct()
-    offered_days = prices.typed_rows(raw).select("trade_date").distinct()
+    offered_days = raw.select(to_day("trade_date").alias("trade_date")).distinct()
     unseen = offered_days.join(known_days, "trade_date", "left_anti").select(F.collect_set("trade_date")).first()[0]
     return prices.bars_traded_on(raw, unseen)
 
@@ -47,7 +48,9 @@ def bars_of_unseen_days(raw: DataFrame, stored: DataFrame) -> DataFrame:
 def changed_bars(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The bars of a batch that are new or differ from the stored ones, with that as their `outcome`."""
     values = F.struct(*PRICE_FIELDS)
-    compared = batch.join(stored.select("stock_date_key", values.alias("stored")), "stock_date_key", "left")
+    # An outer join would shuffle all stored rows; the semi join need not, when the batch is small.
+    known = stored.join(batch, "stock_date_key", "left_semi").select("stock_date_key", values.alias("stored"))
+    compared = batch.join(known, "stock_date_key", "left")
     outcome = F.when(F.isnull("stored"), "inserted").otherwise("updated")
     return compared.where(~F.equal_null(values, "stored")).select(*BAR, outcome.alias("outcome"))
 
@@ -62,6 +65,7 @@ def missed_bars(raw: DataFrame) -> DataFrame:
     figures = F.struct(*[name for name in PRICE_FIELDS if name not in prices.SNAPSHOT])
     snapshots = (
         prices.typed_rows(daily_versions, "landed_on")
+        .where("as_of_date IS NOT NULL")
         .groupBy("stock_date_key", *prices.SNAPSHOT)
         .agg(
             F.min("landed_on").alias("first_landed_on"),

@@ -16,13 +16,12 @@ def snapshots(metadata_files: DataFrame) -> DataFrame:
     """One row per table and snapshot, expired ones included, from the newest file that lists it."""
     readable = decode_metadata(metadata_files, "snapshots").where("readable")
     listed = readable.select("*", F.posexplode("entries").alias("position", "snapshot"))
-    snapshot = F.col("snapshot")
-    identified = listed.withColumn("snapshot_id", to_whole(snapshot["snapshot-id"])).where("snapshot_id IS NOT NULL")
+    identified = listed.select("*", _number("snapshot", "snapshot-id")).where("snapshot_id IS NOT NULL")
     return keep_first(identified, ["table_uuid", "snapshot_id"], [*_newest_first(), F.asc("position")]).select(
         "table_uuid",
-        *[_number(snapshot, key) for key in SNAPSHOT_NUMBERS],
+        *[_number("snapshot", key) for key in SNAPSHOT_NUMBERS],
         "snapshot.summary.operation",
-        *[_number(snapshot["summary"], key) for key in SUMMARY_COUNTS],
+        *[_number("snapshot.summary", key) for key in SUMMARY_COUNTS],
     )
 
 
@@ -55,7 +54,7 @@ def metadata_log(metadata_files: DataFrame) -> DataFrame:
     versions = listed.select(
         "table_uuid",
         F.expr("position + 1 AS entry_no"),
-        _number(F.col("entry"), "timestamp-ms"),
+        _number("entry", "timestamp-ms"),
         F.col("entry")["metadata-file"].alias("metadata_file"),
     )
     states = decoded.groupBy(F.col("file_path").alias("metadata_file")).agg(
@@ -72,5 +71,5 @@ def _newest_files(decoded: DataFrame) -> DataFrame:
     return keep_first(decoded.where("readable"), ["table_uuid"], _newest_first())
 
 
-def _number(entry: Column, key: str) -> Column:
-    return to_whole(entry[key]).alias(key.replace("-", "_"))
+def _number(entry: str, key: str) -> Column:
+    return to_whole(f"{entry}.`{key}`").alias(key.replace("-", "_"))

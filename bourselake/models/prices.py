@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bourselake.functions.keys import surrogate_key
-from bourselake.functions.parsing import READERS, to_day, to_timestamp
+from bourselake.functions.parsing import reading_sql, to_day, to_timestamp
 from bourselake.operators.ranking import keep_first
-from bourselake.operators.rows import greatest_of, only_latest
-from bourselake.schemas import BAR, PRICE_FIELDS, PRICE_TEXT
+from bourselake.operators.rows import only_latest, with_costly_column
+from bourselake.schemas import PRICE_FIELDS, PRICE_TEXT
 from bourselake.scratch import materialize
 
 SNAPSHOT = ("stock_symbol", "as_of_date")
@@ -23,23 +23,21 @@ TIE_BREAKERS = tuple(name for name in PRICE_TEXT if name not in SNAPSHOT)
 
 def snapshot_time() -> Column:
     """The `as_of_date` of a raw row as a timestamp; null if it is unreadable."""
-    return to_timestamp(F.col("as_of_date"))
-
-
-def typed_values() -> dict[str, Column]:
-    """The typed value of each raw column that is not meant to stay text."""
-    return {name: READERS[kind](F.col(name)) for name, kind in PRICE_FIELDS.items() if kind != "string"}
+    return to_timestamp("as_of_date")
 
 
 def typed_rows(raw: DataFrame, *kept: str) -> DataFrame:
     """Raw rows with the columns of a bar, followed by the `kept` columns. Unreadable text gives null."""
-    return raw.withColumns({"stock_date_key": surrogate_key(*SNAPSHOT), **typed_values()}).select(*BAR, *kept)
+    keyed = raw.withColumn("stock_date_key", surrogate_key(*SNAPSHOT))
+    values = [f"{reading_sql(name, data_type)} AS {name}" for name, data_type in PRICE_FIELDS.items()]
+    typed = keyed.selectExpr("stock_date_key", *values, *kept)
+    # Nearly every job filters on the two times, and should not parse them again for that.
+    return with_costly_column(with_costly_column(typed, "as_of_date", "as_of_date"), "trade_date", "trade_date")
 
 
 def last_arrivals(raw: DataFrame, *also_per: str) -> DataFrame:
-    """The raw row of each readable snapshot that landed last, so corrections win."""
-    order = [F.desc(name) for name in ("landed_at", *TIE_BREAKERS)]
-    return keep_first(raw.where(F.isnotnull(snapshot_time())), [*SNAPSHOT, *also_per], order)
+    """The raw row of each snapshot that landed last, so corrections win."""
+    return keep_first(raw, [*SNAPSHOT, *also_per], [F.desc("landed_at"), *map(F.desc, TIE_BREAKERS)])
 
 
 def first_arrivals(raw: DataFrame) -> DataFrame:
@@ -49,12 +47,12 @@ def first_arrivals(raw: DataFrame) -> DataFrame:
 
 def bars(raw: DataFrame) -> DataFrame:
     """One typed bar per snapshot with a readable time."""
-    return typed_rows(last_arrivals(raw))
+    return typed_rows(last_arrivals(raw)).where("as_of_date IS NOT NULL")
 
 
 def latest_day_rows(raw: DataFrame) -> DataFrame:
     """The raw rows whose snapshot time falls on the latest calendar day of any."""
-    day = greatest_of(raw, snapshot_time()).cast("date").cast("string")
+    day = raw.select(F.to_date(F.max(snapshot_time())).cast("string")).scalar()
     as_of = F.col("as_of_date")
     # Parquet can test this on the text itself, and so skips the row groups of other days.
     may_match = as_of.startswith(day) | as_of.startswith(" ")
@@ -78,7 +76,7 @@ def bars_traded_since(raw: DataFrame, first_day: Column | datetime.date | None)
     A correction can move a snapshot to another trade date, so raw rows cannot be cut by that. They are
     cut by snapshot time, which all versions of a snapshot share.
     """
-    wanted = raw.where(to_day(F.col("trade_date")) >= F.lit(first_day))
+    wanted = raw.where(to_day("trade_date") >= F.lit(first_day))
     earliest = wanted.select(F.min(snapshot_time())).scalar()
     return bars(raw.where(snapshot_time() >= earliest)).where(F.col("trade_date") >= F.lit(first_day))
 
@@ -95,6 +93,6 @@ def latest_closing_bars(raw: DataFrame) -> DataFrame:
     then is the whole history deduplicated to find it.
     """
     usable = raw.where(F.isnotnull("stock_symbol") & F.isnotnull(snapshot_time()))
-    latest_raw_day = usable.select(F.max(to_day(F.col("trade_date")))).first()[0]
+    latest_raw_day = usable.select(F.max(to_day("trade_date"))).first()[0]
     recent = materialize(closing_bars(bars_traded_since(raw, latest_raw_day)))
     return only_latest(closing_bars(bars(raw)), "trade_date") if recent.isEmpty() else recent

@@ -44,7 +44,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node, and all its lower neighbours, to the least of them."""
-    joined = lookup(edges, _least_roots(edges), ["node"], "inner")
+    joined = lookup(edges, _least_roots(edges), ["node"])
     return joined.selectExpr("if(root = least, node, root) AS node", "least AS root")
 
 

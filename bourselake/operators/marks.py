@@ -51,10 +51,9 @@ def seen_by_daily_runs(rows: DataFrame, event_time: Column, stored_mark: Column
 
 def above_earlier_loads(rows: DataFrame, event_time: Column) -> DataFrame:
     """The rows whose event time is above that of every row with an earlier `landed_at`."""
-    timed = rows.where(event_time.isNotNull())
-    loads = timed.groupBy("landed_at").agg(F.max(event_time).alias("newest"))
+    loads = rows.groupBy("landed_at").agg(F.max(event_time).alias("newest"))
     marks = greatest_before(loads, "landed_at", "newest", "mark").drop("newest")
-    return lookup(timed, marks, ["landed_at"], "inner").where(_above_mark(event_time)).drop("mark")
+    return lookup(rows, marks, ["landed_at"]).where(_above_mark(event_time)).drop("mark")
 
 
 def greatest_before(moments: DataFrame, time: str, value: str, name: str) -> DataFrame:
@@ -68,7 +67,7 @@ def least_after(moments: DataFrame, time: str, value: str, name: str) -> DataFra
 
 
 def _above_mark(event_time: Column) -> Column:
-    return F.isnull("mark") | (event_time > F.col("mark"))
+    return F.when(F.isnull("mark"), F.isnotnull(event_time)).otherwise(event_time > F.col("mark"))
 
 
 def _running_extreme(

@@ -23,7 +23,7 @@ def stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn("loaded_at", F.current_timestamp())
 
 
-def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+def with_costly_column(rows: DataFrame, name: str, value: Column | str) -> DataFrame:
     """Like `withColumn`, but the value is computed once per row however often it is used.
 
     The optimizer copies a column's expression into each filter on it, which would parse a document

@@ -64,7 +64,7 @@ def _append_to_lake(spark: SparkSession, source_dir: str, output_dir: str | None
     folder, raw = output_folder(spark, output_dir), read_table(spark, source_dir, "broker_holding")
     table = History(spark, f"{folder}/broker_rows", "landed_at", _LAKE_ROW, "zstd", fills_when_empty=True)
     typed = raw.withColumns(
-        {"quantity": nearest_whole(F.col("quantity")), "scraped_at": to_timestamp(F.col("scraped_at"))}
+        {"quantity": nearest_whole(F.col("quantity")), "scraped_at": to_timestamp("scraped_at")}
     )
     if not table.exists():
         table.append(typed.where(histories.before_last_landing_day(raw)).withColumn("append_no", F.lit(1)))

@@ -52,4 +52,4 @@ def read_dated_csv(spark: SparkSession, folder: str, names: Sequence[str]) -> Da
         .options(**_DIALECT, multiLine="true", nullValue=_NEVER_WRITTEN, basePath=folder)
         .csv([f"{folder}/output_name={name}" for name in names])
     )
-    return text.toDF(*map(str.lower, text.columns)).withColumn("quantity", to_quantity(F.col("quantity")))
+    return text.toDF(*map(str.lower, text.columns)).withColumn("quantity", to_quantity("quantity"))

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bourselake.functions import csv_text
-from bourselake.functions.parsing import to_quantity
+from bourselake.functions.parsing import reading_sql
 from bourselake.operators.rows import with_costly_column
-from bourselake.schemas import BROKER_ROW
+from bourselake.schemas import BROKER_ROW, QUANTITY
 
 OPEN_QUOTE = "open quote"
 LONG_RECORD = "record longer than header"
@@ -25,29 +25,22 @@ def normalised_name(title: Column) -> Column:
 
 def check_strictly(stored_files: DataFrame) -> DataFrame:
     """Split files up, refusing those with an open quote, an over-long record or an unreadable quantity."""
-
-    def unreadable(record: Column) -> Column:
-        text = _field(record, F.col("places.quantity"))
-        return (text != "NaN") & to_quantity(text).isNull()
-
+    quantity = _field("places.quantity")
+    unreadable = f"{quantity} != 'NaN' AND {reading_sql(quantity, QUANTITY)} IS NULL"
     names = F.transform("header", normalised_name)
     places = F.struct(*[F.array_position(names, name).cast("int").alias(name) for name in BROKER_ROW])
     rejection = (
         F.when(F.isnull("records"), OPEN_QUOTE)
-        .when(F.exists("records", lambda record: F.size(record) > F.size("header")), LONG_RECORD)
-        .when(F.exists("records", unreadable), BAD_QUANTITY)
+        .when(F.expr("exists(records, record -> size(record) > size(header))"), LONG_RECORD)
+        .when(F.expr(f"exists(records, record -> {unreadable})"), BAD_QUANTITY)
     )
     return with_costly_column(with_costly_column(_split(stored_files), "places", places), "rejection", rejection)
 
 
 def rows_by_name(checked: DataFrame) -> DataFrame:
     """The records of the files that `check_strictly` accepts. A text column that a file lacks gives ''."""
-
-    def value(name: str) -> Column:
-        place = F.col(f"places.{name}")
-        return F.when(place == 0, "").otherwise(_field(F.col("record"), place))
-
-    return _broker_rows(checked, {name: value(name) for name in BROKER_ROW})
+    texts = {name: f"if(places.{name} = 0, '', {_field(f'places.{name}')})" for name in BROKER_ROW}
+    return _broker_rows(_accepted_records(checked), texts)
 
 
 def check_leniently(stored_files: DataFrame) -> DataFrame:
@@ -58,9 +51,8 @@ def check_leniently(stored_files: DataFrame) -> DataFrame:
 
 def rows_by_position(checked: DataFrame) -> DataFrame:
     """The records of the files that `check_leniently` accepts, without those that are too long."""
-    fitting = checked.withColumn("records", F.filter("records", lambda record: F.size(record) <= len(BROKER_ROW)))
-    values = {name: _field(F.col("record"), F.lit(place)) for place, name in enumerate(BROKER_ROW, start=1)}
-    return _broker_rows(fitting, values)
+    fitting = _accepted_records(checked).where(F.size("record") <= len(BROKER_ROW))
+    return _broker_rows(fitting, {name: _field(place) for place, name in enumerate(BROKER_ROW, start=1)})
 
 
 def rejected_files(checked: DataFrame) -> DataFrame:
@@ -77,12 +69,15 @@ def _split(stored_files: DataFrame) -> DataFrame:
     )
 
 
-def _field(record: Column, place: Column) -> Column:
-    """The field at a place counted from 1; null if it is empty or the record has none there."""
-    return F.nullif(F.get(record, place - 1), F.lit(""))
+def _field(place: int | str) -> str:
+    """SQL for the field of `record` at a place counted from 1; null if it is empty or there is none."""
+    return f"nullif(get(record, {place} - 1), '')"
+
+
+def _accepted_records(checked: DataFrame) -> DataFrame:
+    return checked.where("rejection IS NULL").withColumn("record", F.explode("records"))
 
 
-def _broker_rows(checked: DataFrame, values: dict[str, Column]) -> DataFrame:
-    records = checked.where("rejection IS NULL").withColumn("record", F.explode("records"))
-    typed = {**values, "quantity": to_quantity(values["quantity"])}
-    return records.withColumns(typed).select("file_id", *BROKER_ROW)
+def _broker_rows(records: DataFrame, texts: dict[str, str]) -> DataFrame:
+    values = [f"{reading_sql(texts[name], data_type)} AS {name}" for name, data_type in BROKER_ROW.items()]
+    return records.selectExpr("file_id", *values)

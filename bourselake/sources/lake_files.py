@@ -66,7 +66,7 @@ def decode_metadata(stored_files: DataFrame, listing: str | None = None) -> Data
 def decode_manifests(stored_files: DataFrame) -> DataFrame:
     """One row per manifest with its `entries`, or else with the `problem` that makes it unreadable."""
     manifest = F.arrow_udf(_read_manifests, from_arrow_type(_MANIFEST))("content")
-    return stored_files.withColumn("manifest", manifest).select("file_id", "file_path", "manifest.*")
+    return with_costly_column(stored_files, "manifest", manifest).select("file_id", "file_path", "manifest.*")
 
 
 def manifest_entries(decoded: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from bourselake.functions.dates import microsecond_text
 from bourselake.functions.markup import Element, parse
 from bourselake.functions.parsing import to_quantity
+from bourselake.operators.rows import with_costly_column
 
 # Where the site puts things: ids and classes of its elements, and the prompt among the menu's options.
 SIDE_IDS = {"Buy": "broker_holder_buyer_div", "Sell": "broker_holder_seller_div"}
@@ -32,7 +33,7 @@ def parse_broker_pages(pages: DataFrame) -> DataFrame:
     """
     parts = F.arrow_udf(_page_parts, from_arrow_type(_PAGE_PARTS))("html")
     usable = F.isnotnull("parts.period") & F.forall("parts.tables", lambda table: F.array_size(_lengths(table)) <= 1)
-    return pages.withColumn("parts", parts).select(
+    return with_costly_column(pages, "parts", parts).select(
         "page_id",
         "symbol",
         "scraped_at",
@@ -46,7 +47,7 @@ def broker_rows(parsed: DataFrame) -> DataFrame:
     """The raw broker rows of parsed pages, each with its `scrape_date`."""
     return parsed.select("*", F.inline("holdings")).select(
         F.nullif("broker", F.lit("")).alias("broker"),
-        to_quantity(F.col("quantity")).alias("quantity"),
+        to_quantity("quantity").alias("quantity"),
         "type",
         "symbol",
         "period_range",

@@ -5,20 +5,21 @@ from the source tables and from other statements by name.
 """
 
 import re
+from collections.abc import Collection
 from pathlib import Path
 
 STATEMENT_FILES = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
 
 
-def statement(name: str) -> str:
-    """A statement that runs by itself: those it selects from are put before it as named subqueries."""
-    parts = ",\n".join(f"{part} AS (\n{text})" for part, text in _with_inputs(name).items())
+def statement(name: str, given: Collection[str] = ()) -> str:
+    """A statement that runs by itself: those it selects from come first, unless they are `given` as tables."""
+    parts = ",\n".join(f"{part} AS (\n{text})" for part, text in _with_inputs(name, given).items())
     return f"WITH {parts}\nSELECT * FROM {name}"
 
 
-def _with_inputs(name: str) -> dict[str, str]:
+def _with_inputs(name: str, given: Collection[str]) -> dict[str, str]:
     text, parts = STATEMENT_FILES[name].read_text(), {}
     for source in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
-        if source in STATEMENT_FILES:
-            parts |= _with_inputs(source)
+        if source in STATEMENT_FILES and source not in given:
+            parts |= _with_inputs(source, given)
     return parts | {name: text}

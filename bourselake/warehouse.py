@@ -9,8 +9,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bourselake import files
 from bourselake.models import brokers, companies, daily, dimensions, historical, histories, prices
-from bourselake.operators.quality import NOT_NULL, UNIQUE
+from bourselake.operators.quality import NOT_NULL, UNIQUE, run_tests
 from bourselake.operators.rows import stamped
 from bourselake.schemas import BAR, COMPANY
 from bourselake.sinks.tables import History, replace_table
@@ -142,6 +143,16 @@ class Warehouse:
                 building[name] = pool.submit(inheritable_thread_target(self.spark)(refresh), name)
         return {name: stored.result() for name, stored in building.items()}
 
+    def test(self) -> DataFrame:
+        """The results of the declared quality tests on the stored tables."""
+        return run_tests({name: self.read(name) for name in QUALITY_TESTS}, QUALITY_TESTS)
+
+    def create_views(self) -> None:
+        """Make each stored table, as it is now, available to `spark.sql` under its name."""
+        for name in TABLES:
+            if files.exists(self.spark, self.path(name)):
+                self.read(name).createOrReplaceTempView(name)
+
 
 def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """The number of rows in each table, counted in one job."""

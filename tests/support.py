@@ -1,15 +1,20 @@
 """Building source tables for tests, and comparing results."""
 
 import math
+import re
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from bourselake import files
 from bourselake.schemas import QUANTITY, SOURCE_TABLES, TIMESTAMP
 from bourselake.statements import statement
 
@@ -58,6 +63,14 @@ def holding(broker, quantity, kind, symbol="AAA", period="week 1", scraped="2026
     }
 
 
+def plain_quantity(text):
+    """A broker quantity as the loads read it; None unless it is a plain number that fits."""
+    if not re.fullmatch(r" *[+-]?[0-9]{1,20}(\.[0-9]+)? *", text or ""):
+        return None
+    quantity = Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP)
+    return quantity if abs(quantity) < 10**16 else None
+
+
 def run_sql(folder, sql, **tables):
     """The result of DuckDB SQL over a source folder and further Arrow tables."""
     with duckdb.connect() as connection:
@@ -69,8 +82,8 @@ def run_sql(folder, sql, **tables):
 
 
 def stated(name, folder, **tables):
-    """What the SQL statement of a job gives."""
-    return run_sql(folder, statement(name), **tables)
+    """What the SQL statement of a job gives, with `tables` in place of the inputs of those names."""
+    return run_sql(folder, statement(name, given=tables), **tables)
 
 
 def tuples(rows):
@@ -97,7 +110,7 @@ def assert_same_rows(actual, expected):
 
 def assert_same_table(result, expected):
     """The same column names, types and rows as an Arrow table."""
-    actual = result.toArrow()
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(actual, expected)
 
@@ -111,3 +124,37 @@ def _same_value(found, wanted):
 def data_files(folder):
     """Every data file below a folder, with the time at which it was written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+
+
+@contextmanager
+def settings(spark, values):
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+class Stop(Exception):
+    """Stands for a process that dies in the middle of a job."""
+
+
+@contextmanager
+def stopping_before_marker(path_part):
+    """Stop the job inside the block when it is about to write a marker file whose path has this part."""
+    write_marker = files.write_marker
+
+    def write_or_stop(spark, path, text=""):
+        if path_part in path and not text:
+            raise Stop(f"stopped before {path}")
+        write_marker(spark, path, text)
+
+    with mock.patch.object(files, "write_marker", write_or_stop), pytest.raises(Exception, match="stopped before"):
+        yield
