@@ -1,4 +1,4 @@
-"""The command line: one command per job, and a few that work on a stored warehouse or a database."""
+"""The command line: one command per job, and a few for saved files, stored warehouses and databases."""
 
 import argparse
 import datetime
@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from bourselake.jobs import STREAMS, all_jobs
 from bourselake.operators.quality import DataQualityError, all_passed
 from bourselake.plans.exports import export_database, export_query
+from bourselake.schemas import SOURCE_TABLES
 from bourselake.scratch import materialize
 from bourselake.session import build_session
+from bourselake.sinks.tables import AppendOnlyTable
 from bourselake.sources.database import Database
-from bourselake.sources.tables import read_table, stream_table
+from bourselake.sources.saved_files import FILE_TABLES, read_saved_files
+from bourselake.sources.tables import read_table, stream_table, table_path
 from bourselake.warehouse import RAW_TABLES, TABLES, Warehouse, with_upstream
 
 log = logging.getLogger(__name__)
@@ -27,12 +30,20 @@ _ARGUMENT_FORMS = {
     "today": {"type": datetime.date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "windows": {"type": int, "nargs": "+", "metavar": "DAYS"},
     "up_to": {"nargs": "+", "choices": list(TABLES), "metavar": "TABLE"},
+    "source_table": {"choices": list(FILE_TABLES)},
     "stream": {"choices": list(STREAMS)},
     "connections": {"type": int},
     "files_per_batch": {"type": int},
 }
 
 
+def collect_files(spark: SparkSession, source_table: str, files_dir: str, source_dir: str) -> DataFrame:
+    """Add the saved responses, pages or files in a folder to a source table, except those it has already."""
+    saved = read_saved_files(spark, files_dir, source_table)
+    table = AppendOnlyTable(spark, table_path(source_dir, source_table), SOURCE_TABLES[source_table])
+    return table.append(saved.join(table.read(), saved.columns[0], "left_anti"))
+
+
 def refresh_warehouse(
     spark: SparkSession, raw_dir: str, warehouse_dir: str, up_to: Sequence[str] = tuple(TABLES)
 ) -> None:
@@ -99,7 +110,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, if spark-submit does not set it")
     parser.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder instead of showing it")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for function in (refresh_warehouse, check_warehouse, export_selection, export_jdbc, follow, *all_jobs().values()):
+    tools = (collect_files, refresh_warehouse, check_warehouse, export_selection, export_jdbc, follow)
+    for function in (*tools, *all_jobs().values()):
         text = inspect.getdoc(function)
         _add_arguments(commands.add_parser(function.__name__, help=text.splitlines()[0], description=text), function)
     return parser

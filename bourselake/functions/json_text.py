@@ -1,6 +1,6 @@
 """Strict JSON reading on top of `from_json`."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,8 +20,13 @@ def parse_strictly(text: Column, data_type: str) -> Column:
         f"content array<{data_type}>, closed boolean, damage string",
         _STRICT,
     )
-    sound = F.filter(F.array(envelope), lambda e: e["damage"].isNull() & e["closed"] & (F.size(e["content"]) == 1))
-    return F.get(F.get(sound, 0)["content"], 0)
+    sound = kept_if(envelope, lambda read: read["damage"].isNull() & read["closed"] & (F.size(read["content"]) == 1))
+    return F.get(sound["content"], 0)
+
+
+def kept_if(parsed: Column, condition: Callable[[Column], Column]) -> Column:
+    """`parsed` if it meets the condition, else null. Unlike `when`, this does not parse a second time."""
+    return F.get(F.filter(F.array(parsed), condition), 0)
 
 
 def quote_numbers(text: Column, keys: Iterable[str]) -> Column:

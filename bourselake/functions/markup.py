@@ -3,13 +3,13 @@
 import html
 import re
 from collections.abc import Iterator
-from typing import NamedTuple
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
+# A comment, script or style, or a tag with its attributes. An element of plain text is a single token.
 _TOKEN = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?"
     r"|script\b.*?(?:</script\s*>|\Z)|style\b.*?(?:</style\s*>|\Z)"
-    rf"|(/?[a-z][^\s/>]*+)({_ATTRIBUTES})>?)",
+    rf"|(/?[a-z][^\s/>]*+)({_ATTRIBUTES})>?(?:([^<]*+)</\1>)?)",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
@@ -23,12 +23,11 @@ _IMPLIED_ENDS = {
 }
 
 
-class Element(NamedTuple):
+class Element:
     """An element, whose children are elements and pieces of undecoded text."""
 
-    tag: str
-    attributes: str
-    children: list
+    def __init__(self, tag: str, attributes: str, children: list["Element | str"]):
+        self.tag, self.attributes, self.children = tag, attributes, children
 
     def attribute(self, name: str) -> str:
         """The value of an attribute, or '' without one."""
@@ -69,7 +68,7 @@ def parse(page: str) -> Element:
     """The page's element tree. Comments, scripts and styles are left out; stray end tags are ignored."""
     lead, *tokens = _TOKEN.split(page)
     open_elements = [Element("", "", [lead])]
-    for tag, attributes, text in zip(tokens[::3], tokens[1::3], tokens[2::3]):
+    for tag, attributes, whole_content, text in zip(tokens[::4], tokens[1::4], tokens[2::4], tokens[3::4]):
         tag = tag and tag.lower()
         if tag and tag[0] == "/":
             _end(open_elements, (tag[1:],), ())
@@ -78,7 +77,9 @@ def parse(page: str) -> Element:
                 _end(open_elements, *_IMPLIED_ENDS[tag])
             element = Element(tag, attributes, [])
             open_elements[-1].children.append(element)
-            if tag not in _VOID_TAGS:
+            if whole_content is not None:
+                element.children.append(whole_content)
+            elif tag not in _VOID_TAGS:
                 open_elements.append(element)
         if text:
             open_elements[-1].children.append(text)

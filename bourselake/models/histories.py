@@ -4,10 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bourselake.functions.dates import session_day_label, timestamp_literal
+from bourselake.functions.keys import surrogate_key
 from bourselake.functions.parsing import to_day
 from bourselake.models import brokers, prices
+from bourselake.operators.joins import lookup
 from bourselake.operators.marks import daily_runs, seen_by_daily_runs, taken_by_run
+from bourselake.operators.rows import with_costly_column
 from bourselake.schemas import BAR, PRICE_FIELDS
+from bourselake.scratch import materialize
 
 
 def before_last_landing_day(raw: DataFrame) -> Column:
@@ -58,29 +62,43 @@ def changed_bars(stored: DataFrame, batch: DataFrame) -> DataFrame:
 def missed_bars(raw: DataFrame) -> DataFrame:
     """The bars that daily runs above a high-water mark did not store as they now stand, with the reason.
 
-    Only the run of the day on which a snapshot first landed can store it, in that day's version. So the
-    first and the last version of each snapshot are compared, and no two whole histories are joined.
+    Only the run of the day on which a snapshot first landed can store it, so keys and landing days decide
+    nearly everything. Figures are read only for stored snapshots that landed again on a later day.
     """
-    daily_versions = prices.last_arrivals(raw.withColumn("landed_on", F.to_date("landed_at")), "landed_on")
-    figures = F.struct(*[name for name in PRICE_FIELDS if name not in prices.SNAPSHOT])
-    snapshots = (
-        prices.typed_rows(daily_versions, "landed_on")
-        .where("as_of_date IS NOT NULL")
-        .groupBy("stock_date_key", *prices.SNAPSHOT)
-        .agg(
-            F.min("landed_on").alias("first_landed_on"),
-            (F.min_by(figures, "landed_on") != F.max_by(figures, "landed_on")).alias("changed"),
-        )
+    dated = raw.withColumn("landed_on", F.to_date("landed_at"))
+    landings = dated.groupBy(*prices.SNAPSHOT).agg(
+        F.min("landed_on").alias("landed_on"), (F.min("landed_on") < F.max("landed_on")).alias("landed_again")
     )
-    runs = daily_runs(raw, prices.snapshot_time()).withColumnRenamed("landed_on", "first_landed_on")
-    as_of = F.col("as_of_date")
+    time = F.col("time")
     reason = (
-        F.when(F.col("started") & taken_by_run(as_of), F.when(F.col("changed"), "corrected"))
-        .when(as_of <= F.col("mark"), "late")
-        .otherwise("skipped_day")
+        F.when(F.col("started") & taken_by_run(time), F.when(F.col("landed_again"), "corrected"))
+        .when(time <= F.col("mark"), "late")
+        .when(time.isNotNull(), "skipped_day")
     )
-    return (
-        snapshots.join(F.broadcast(runs), "first_landed_on")
-        .select("stock_date_key", *prices.SNAPSHOT, "first_landed_on", reason.alias("reason"))
+    suspects = materialize(
+        with_costly_column(landings, "time", prices.snapshot_time())
+        .join(F.broadcast(daily_runs(raw, prices.snapshot_time())), "landed_on")
+        .select(*prices.SNAPSHOT, F.col("landed_on").alias("first_landed_on"), reason.alias("reason"))
         .where("reason IS NOT NULL")
     )
+    landed_again = lookup(dated, suspects.where("reason = 'corrected'"), prices.SNAPSHOT, "left_semi")
+    return lookup(suspects, _mere_repeats(landed_again), prices.SNAPSHOT, "left_anti").select(
+        surrogate_key(*prices.SNAPSHOT).alias("stock_date_key"),
+        "stock_symbol",
+        prices.snapshot_time().alias("as_of_date"),
+        "first_landed_on",
+        "reason",
+    )
+
+
+def _mere_repeats(dated: DataFrame) -> DataFrame:
+    """The snapshots whose bar was the same after their last landing day as after their first."""
+    daily_versions = prices.last_arrivals(dated, "landed_on").withColumn("snapshot", F.struct(*prices.SNAPSHOT))
+    bar = F.struct(*PRICE_FIELDS)
+    return (
+        prices.typed_rows(daily_versions, "snapshot", "landed_on")
+        .groupBy("snapshot")
+        .agg((F.min_by(bar, "landed_on") == F.max_by(bar, "landed_on")).alias("unchanged"))
+        .where("unchanged")
+        .select("snapshot.*")
+    )

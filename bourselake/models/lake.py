@@ -9,7 +9,7 @@ from bourselake.operators.chains import steps_from_head
 from bourselake.operators.joins import lookup
 from bourselake.operators.ranking import keep_first
 from bourselake.scratch import materialize
-from bourselake.sources.lake_files import SNAPSHOT_NUMBERS, SUMMARY_COUNTS, decode_metadata
+from bourselake.sources.lake_files import NO_SNAPSHOT, SNAPSHOT_NUMBERS, SUMMARY_COUNTS, decode_metadata
 
 
 def snapshots(metadata_files: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def ancestry(metadata_files: DataFrame) -> DataFrame:
         "table_uuid AS chain", "snapshot_id AS node", "parent_snapshot_id AS parent"
     )
     newest = _newest_files(decode_metadata(metadata_files))
-    heads = newest.selectExpr("table_uuid AS chain", "current_snapshot_id AS head")
+    heads = newest.selectExpr("table_uuid AS chain", f"nullif(current_snapshot_id, {NO_SNAPSHOT}) AS head")
     return steps_from_head(materialize(links), heads).selectExpr(
         "chain AS table_uuid", "node AS snapshot_id", "steps AS steps_back", "steps IS NOT NULL AS is_live"
     )

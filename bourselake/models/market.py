@@ -71,6 +71,21 @@ def month_bars(closing: DataFrame) -> DataFrame:
     )
 
 
+def calendar_of_sessions(closing: DataFrame) -> DataFrame:
+    """The calendar from the first to the last trade date in it, with the number of stocks traded each day."""
+    sessions = closing.groupBy("trade_date").agg(F.count("*").alias("stocks"))
+    # The windows see the calendar's rows and no more.
+    begun, unfinished = (F.count("stocks").over(Window.orderBy(way("trade_date"))) > 0 for way in (F.asc, F.desc))
+    return (
+        dimensions.calendar(closing.sparkSession)
+        .join(F.broadcast(sessions), "trade_date", "left")
+        .withColumns({"is_market_day": F.isnotnull("stocks"), "covered": begun & unfinished})
+        .where("covered")
+        .drop("covered")
+        .fillna({"stocks": 0})
+    )
+
+
 def leaderboards(closing: DataFrame) -> DataFrame:
     """Every day's top ten by turnover, volume, gain and loss, with the ranked value as `measure`."""
     amount, volume, change = (F.col(name).cast(MONEY_TOTAL) for name in ("amount", "volume", "percent_change"))

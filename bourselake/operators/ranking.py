@@ -47,7 +47,9 @@ def top_k_per_board(
     """
     boards = F.array(*[F.struct(F.lit(name).alias(label), score.alias("_score")) for name, score in scores.items()])
     entries = rows.select("*", F.inline(boards))
-    return top_k_per_group(entries, [*within, label], [F.desc_nulls_last("_score"), *ties], k).drop("_score")
+    # Doubles compare much faster than wide decimals, and leave only near ties to the exact score.
+    order = [F.col("_score").cast("double").desc_nulls_last(), F.desc("_score"), *ties]
+    return top_k_per_group(entries, [*within, label], order, k).drop("_score")
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:

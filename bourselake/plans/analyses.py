@@ -23,6 +23,11 @@ def calendar_month_bars(spark: SparkSession, source_dir: str) -> DataFrame:
     return market.month_bars(read_closing_bars(spark, source_dir))
 
 
+def market_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calendar dimension over the span of the history, showing holidays and extra sessions."""
+    return market.calendar_of_sessions(read_closing_bars(spark, source_dir))
+
+
 def daily_leaderboards_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """The top-ten lists by turnover, volume, gain and loss for all past trading days, not just the latest."""
     return market.leaderboards(read_closing_bars(spark, source_dir))

@@ -51,7 +51,8 @@ def broker_pages_to_csv(spark: SparkSession, source_dir: str, output_dir: str |
 def broker_scrape_load(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the broker pages, save their rows as dated CSV, load that into the raw table and return it.
 
-    Bad pages are skipped. If no page gives a row, nothing is written.
+    Bad pages are skipped. If no page gives a row, nothing is written. Pages that are loaded a second time
+    repeat their rows, which the broker summaries then drop.
     """
     folder = output_folder(spark, output_dir)
     scraped = _through_csv(_parsed_pages(spark, source_dir), folder).select(*BROKER_ROW)

@@ -41,6 +41,10 @@ class AppendOnlyTable:
         """Whether the table was created, be it without rows."""
         return bool(self.batches())
 
+    def was_begun(self) -> bool:
+        """Whether an append was ever begun here, finished or not."""
+        return bool(files.matching(self.spark, self.path, "batch=*"))
+
     def read(self, batches: list[int] | None = None) -> DataFrame:
         """The stored rows, or those of the given batches."""
         folders = [self._folder(batch) for batch in (self.batches() if batches is None else batches)]
@@ -64,6 +68,8 @@ class AppendOnlyTable:
             raise ValueError(f"The table at {self.path} has no such columns: {sorted(foreign)}")
         if batch is None:
             batch = max(self.batches(), default=-1) + 1
+        if batch == 0 and files.matching(self.spark, self.path, "*.parquet"):
+            raise ValueError(f"{self.path} holds a plain table, whose rows a first batch would hide")
         marker = f"{self._folder(batch)}/{_COMMIT_MARKER}"
         if not files.exists(self.spark, marker):
             absent = {name: F.lit(None).cast(kind) for name, kind in self.columns.items() if name not in rows.columns}
@@ -97,17 +103,17 @@ class History(AppendOnlyTable):
         self.mark_column, self.fills_when_empty = mark_column, fills_when_empty
 
     def mark(self) -> Column | None:
-        """The stored maximum as a scalar subquery, or None before the table exists.
+        """The stored maximum as a scalar subquery, or None while the table takes every row.
 
         Each batch lies wholly above those before it, so only the newest has to be read.
         """
         newest = self.batches()[-1:]
-        return greatest_of(self.read(newest), self.mark_column) if newest else None
+        if not newest or self.fills_when_empty and self.read(newest).isEmpty():
+            return None
+        return greatest_of(self.read(newest), self.mark_column)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Append the rows that are strictly above the mark. Repeating an append adds nothing."""
         self.columns = self.columns or dict(rows.dtypes)
         mark = self.mark()
-        if mark is not None and not (self.fills_when_empty and self.read(self.batches()[-1:]).isEmpty()):
-            rows = rows.where(F.col(self.mark_column) > mark)
-        return super().append(rows, batch)
+        return super().append(rows if mark is None else rows.where(F.col(self.mark_column) > mark), batch)

@@ -5,14 +5,14 @@ fine. Decoding swaps `body` for `entries`, which is null for an invalid body, so
 taken whole or not at all.
 """
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bourselake.functions.json_text import parse_strictly, quote_numbers
+from bourselake.functions.json_text import kept_if, parse_strictly, quote_numbers
 from bourselake.operators.rows import with_costly_column
-from bourselake.schemas import COMPANY, PRICE_TEXT
+from bourselake.schemas import COMPANY, PRICE_TEXT, ddl
 
 # Entries are read as maps, because a struct could not tell a missing key from a null value.
 _ENTRIES = "array<map<string, string>>"
@@ -53,15 +53,12 @@ def decode_companies(payloads: DataFrame) -> DataFrame:
 def price_rows(decoded: DataFrame) -> DataFrame:
     """One raw price row per entry, with its payload and its place in it. It lands at the time of the fetch."""
     entries = decoded.select("payload_id", "fetched_at", F.posexplode("entries").alias("position", "entry"))
-    return entries.selectExpr(
-        "payload_id", "position + 1 AS entry_no", *_entry_values(PRICE_TEXT), "fetched_at AS landed_at"
-    )
+    return entries.selectExpr("payload_id", "position + 1 AS entry_no", "entry.*", "fetched_at AS landed_at")
 
 
 def company_rows(decoded: DataFrame) -> DataFrame:
     """One raw company row per entry, with the `fetched_at` of its page."""
-    entries = decoded.select("fetched_at", F.explode("entries").alias("entry"))
-    return entries.selectExpr("fetched_at", *_entry_values(COMPANY))
+    return decoded.select("fetched_at", F.inline("entries"))
 
 
 def complete_fetches(decoded: DataFrame) -> DataFrame:
@@ -70,14 +67,14 @@ def complete_fetches(decoded: DataFrame) -> DataFrame:
     return fetches.where("complete").select("fetched_at")
 
 
-def _if_complete(entries: Column, names: Iterable[str]) -> Column:
-    required = F.split(F.lit(" ".join(map(feed_key, names))), " ")
+def _if_complete(entries: Column, columns: Mapping[str, str]) -> Column:
+    """The entries as structs of the given columns; null unless each entry has the key of every column."""
+    required = F.lit([feed_key(name) for name in columns])
 
     def complete(entry: Column) -> Column:
         return F.size(F.array_except(required, F.map_keys(entry))) == 0
 
-    return F.get(F.filter(F.array(entries), lambda found: F.forall(found, complete)), 0)
+    def as_row(entry: Column) -> Column:
+        return F.struct(*[F.element_at(entry, feed_key(name)) for name in columns]).cast(f"struct<{ddl(columns)}>")
 
-
-def _entry_values(columns: dict[str, str]) -> list[str]:
-    return [f"CAST(entry['{feed_key(name)}'] AS {data_type}) AS {name}" for name, data_type in columns.items()]
+    return F.transform(kept_if(entries, lambda found: F.forall(found, complete)), as_row)

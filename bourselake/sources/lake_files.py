@@ -10,6 +10,8 @@ from bourselake.functions.json_text import parse_strictly, variant_as
 from bourselake.operators.rows import with_costly_column
 from bourselake.schemas import ddl
 
+# The current snapshot id of a table that has none.
+NO_SNAPSHOT = -1
 # Keys of a snapshot and of its summary in Iceberg's table metadata.
 SNAPSHOT_NUMBERS = ("snapshot-id", "sequence-number", "parent-snapshot-id", "timestamp-ms")
 SUMMARY_COUNTS = (

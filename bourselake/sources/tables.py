@@ -18,8 +18,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """
     path, columns = table_path(folder, name), SOURCE_TABLES[name]
     appended = AppendOnlyTable(spark, path, columns)
-    batches = appended.batches()
-    return appended.read(batches) if batches else spark.read.schema(ddl(columns)).parquet(path)
+    return appended.read() if appended.was_begun() else spark.read.schema(ddl(columns)).parquet(path)
 
 
 def read_documents(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,7 +39,11 @@ def spread(documents: DataFrame) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A source table as a stream of its files, oldest first, read by its declared schema."""
+    """A source table as a stream of its files, oldest first, read by its declared schema.
+
+    Files must appear complete and then stay as they are. Limit `files_per_batch` only if no load is spread
+    over several files.
+    """
     reader = spark.readStream.schema(ddl(SOURCE_TABLES[name])).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -50,6 +50,12 @@ def test_appends_match_columns_by_name(spark, frame, tmp_path):
         table.append(frame().selectExpr("string(value) AS value"))
 
 
+def test_a_plain_table_is_not_appended_to(spark, frame, tmp_path):
+    replace_table(frame(("a", MONDAY, 1)), str(tmp_path / "table"))
+    with pytest.raises(ValueError, match="plain table"):
+        AppendOnlyTable(spark, str(tmp_path / "table")).append(frame())
+
+
 def test_a_history_takes_only_rows_strictly_above_its_mark(spark, frame, tmp_path):
     history = History(spark, str(tmp_path), "value")
     for values in ([None, 1, 5], [5, 4, None], [], [6, 6, 2], [6]):
