@@ -20,7 +20,7 @@ from bourselake.sinks.tables import AppendOnlyTable
 from bourselake.sources.database import Database
 from bourselake.sources.saved_files import FILE_TABLES, read_saved_files
 from bourselake.sources.tables import read_table, stream_table, table_path
-from bourselake.warehouse import RAW_TABLES, TABLES, Warehouse, with_upstream
+from bourselake.warehouse import NIGHTLY_TABLES, RAW_TABLES, TABLES, Warehouse, with_upstream
 
 log = logging.getLogger(__name__)
 
@@ -45,9 +45,9 @@ def collect_files(spark: SparkSession, source_table: str, files_dir: str, source
 
 
 def refresh_warehouse(
-    spark: SparkSession, raw_dir: str, warehouse_dir: str, up_to: Sequence[str] = tuple(TABLES)
+    spark: SparkSession, raw_dir: str, warehouse_dir: str, up_to: Sequence[str] = NIGHTLY_TABLES
 ) -> None:
-    """Refresh a warehouse from the raw tables: all its tables, or only some and what they are built from."""
+    """Refresh a warehouse's nightly tables from the raw ones, or else the named tables and their inputs."""
     needed = {source for name in with_upstream(up_to) for source in TABLES[name].inputs}
     raw = {name: read_table(spark, raw_dir, name) for name in RAW_TABLES if name in needed}
     Warehouse(spark, warehouse_dir).run(raw, up_to)
@@ -108,7 +108,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A command for each function, with an argument for each of its parameters after the session."""
     parser = argparse.ArgumentParser(prog="bourselake", description="A stock-exchange warehouse on Spark.")
     parser.add_argument("--master", help="Spark master, if spark-submit does not set it")
-    parser.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder instead of showing it")
+    parser.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder, not the screen")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     tools = (collect_files, refresh_warehouse, check_warehouse, export_selection, export_jdbc, follow)
     for function in (*tools, *all_jobs().values()):

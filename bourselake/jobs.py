@@ -1,29 +1,51 @@
 """Finding the library's jobs by name."""
 
-import importlib
 import inspect
-import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from bourselake import plans, streaming
-from bourselake.streaming.boards import BrokerPressure, LatestQuotes
-from bourselake.streaming.landing import HistoryAppend, PriceLanding
-from bourselake.streaming.snapshots import DailySummary, SnapshotDedup
+from bourselake.plans import (
+    analyses,
+    audits,
+    broker_ingest,
+    exports,
+    feed_ingest,
+    histories,
+    indicators,
+    lake,
+    learning,
+    reports,
+    staging,
+    warehouse_runs,
+)
+from bourselake.streaming import boards, landing, snapshots
+
+_JOB_MODULES = (
+    *(feed_ingest, broker_ingest, warehouse_runs, staging, histories, reports, indicators, analyses, audits),
+    *(exports, lake, learning, landing, snapshots, boards),
+)
 
 STREAMS = {
-    job.name: job for job in (PriceLanding, HistoryAppend, SnapshotDedup, DailySummary, LatestQuotes, BrokerPressure)
+    job.name: job
+    for job in (
+        landing.PriceLanding,
+        landing.HistoryAppend,
+        snapshots.SnapshotDedup,
+        snapshots.DailySummary,
+        boards.LatestQuotes,
+        boards.BrokerPressure,
+    )
 }
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in `plans` and `streaming` that takes a session and a source folder."""
-    jobs = {}
-    for package in (plans, streaming):
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                takes_source = list(inspect.signature(function).parameters)[:2] == ["spark", "source_dir"]
-                if takes_source and not name.startswith(("_", "read_")):
-                    jobs[name] = function
-    return dict(sorted(jobs.items()))
+    """Every public function of the job modules that takes a session and a source folder."""
+    return {
+        name: function
+        for module in _JOB_MODULES
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "source_dir"]
+    }

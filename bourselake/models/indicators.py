@@ -40,12 +40,11 @@ def momentum(closing: DataFrame) -> DataFrame:
     return closing.select(
         "stock_symbol",
         "trade_date",
+        F.md5("stock_symbol").alias("company_key"),
         "closing_price",
         _change_over(1).alias("daily_return_pct"),
         _change_over(WEEK).alias("pct_change_7d"),
         _change_over(MONTH).alias("pct_change_30d"),
-    ).selectExpr(
-        "stock_symbol", "trade_date", "md5(stock_symbol) AS company_key", "* EXCEPT (stock_symbol, trade_date)"
     )
 
 

@@ -68,7 +68,8 @@ def broker_csv_strict_load(spark: SparkSession, source_dir: str, output_dir: str
     """
     folder = output_folder(spark, output_dir)
     with cached(broker_csv.check_strictly(read_documents(spark, source_dir, "broker_csv_files"))) as checked:
-        store("rejected_csv_files", broker_csv.rejected_files(checked), folder)
+        if not store("rejected_csv_files", broker_csv.rejected_files(checked), folder).isEmpty():
+            log.warning("Some CSV files were refused; see the table rejected_csv_files")
         return _load_files(broker_csv.rows_by_name(checked), folder)
 
 

@@ -90,8 +90,8 @@ def _company_log(pages: DataFrame, complete: DataFrame) -> DataFrame:
         .when(F.col("fetched_at") < greatest_of(complete, "fetched_at"), "replaced")
         .otherwise("loaded")
     )
-    judged = lookup(pages, complete.withColumn("complete", F.lit(True)), ["fetched_at"])
-    return judged.withColumns({"source": F.lit("company"), "status": status}).drop("complete")
+    with_fetch = lookup(pages, complete.withColumn("complete", F.lit(True)), ["fetched_at"])
+    return with_fetch.withColumns({"source": F.lit("company"), "status": status}).drop("complete")
 
 
 def _price_log(responses: DataFrame) -> DataFrame:

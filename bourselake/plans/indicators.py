@@ -1,4 +1,7 @@
-"""Jobs for the dashboard indicators. All rest on closing bars, one per stock and trading day."""
+"""Jobs for the dashboard indicators. All rest on closing bars, one per stock and trading day.
+
+Each works straight from the raw prices. `warehouse_kpi_build` stores them all from one pass over those.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,7 +1,8 @@
 SELECT
     trade_date, board,
-    row_number() OVER (PARTITION BY trade_date, board ORDER BY if(board = 'loser', measure, -measure), stock_symbol)::INT
-        AS rank,
+    row_number() OVER (
+        PARTITION BY trade_date, board ORDER BY if(board = 'loser', measure, -measure), stock_symbol
+    )::INT AS rank,
     stock_symbol, measure
 FROM (
     SELECT

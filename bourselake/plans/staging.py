@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bourselake.models import brokers, companies, prices
-from bourselake.operators.rows import stamped
 from bourselake.plans.common import (
     read_bars,
     read_closing_bars,
     read_live_bars,
     read_raw_prices,
     read_staged_brokers,
-    store,
     store_in_warehouse,
 )
 from bourselake.schemas import PRICE_FIELDS
@@ -49,7 +47,7 @@ def price_rows_typed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bar_history(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Backfill the full price history: one bar per stock and snapshot, in the version that landed last."""
-    return store("bar_history", stamped(read_bars(spark, source_dir)), output_dir)
+    return store_in_warehouse("bar_history", read_bars(spark, source_dir), output_dir)
 
 
 def live_bars(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -70,4 +68,5 @@ def broker_weekly_summary(spark: SparkSession, source_dir: str, output_dir: str
 
 def broker_summary_all_dates(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Backfill the shares bought, sold and net per broker and stock for every scrape date."""
-    return store("broker_summary_all_dates", brokers.summary(read_staged_brokers(spark, source_dir)), output_dir)
+    summary = brokers.summary(read_staged_brokers(spark, source_dir))
+    return store_in_warehouse("broker_summary_all_dates", summary, output_dir)

@@ -1,7 +1,8 @@
 """Working space that every executor can reach and that outlives any of them.
 
 It lies in the shared folder named by `spark.checkpoint.dir`, inside a subfolder that this process
-creates for itself and that is removed when the application ends.
+creates for itself and that is removed when the application ends. Where that setting is unset, a local
+session uses the temporary folder, and a cluster its catalog's folder if that is on shared storage.
 """
 
 import tempfile
@@ -19,9 +20,12 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.startswith("local"):
+        return f"file://{Path(tempfile.gettempdir()).as_posix()}"
+    catalog_folder = spark.conf.get("spark.sql.warehouse.dir")
+    if catalog_folder.startswith("file:"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    return f"file://{Path(tempfile.gettempdir()).as_posix()}"
+    return catalog_folder
 
 
 def scratch_folder(spark: SparkSession) -> str:

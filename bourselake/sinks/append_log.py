@@ -18,16 +18,17 @@ def update_append_log(table: AppendOnlyTable, path: str) -> DataFrame:
     """
     append_log = History(table.spark, path, "append_no", _COLUMNS, fills_when_empty=True)
     logged = append_log.read()
-    last_logged = append_log.exists() and logged.select(F.max("append_no")).first()[0] or 0
-    data_files = (
-        table.read([batch for batch in table.batches() if batch >= last_logged - 1])
+    last_logged = logged.select(F.max("append_no")).first()[0] or 0
+    unlogged = [batch for batch in table.batches() if batch + 1 > last_logged]
+    if not unlogged:
+        return logged
+    added = (
+        table.read(unlogged)
         .groupBy("append_no", "_metadata.file_path", "_metadata.file_size")
         .agg(F.count("*").alias("records"))
-    )
-    added = data_files.where(F.col("append_no") > last_logged).groupBy("append_no").agg(
-        F.sum("records").alias("added_records"),
-        F.count("*").alias("added_files"),
-        F.sum("file_size").alias("added_bytes"),
+        .groupBy("append_no")
+        .agg(F.sum("records"), F.count("*"), F.sum("file_size"))
+        .toDF("append_no", *_ADDED)
     )
     # The window sees one row per append.
     so_far = Window.orderBy("append_no")

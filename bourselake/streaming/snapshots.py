@@ -1,8 +1,8 @@
 """Streams over first arrivals of price snapshots. Loads come whole and oldest first.
 
-Spark's watermarked deduplication does not fit here. It keeps an arbitrary row of a micro-batch, judges
+Spark's watermarked deduplication does not fit here. It keeps an arbitrary row of a micro-batch, measures
 lateness by batch boundaries, and lets one snapshot dated in the future cut off all that follow. So
-lateness is judged row by row, and what can still come again is carried from batch to batch.
+lateness is decided row by row, and what can still come again is carried from batch to batch.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourselake import files
-from bourselake.models import brokers, companies, daily, dimensions, historical, histories, prices
+from bourselake.models import brokers, companies, daily, dimensions, historical, histories, indicators, prices
 from bourselake.operators.quality import NOT_NULL, UNIQUE, run_tests
-from bourselake.operators.rows import stamped
+from bourselake.operators.rows import only_latest, stamped
 from bourselake.schemas import BAR, COMPANY
 from bourselake.sinks.tables import History, replace_table
 
@@ -34,7 +34,7 @@ class Table:
 
 
 # Each layer is a folder. A table is listed after its inputs.
-LAYERS = {
+_NIGHTLY_LAYERS = {
     "staging": {
         "stg_company": Table(lambda raw: raw.select(*COMPANY), ["company"]),
         "stg_latest_prices": Table(prices.latest_day_rows, ["stock_market_data"], stamp=True),
@@ -73,8 +73,29 @@ LAYERS = {
         "history_gainers_losers": Table(historical.gainers_and_losers, ["stock_history_fact"]),
     },
 }
+# These rest on all raw rows, not just the latest day's, and are built only when they are asked for.
+_FURTHER_LAYERS = {
+    "backfill": {
+        "broker_summary_all_dates": Table(brokers.summary, ["stg_broker_holding"]),
+        "bar_history": Table(prices.bars, ["stock_market_data"], stamp=True),
+        "closing_bars": Table(lambda bars: prices.closing_bars(bars.select(*BAR)), ["bar_history"]),
+        "latest_closing_bars": Table(lambda closing: only_latest(closing, "trade_date"), ["closing_bars"]),
+    },
+    "kpi": {
+        "kpi_market_daily": Table(indicators.market_daily, ["closing_bars"]),
+        "kpi_momentum": Table(indicators.momentum, ["closing_bars"]),
+        "kpi_volatility": Table(indicators.volatility, ["closing_bars"]),
+        "kpi_liquidity": Table(indicators.liquidity, ["closing_bars"]),
+        "kpi_latest_movers": Table(indicators.latest_movers, ["latest_closing_bars"]),
+        "kpi_latest_turnover": Table(indicators.latest_turnover, ["latest_closing_bars"]),
+        "kpi_weekly_movers": Table(indicators.weekly_movers, ["closing_bars"]),
+        "kpi_monthly_movers": Table(indicators.monthly_movers, ["closing_bars"]),
+    },
+}
+LAYERS = _NIGHTLY_LAYERS | _FURTHER_LAYERS
 TABLES = {name: table for tables in LAYERS.values() for name, table in tables.items()}
 LAYER_OF = {name: layer for layer, tables in LAYERS.items() for name in tables}
+NIGHTLY_TABLES = tuple(name for tables in _NIGHTLY_LAYERS.values() for name in tables)
 
 _BAR_TESTS = dict.fromkeys(["stock_symbol", "company_name", "as_of_date", "trade_date", "loaded_at"], (NOT_NULL,))
 QUALITY_TESTS = {
@@ -124,8 +145,8 @@ class Warehouse:
         history.append(rows)
         return history.read()
 
-    def run(self, raw: Mapping[str, DataFrame], up_to: Sequence[str] = tuple(TABLES)) -> dict[str, DataFrame]:
-        """Refresh all tables, or only the way `up_to` some, from the raw tables; return them as read back.
+    def run(self, raw: Mapping[str, DataFrame], up_to: Sequence[str] = NIGHTLY_TABLES) -> dict[str, DataFrame]:
+        """Refresh the tables in `up_to` and those they are built from, and return them all as read back.
 
         First and later runs are the same call, and so is a restart: replacing a table again does no harm,
         and each history decides by its own stored mark what it still lacks. A table is written as soon as

@@ -159,7 +159,8 @@ def test_movers_come_from_the_enlarged_table(spark, source_dir):
 def test_company_ids_must_be_integers_that_fit(spark, tmp_path):
     bodies = [company_body(entry_text(COMPANY_KEYS, **{key: text})) for key in COMPANY_KEYS[::3] for text in ID_TEXTS]
     pages = payloads(bodies, range(len(bodies)))
-    decoded = feeds.decode_companies(read_table(spark, write_tables(tmp_path, company_payloads=pages), "company_payloads"))
+    source = write_tables(tmp_path, company_payloads=pages)
+    decoded = feeds.decode_companies(read_table(spark, source, "company_payloads"))
     verdicts = decoded.selectExpr("payload_id", "entries IS NOT NULL")
     assert_same_rows(verdicts, [(page["payload_id"], companies_of(page) is not None) for page in pages])
 

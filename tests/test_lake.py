@@ -15,6 +15,7 @@ from bourselake.sources.lake_files import SNAPSHOT_NUMBERS, SUMMARY_COUNTS
 from tests.support import assert_same_rows, data_files, holding, read_rows, stopping_before_marker, write_tables
 
 SYNC = bytes(range(16))
+DATA_FILE_KEYS = ["file_path", "file_format", "record_count", "file_size_in_bytes"]
 
 
 def avro_long(number):
@@ -91,15 +92,15 @@ def metadata(table, updated, head, *snapshots, log=()):
     return json.dumps({**fields, "snapshots": snapshots, "metadata-log": entries})
 
 
-def snapshot(number, parent, total, added="1", **summary):
-    counts = {"operation": "append", "total-records": total, "added-records": added, **summary}
+def snapshot(number, parent, total, added="1", deleted=None):
+    counts = {"operation": "append", "total-records": total, "added-records": added, "deleted-records": deleted}
     return {"snapshot-id": number, "parent-snapshot-id": parent, "sequence-number": number, "summary": counts}
 
 
 METADATA_FILES = [
     metadata("a", 1, 2, snapshot(1, None, "1"), snapshot(2, 1, "99")),
     metadata("a", 2, 3, snapshot(2, 1, "7"), snapshot(3, 2, "3"), snapshot(3, 2, "first wins")),
-    metadata("a", 2, 4, snapshot(2, 1, "2"), snapshot(4, 2, "1", None, **{"deleted-records": "1"}), log=["0", "0", "3"]),
+    metadata("a", 2, 4, snapshot(2, 1, "2"), snapshot(4, 2, "1", None, deleted="1"), log=["0", "0", "3"]),
     metadata("a", 3, 1)[:-1],
     metadata("a", "4", 1),
     metadata("a", 5.0, 1),
@@ -202,7 +203,7 @@ def test_manifests_give_what_the_java_library_reads(spark, source_dir, tmp_path)
             unreadable.append((stored["file_id"],))
         for number, record in enumerate(records or [], start=1):
             ids = map(record.get, ["status", "snapshot_id", "sequence_number"])
-            data = map(record.get("data_file", {}).get, ["file_path", "file_format", "record_count", "file_size_in_bytes"])
+            data = map(record.get("data_file", {}).get, DATA_FILE_KEYS)
             expected.append((stored["file_id"], number, *ids, *data))
     assert_same_rows(lake.lake_manifest_entries(spark, source_dir, str(tmp_path)), expected)
     assert_same_rows(spark.read.parquet(str(tmp_path / "unreadable_manifests")).select("file_id"), unreadable)

@@ -178,7 +178,8 @@ def test_a_second_scrape_replaces_only_its_own_days_csv(spark, awkward_dir, tmp_
     eighth, ninth = (tmp_path / "csv" / f"output_name=broker_holding_2026-03-0{day}" for day in (8, 9))
     broker_ingest.broker_pages_to_csv(spark, awkward_dir, str(tmp_path))
     untouched = data_files(eighth)
-    again = write_tables(tmp_path / "again", broker_pages=stored_pages([("Z", 9, page_html(table(), period="<b></b>"))]))
+    sellers_only = page_html(table(), period="<b></b>")
+    again = write_tables(tmp_path / "again", broker_pages=stored_pages([("Z", 9, sellers_only)]))
     broker_ingest.broker_pages_to_csv(spark, again, str(tmp_path))
     (written,) = data_files(ninth)
     origin = ["Sell", "Z", "", "2026-03-09 02:30:00.000000"]
@@ -211,7 +212,8 @@ def test_coverage_reconciles_menus_and_pages(spark, source_dir):
 def test_pages_extend_the_pressure_history_once(spark, source_dir, tmp_path):
     added = [{**dict(zip(BROKER_ROW, row)), "landed_at": datetime(2026, 4, 1)} for row in scraped_rows(source_dir)]
     enlarged = arrow_table("broker_holding", read_rows(source_dir, "broker_holding") + added)
-    before, after = stated("broker_pressure", source_dir), stated("broker_pressure", source_dir, broker_holding=enlarged)
+    before = stated("broker_pressure", source_dir)
+    after = stated("broker_pressure", source_dir, broker_holding=enlarged)
     for _ in range(2):
         history = broker_ingest.pages_to_broker_pressure(spark, source_dir, str(tmp_path))
         assert_same_rows(history, tuples(before) + tuples(after))

@@ -11,7 +11,7 @@ from bourselake.operators.quality import DataQualityError
 from bourselake.plans import audits, warehouse_runs
 from bourselake.schemas import BAR, PRICE_FIELDS
 from bourselake.sources.tables import read_table
-from bourselake.warehouse import LAYER_OF, RAW_TABLES, TABLES, Warehouse, with_upstream
+from bourselake.warehouse import LAYER_OF, LAYERS, NIGHTLY_TABLES, RAW_TABLES, TABLES, Warehouse, with_upstream
 from tests.support import (
     assert_same_rows,
     price,
@@ -48,7 +48,7 @@ def expected_warehouse(*sources):
             above = f"FROM offered WHERE {mark} > (SELECT max({mark}) FROM stored)"
             stored = pa.concat_tables([stored, run_sql(source, above, offered=stated(feed, source), stored=stored)])
         tables[name] = stored
-    for name in TABLES.keys() - tables.keys():
+    for name in set(NIGHTLY_TABLES) - tables.keys():
         given = {"bar_history": tables["share_history"]} if LAYER_OF[name] == "historical_fct" else {}
         tables[name] = stated(name, sources[-1], **given)
     return tables
@@ -56,9 +56,9 @@ def expected_warehouse(*sources):
 
 def assert_warehouse_holds(warehouse, expected):
     compared_columns = {"share_history": BAR, "stg_latest_prices": PRICE_FIELDS}
-    for name, table in TABLES.items():
+    for name in NIGHTLY_TABLES:
         stored = warehouse.read(name)
-        assert ("loaded_at" in stored.columns) == table.stamp
+        assert ("loaded_at" in stored.columns) == TABLES[name].stamp
         assert_same_rows(stored.drop("loaded_at").select(*compared_columns.get(name, "*")), expected[name])
 
 
@@ -73,8 +73,9 @@ def before_last_landing_day(source, folder):
 def test_first_build_stores_every_table_in_its_layer(spark, awkward_dir, tmp_path):
     counts = warehouse_runs.warehouse_first_build(spark, awkward_dir, str(tmp_path))
     expected = expected_warehouse(awkward_dir)
-    assert_same_rows(counts, [(layer, name, len(expected[name])) for name, layer in LAYER_OF.items()])
-    assert {path.name: path.parent.name for path in tmp_path.glob("*/*")} == LAYER_OF
+    assert_same_rows(counts, [(LAYER_OF[name], name, len(rows)) for name, rows in expected.items()])
+    assert {path.name: path.parent.name for path in tmp_path.glob("*/*")} == {n: LAYER_OF[n] for n in expected}
+    assert len(expected) == 25
     assert_warehouse_holds(Warehouse(spark, str(tmp_path)), expected)
 
 
@@ -88,7 +89,7 @@ def test_the_restarted_run_ends_like_an_unbroken_one_and_can_be_repeated(spark,
     before, after = expected_warehouse(earlier), expected_warehouse(earlier, sample_dir)
     assert len(before["stock_history_fact"]) < len(after["stock_history_fact"])
     counts = warehouse_runs.warehouse_incremental_restart(spark, sample_dir, folder)
-    assert_same_rows(counts, [(layer, name, len(before[name]), len(after[name])) for name, layer in LAYER_OF.items()])
+    assert_same_rows(counts, [(LAYER_OF[name], name, len(before[name]), len(after[name])) for name in after])
     assert cli.main(["refresh_warehouse", sample_dir, folder]) == 0
     assert_warehouse_holds(Warehouse(spark, folder), after)
 
@@ -109,6 +110,14 @@ def test_a_run_that_dies_inside_a_history_append_is_finished_by_the_next(spark,
     assert [warehouse.read(name).count() for name in histories] == [2, 2]
 
 
+def test_stored_indicators_equal_their_statements(spark, awkward_dir, tmp_path):
+    counts = dict(tuples(warehouse_runs.warehouse_kpi_build(spark, awkward_dir, str(tmp_path)).drop("layer")))
+    for name in ["bar_history", "closing_bars", *LAYERS["kpi"]]:
+        expected = stated(name, awkward_dir)
+        assert counts[name] == len(expected)
+        assert_same_rows(Warehouse(spark, str(tmp_path)).read(name).drop("loaded_at"), expected)
+
+
 def test_a_table_is_built_after_its_inputs_only():
     path = ["stg_latest_prices", "live_bars", "stock_history_fact", "history_gainers_losers"]
     assert with_upstream(["history_gainers_losers"]) == path
