@@ -38,25 +38,12 @@ def pressure_of_daily_runs(raw: DataFrame, stored_mark: Column | None = None) ->
 
 
 def bars_of_unseen_days(raw: DataFrame, stored: DataFrame) -> DataFrame:
-    """The bars of every trade date that occurs nowhere in the stored history.
-
-    The sets of days are bounded by the calendar. Snapshots from before the first unseen day's are not
-    deduplicated again.
-    """
+    """The bars of every trade date that occurs nowhere in the stored history."""
     known_days = stored.select("trade_date").distinct()
     offered_days = raw.select(to_day("trade_date").alias("trade_date")).distinct()
+    # A list of days, so bounded by the calendar.
     unseen = offered_days.join(known_days, "trade_date", "left_anti").select(F.collect_set("trade_date")).first()[0]
-    return prices.bars_traded_on(raw, unseen)
-
-
-def changed_bars(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The bars of a batch that are new or differ from the stored ones, with that as their `outcome`."""
-    values = F.struct(*PRICE_FIELDS)
-    # An outer join would shuffle all stored rows; the semi join need not, when the batch is small.
-    known = stored.join(batch, "stock_date_key", "left_semi").select("stock_date_key", values.alias("stored"))
-    compared = batch.join(known, "stock_date_key", "left")
-    outcome = F.when(F.isnull("stored"), "inserted").otherwise("updated")
-    return compared.where(~F.equal_null(values, "stored")).select(*BAR, outcome.alias("outcome"))
+    return prices.bars_of_sessions(raw, F.col("trade_date").isin(unseen))
 
 
 def missed_bars(raw: DataFrame) -> DataFrame:

@@ -4,8 +4,6 @@ A snapshot is a pair of raw symbol and raw `as_of_date` text, compared exactly.
 row that stands for it, typed.
 """
 
-import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,20 +68,16 @@ def closing_bars(all_bars: DataFrame) -> DataFrame:
     return keep_first(dated, ["stock_symbol", "trade_date"], [F.desc("as_of_date"), F.desc("stock_date_key")])
 
 
-def bars_traded_since(raw: DataFrame, first_day: Column | datetime.date | None) -> DataFrame:
-    """The bars with a trade date on or after `first_day`, without deduplicating the history before them.
+def bars_of_sessions(raw: DataFrame, wanted: Column) -> DataFrame:
+    """The bars that meet a condition on `trade_date`, without deduplicating the rest of the history.
 
     A correction can move a snapshot to another trade date, so raw rows cannot be cut by that. They are
-    cut by snapshot time, which all versions of a snapshot share.
+    cut by snapshot day, which all versions of a snapshot share; the calendar bounds the set of those days.
     """
-    wanted = raw.where(to_day("trade_date") >= F.lit(first_day))
-    earliest = wanted.select(F.min(snapshot_time())).scalar()
-    return bars(raw.where(snapshot_time() >= earliest)).where(F.col("trade_date") >= F.lit(first_day))
-
-
-def bars_traded_on(raw: DataFrame, days: list[datetime.date]) -> DataFrame:
-    """The bars of the given trade dates."""
-    return bars_traded_since(raw, min(days, default=None)).where(F.col("trade_date").isin(days))
+    snapshot_day = to_day("as_of_date")
+    dates = raw.select(to_day("trade_date").alias("trade_date"), snapshot_day.alias("day"))
+    days = dates.where(wanted).select("day").distinct()
+    return bars(raw.join(F.broadcast(days), F.equal_null(snapshot_day, "day"), "left_semi")).where(wanted)
 
 
 def latest_closing_bars(raw: DataFrame) -> DataFrame:
@@ -94,5 +88,5 @@ def latest_closing_bars(raw: DataFrame) -> DataFrame:
     """
     usable = raw.where(F.isnotnull("stock_symbol") & F.isnotnull(snapshot_time()))
     latest_raw_day = usable.select(F.max(to_day("trade_date"))).first()[0]
-    recent = materialize(closing_bars(bars_traded_since(raw, latest_raw_day)))
+    recent = materialize(closing_bars(bars_of_sessions(raw, F.col("trade_date") == F.lit(latest_raw_day))))
     return only_latest(closing_bars(bars(raw)), "trade_date") if recent.isEmpty() else recent

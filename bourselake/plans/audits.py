@@ -8,7 +8,7 @@ from bourselake.plans.common import read_closing_bars, read_raw_prices, store
 from bourselake.scratch import output_folder
 from bourselake.session import run_together
 from bourselake.sources import broker_csv, pages
-from bourselake.sources.tables import read_documents, read_table
+from bourselake.sources.tables import read_documents, read_table, spread
 
 
 def price_strict_validation(
@@ -19,7 +19,7 @@ def price_strict_validation(
     Those rows go unchanged to `quarantined_prices`, all others typed to `clean_prices`. With `strict`,
     any bad value raises DataQualityError before anything is written.
     """
-    clean, refused = audits.split_by_validity(read_raw_prices(spark, source_dir))
+    clean, refused = audits.split_by_validity(spread(read_raw_prices(spark, source_dir)))
     if strict and (example := audits.bad_values(refused).first()):
         raise DataQualityError(f"Unreadable price values, such as {example.column_name} = {example.bad_text!r}")
     folder = output_folder(spark, output_dir)

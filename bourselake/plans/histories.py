@@ -12,14 +12,12 @@ from bourselake.operators.rows import stamped
 from bourselake.plans.common import open_warehouse, read_raw_prices, store
 from bourselake.schemas import BAR
 from bourselake.scratch import materialize, output_folder
-from bourselake.session import cached
-from bourselake.sinks.merged import MergedTable
+from bourselake.sinks.revised import RevisedTable
 from bourselake.sinks.tables import AppendOnlyTable, History
 from bourselake.sources import feeds
 from bourselake.sources.tables import read_documents, read_table
 
 _LOADED_BAR = {**BAR, "load_no": "int", "loaded_at": "timestamp"}
-_MERGED_BAR = {**BAR, "outcome": "string", "snapshot_day": "date"}
 
 
 def share_history(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,19 +69,16 @@ def history_upsert(spark: SparkSession, source_dir: str, output_dir: str | None
     """Merge the new load into the history by key, so that late rows and corrections arrive, and return it.
 
     `outcome` tells whether a merge 'inserted' or 'updated' a bar, or whether it is 'unchanged' since the
-    backfill. A key fixes its snapshot day, so only days with a real change are rewritten.
+    backfill. Only the inserted and updated bars are written.
     """
     raw = read_raw_prices(spark, source_dir)
     earlier = histories.before_last_landing_day(raw)
-    history = MergedTable(spark, f"{output_folder(spark, output_dir)}/history_by_key", _MERGED_BAR, "snapshot_day")
-    history.finish_pending_merge()
+    path = f"{output_folder(spark, output_dir)}/history_by_key"
+    history = RevisedTable(spark, path, BAR, key="stock_date_key", time="as_of_date")
     if not history.exists():
-        backfill = prices.bars(raw.where(earlier)).withColumn("outcome", F.lit("unchanged"))
-        history.upsert(_with_snapshot_day(backfill), ["stock_date_key"])
-    with cached(_with_snapshot_day(prices.bars(raw.where(~earlier)))) as batch:
-        changes = histories.changed_bars(history.read_days_of(batch), batch)
-        history.upsert(_with_snapshot_day(changes), ["stock_date_key"])
-    return history.read().drop("snapshot_day")
+        history.merge(prices.bars(raw.where(earlier)))
+    history.merge(prices.bars(raw.where(~earlier)))
+    return history.read()
 
 
 def company_change_history(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -100,7 +95,3 @@ def _backfill_if_absent(history: AppendOnlyTable, raw: DataFrame) -> None:
 
 def _append_load(history: AppendOnlyTable, bars: DataFrame) -> None:
     history.append(stamped(bars.withColumn("load_no", F.lit(len(history.batches()) + 1))))
-
-
-def _with_snapshot_day(bars: DataFrame) -> DataFrame:
-    return bars.withColumn("snapshot_day", F.to_date("as_of_date"))

@@ -7,7 +7,7 @@ from bourselake import files
 from bourselake.operators.rows import literal_table
 from bourselake.schemas import SOURCE_TABLES
 from bourselake.sinks.tables import AppendOnlyTable, replace_table
-from bourselake.sources.tables import read_table, table_path
+from bourselake.sources.tables import read_table, spread, table_path
 
 
 class RawZone:
@@ -44,7 +44,7 @@ class RawZone:
         table = AppendOnlyTable(self.spark, table_path(self.folder, name), {**SOURCE_TABLES[name], origin: "bigint"})
         if not table.exists():
             if self._has_seed(name):
-                table.append(self._seed(name))
+                table.append(spread(self._seed(name)))
         elif origin in rows.columns:
             rows = rows.join(table.read().select(origin).distinct(), origin, "left_anti")
         table.append(rows)

@@ -26,16 +26,14 @@ def read_documents(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(read_table(spark, folder, name))
 
 
-def spread(documents: DataFrame) -> DataFrame:
-    """Share freshly read documents out by their unique first column, if the scan would leave cores idle.
+def spread(rows: DataFrame) -> DataFrame:
+    """Share freshly read rows out evenly before costly work on them, if the scan would leave cores idle.
 
-    Documents compress so well that a single file split can hold minutes of decoding. A large table has
-    more splits than there are cores and is not shuffled.
+    Text compresses so well that a single file split can hold minutes of decoding. A large table has more
+    splits than there are cores and is not shuffled.
     """
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    if documents.rdd.getNumPartitions() >= cores:
-        return documents
-    return documents.repartition(cores, documents.columns[0])
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:

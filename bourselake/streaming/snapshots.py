@@ -91,7 +91,9 @@ def _columns(*names: str) -> dict[str, str]:
 
 
 def _new_snapshots(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    in_time = batch.where(F.col("landed_at") <= prices.snapshot_time() + F.expr(ALLOWED_LATENESS))
+    """A load that comes out of turn counts as landing with the latest so far, since older keys are forgotten."""
+    arrival = F.greatest("landed_at", greatest_of(seen, "landed_at"))
+    in_time = batch.where(arrival <= prices.snapshot_time() + F.expr(ALLOWED_LATENESS))
     return prices.typed_rows(prices.first_arrivals(in_time), "landed_at").join(seen, "stock_date_key", "left_anti")
 
 

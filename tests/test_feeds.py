@@ -27,20 +27,32 @@ from tests.support import (
 PRICE_KEYS, COMPANY_KEYS = ([feeds.feed_key(name) for name in columns] for columns in (PRICE_TEXT, COMPANY))
 
 
-class Integer(str):
-    """A JSON integer, kept as it was written."""
+class Number(str):
+    """A JSON number, kept as it was written."""
+
+
+class Integer(Number):
+    """A JSON number without fraction or exponent."""
+
+
+def json_text(value):
+    if isinstance(value, list):
+        return "[" + ",".join(map(json_text, value)) + "]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json_text(key)}:{json_text(item)}" for key, item in value.items()) + "}"
+    return value if isinstance(value, Number) else json.dumps(value, ensure_ascii=False)
 
 
 def entries_of(body, path, keys):
     """The values under `keys` in each entry of a body, as text; None for an invalid body."""
     try:
-        entries = json.loads(body, parse_int=Integer, parse_float=str, parse_constant=int)
+        entries = json.loads(body, parse_int=Integer, parse_float=Number, parse_constant=int)
         for step in path:
             entries = entries[step]
         values = [[entry[key] for key in keys] for entry in entries]
     except (ValueError, TypeError, KeyError):
         return None
-    texts = [[v if v is None or isinstance(v, str) else json.dumps(v) for v in entry] for entry in values]
+    texts = [[v if v is None or isinstance(v, str) else json_text(v) for v in entry] for entry in values]
     return texts if isinstance(entries, list) else None
 
 

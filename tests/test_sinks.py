@@ -8,6 +8,7 @@ import pytest
 from bourselake import scratch
 from bourselake.operators.rows import literal_table
 from bourselake.sinks.merged import MergedTable
+from bourselake.sinks.revised import RevisedTable
 from bourselake.sinks.tables import AppendOnlyTable, History, replace_table
 from tests.support import assert_same_rows, data_files, stopping_before_marker
 
@@ -91,6 +92,20 @@ def test_a_merge_that_stopped_with_its_day_wiped_loses_nothing(spark, frame, tmp
     assert_same_rows(table.read(), [("a", MONDAY, 1), ("b", MONDAY, 3)])
 
 
+def test_revisions_replace_whole_rows_and_survive_a_stop(spark, frame, tmp_path):
+    table = RevisedTable(spark, str(tmp_path), COLUMNS, key="key", time="day")
+    table.merge(frame(("kept", MONDAY, 1), ("same", TUESDAY, None), ("twice", TUESDAY, 1)))
+    first_files = data_files(tmp_path)
+    batch = frame(("same", TUESDAY, None), ("twice", TUESDAY, None), ("new", TUESDAY, 1))
+    with stopping_before_marker("batch=1"):
+        table.merge(batch)
+    for rows in (batch, batch, frame(("twice", TUESDAY, 1))):
+        table.merge(rows)
+    outcomes = [("kept", 1, "unchanged"), ("same", None, "unchanged"), ("twice", 1, "updated"), ("new", 1, "inserted")]
+    assert_same_rows(table.read().drop("day"), outcomes)
+    assert first_files.items() < data_files(tmp_path).items()
+
+
 def test_working_tables_lie_in_the_shared_folder(spark):
     (path,) = scratch.materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path

@@ -80,6 +80,7 @@ LOADS = [
         price("LATE", "2026-01-03T23:59:59", "2026-01-06"),
         price("FUTURE", "2030-01-01", "2026-01-06"),
     ],
+    [price("OLD", "2026-01-01", "2026-01-01"), price("OUT OF TURN", "2026-01-01", "2026-01-01")],
 ]
 
 
