@@ -37,7 +37,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job writes: the caller's folder, or else a fresh one in the working space."""
-    return output_dir.rstrip("/") if output_dir else scratch_folder(spark)
+    return str(output_dir).rstrip("/") if output_dir else scratch_folder(spark)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

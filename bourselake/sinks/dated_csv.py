@@ -49,7 +49,7 @@ def read_dated_csv(spark: SparkSession, folder: str, names: Sequence[str]) -> Da
         return literal_table(spark, {**BROKER_ROW, "output_name": "string"})
     text = (
         spark.read.schema(ddl(dict.fromkeys([*HEADER, "output_name"], "string")))
-        .options(**_DIALECT, multiLine="true", nullValue=_NEVER_WRITTEN, basePath=folder)
+        .options(**_DIALECT, multiLine="true", enforceSchema="false", nullValue=_NEVER_WRITTEN, basePath=folder)
         .csv([f"{folder}/output_name={name}" for name in names])
     )
     return text.toDF(*map(str.lower, text.columns)).withColumn("quantity", to_quantity("quantity"))

@@ -175,8 +175,9 @@ class Warehouse:
                 self.read(name).createOrReplaceTempView(name)
 
 
-def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
-    """The number of rows in each table, counted in one job."""
-    labelled = (rows.select(F.lit(name).alias("table_name")) for name, rows in tables.items())
-    counted = dict(reduce(DataFrame.union, labelled).groupBy("table_name").count().collect())
-    return {name: counted.get(name, 0) for name in tables}
+def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame], name: str = "row_count") -> DataFrame:
+    """The layer and the number of rows of each table, empty ones too, counted in one aggregation."""
+    columns = {"layer": "string", "table_name": "string", name: "bigint"}
+    zeros = literal_table(spark, columns, [(LAYER_OF[table], table, 0) for table in tables])
+    ones = (rows.select(F.lit(LAYER_OF[table]), F.lit(table), F.lit(1)) for table, rows in tables.items())
+    return reduce(DataFrame.union, ones, zeros).groupBy("layer", "table_name").agg(F.sum(name).alias(name))

@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # Thousands of tiny queries never repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "1m",
         # A zone with clock changes, one of them inside the data: no result may depend on it.
         "spark.sql.session.timeZone": "America/New_York",
     }
