@@ -22,8 +22,21 @@ from bourselake.plans import (
 from bourselake.streaming import boards, landing, snapshots
 
 _JOB_MODULES = (
-    *(feed_ingest, broker_ingest, warehouse_runs, staging, histories, reports, indicators, analyses, audits),
-    *(exports, lake, learning, landing, snapshots, boards),
+    feed_ingest,
+    broker_ingest,
+    warehouse_runs,
+    staging,
+    histories,
+    reports,
+    indicators,
+    analyses,
+    audits,
+    exports,
+    lake,
+    learning,
+    landing,
+    snapshots,
+    boards,
 )
 
 STREAMS = {

@@ -25,17 +25,20 @@ _CONSISTENCY_RULES = {
 }
 
 
-def split_by_validity(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows without a bad value, typed, and the rows with one, unchanged.
+def validated(raw: DataFrame) -> DataFrame:
+    """Every row typed, with its `verdict`: 'clean', or 'quarantined' with the unchanged row as `raw_row`.
 
-    A value is bad if it is not null or blank and still cannot be read as its column's type.
+    One bad value is enough: a text that is not null or blank and still cannot be read as its column's type.
     """
     readings = F.struct(*[F.expr(f"{reading} AS {name}") for name, reading in _READINGS.items()])
-    checked = with_costly_column(raw, "typed", readings)
-    bad = F.expr(" OR ".join(f"(typed.{name} IS NULL AND trim(coalesce({name}, '')) != '')" for name in _READINGS))
+    bad = F.expr(" OR ".join(f"(typed.{name} IS NULL AND trim({name}) != '')" for name in _READINGS))
     typed = {name: F.expr(f"typed.{name}") for name in _READINGS}
-    clean = checked.where(~bad).withColumns({"stock_date_key": surrogate_key(*prices.SNAPSHOT), **typed})
-    return clean.select(*BAR, "landed_at"), checked.where(bad).drop("typed")
+    return (
+        with_costly_column(raw, "typed", readings)
+        .withColumn("raw_row", F.when(bad, F.struct(*raw.columns)))
+        .withColumns({"stock_date_key": surrogate_key(*prices.SNAPSHOT), **typed})
+        .selectExpr(*BAR, "landed_at", "raw_row", "if(raw_row IS NULL, 'clean', 'quarantined') AS verdict")
+    )
 
 
 def bad_values(raw: DataFrame) -> DataFrame:

@@ -4,6 +4,10 @@ A snapshot is a pair of raw symbol and raw `as_of_date` text, compared exactly.
 row that stands for it, typed.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +22,9 @@ SNAPSHOT = ("stock_symbol", "as_of_date")
 # Among rows of one snapshot that landed together, the greatest of these texts wins, in this order.
 TIE_BREAKERS = tuple(name for name in PRICE_TEXT if name not in SNAPSHOT)
 
+# Beyond this many days, the scan is told their months instead. It only decides how much is skipped.
+_MOST_PUSHED_PREFIXES = 32
+
 
 def snapshot_time() -> Column:
     """The `as_of_date` of a raw row as a timestamp; null if it is unreadable."""
@@ -51,10 +58,7 @@ def bars(raw: DataFrame) -> DataFrame:
 def latest_day_rows(raw: DataFrame) -> DataFrame:
     """The raw rows whose snapshot time falls on the latest calendar day of any."""
     day = raw.select(F.to_date(F.max(snapshot_time())).cast("string")).scalar()
-    as_of = F.col("as_of_date")
-    # Parquet can test this on the text itself, and so skips the row groups of other days.
-    may_match = as_of.startswith(day) | as_of.startswith(" ")
-    return raw.where(may_match & F.ltrim(as_of).startswith(day) & F.isnotnull(snapshot_time()))
+    return raw.where(_may_start_with([day]) & (_day_text() == day) & F.isnotnull(snapshot_time()))
 
 
 def live_bars(raw: DataFrame) -> DataFrame:
@@ -74,10 +78,11 @@ def bars_of_sessions(raw: DataFrame, wanted: Column) -> DataFrame:
     A correction can move a snapshot to another trade date, so raw rows cannot be cut by that. They are
     cut by snapshot day, which all versions of a snapshot share; the calendar bounds the set of those days.
     """
-    snapshot_day = to_day("as_of_date")
-    dates = raw.select(to_day("trade_date").alias("trade_date"), snapshot_day.alias("day"))
-    days = dates.where(wanted).select("day").distinct()
-    return bars(raw.join(F.broadcast(days), F.equal_null(snapshot_day, "day"), "left_semi")).where(wanted)
+    concerned = raw.withColumn("trade_date", to_day("trade_date")).where(wanted)
+    days = concerned.select(F.collect_set(to_day("as_of_date").cast("string"))).first()[0]
+    ever_coarser = (sorted({day[:width] for day in days}) for width in map(len, ("YYYY-MM-DD", "YYYY-MM", "")))
+    prefixes = next(choice for choice in ever_coarser if len(choice) <= _MOST_PUSHED_PREFIXES)
+    return bars(raw.where(_may_start_with(prefixes) & _day_text().isin(days))).where(wanted)
 
 
 def latest_closing_bars(raw: DataFrame) -> DataFrame:
@@ -90,3 +95,13 @@ def latest_closing_bars(raw: DataFrame) -> DataFrame:
     latest_raw_day = usable.select(F.max(to_day("trade_date"))).first()[0]
     recent = materialize(closing_bars(bars_of_sessions(raw, F.col("trade_date") == F.lit(latest_raw_day))))
     return only_latest(closing_bars(bars(raw)), "trade_date") if recent.isEmpty() else recent
+
+
+def _day_text() -> Column:
+    return F.expr("left(ltrim(as_of_date), 10)")
+
+
+def _may_start_with(beginnings: Sequence[Column | str]) -> Column:
+    """A test on the raw `as_of_date` text that Parquet can make itself, to skip the row groups of other days."""
+    as_of = F.col("as_of_date")
+    return reduce(or_, [as_of.startswith(beginning) for beginning in (" ", *beginnings)])

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bourselake.models import audits, companies
 from bourselake.operators.quality import DataQualityError
-from bourselake.plans.common import read_closing_bars, read_raw_prices, store
+from bourselake.plans.common import read_closing_bars, read_raw_prices
 from bourselake.scratch import output_folder
-from bourselake.session import run_together
+from bourselake.sinks.tables import replace_table
 from bourselake.sources import broker_csv, pages
 from bourselake.sources.tables import read_documents, read_table, spread
 
@@ -16,17 +16,15 @@ def price_strict_validation(
 ) -> DataFrame:
     """List every raw price value that is present but unreadable, and set the rows that hold one aside.
 
-    Those rows go unchanged to `quarantined_prices`, all others typed to `clean_prices`. With `strict`,
-    any bad value raises DataQualityError before anything is written.
+    One write puts each row in exactly one folder of `validated_prices`: typed in `verdict=clean`, or
+    unchanged in `verdict=quarantined`. With `strict`, a bad value raises DataQualityError before that.
     """
-    clean, refused = audits.split_by_validity(spread(read_raw_prices(spark, source_dir)))
-    if strict and (example := audits.bad_values(refused).first()):
+    raw = read_raw_prices(spark, source_dir)
+    if strict and (example := audits.bad_values(raw).first()):
         raise DataQualityError(f"Unreadable price values, such as {example.column_name} = {example.bad_text!r}")
-    folder = output_folder(spark, output_dir)
-    _, quarantine = run_together(
-        spark, lambda: store("clean_prices", clean, folder), lambda: store("quarantined_prices", refused, folder)
-    )
-    return audits.bad_values(quarantine)
+    path = f"{output_folder(spark, output_dir)}/validated_prices"
+    stored = replace_table(audits.validated(spread(raw)), path, partition_by="verdict")
+    return audits.bad_values(stored.where("verdict = 'quarantined'").select("raw_row.*"))
 
 
 def price_consistency_audit(spark: SparkSession, source_dir: str) -> DataFrame:

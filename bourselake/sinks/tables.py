@@ -13,9 +13,9 @@ from bourselake.schemas import ddl
 _COMMIT_MARKER = "_COMMITTED"
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
+def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the table at `path` by `rows`, and return it as read back."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

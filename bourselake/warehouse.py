@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bourselake import files
 from bourselake.models import brokers, companies, daily, dimensions, historical, histories, indicators, prices
 from bourselake.operators.quality import NOT_NULL, UNIQUE, run_tests
-from bourselake.operators.rows import only_latest, stamped
+from bourselake.operators.rows import literal_table, only_latest, stamped
 from bourselake.schemas import BAR, COMPANY
 from bourselake.sinks.tables import History, replace_table
 

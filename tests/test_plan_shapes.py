@@ -40,11 +40,13 @@ def test_copies_of_a_snapshot_are_dropped_before_the_shuffle(spark, tmp_path):
         assert metric(common.read_bars(spark, folder), "Exchange", "shuffleRecordsWritten") == 2
 
 
-def test_the_latest_day_is_read_without_the_row_groups_of_other_days(spark, tmp_path):
+def test_a_few_days_are_read_without_the_row_groups_of_other_days(spark, tmp_path):
     rows = [price(str(n), f"2026-01-{day}T15:00:00", "2026-02-01") for day in range(10, 20) for n in range(50)]
     pq.write_table(arrow_table("stock_market_data", rows), tmp_path / "stock_market_data.parquet", row_group_size=50)
+    raw, two_sessions = common.read_raw_prices(spark, tmp_path), F.col("trade_date").isin("2026-01-11", "2026-01-17")
     with settings(spark, FIXED_PLANS):
-        assert metric(prices.latest_day_rows(common.read_raw_prices(spark, tmp_path)), "Scan", "numOutputRows") == 50
+        assert metric(prices.latest_day_rows(raw), "Scan", "numOutputRows") == 50
+        assert metric(prices.bars_of_sessions(raw, two_sessions), "Scan", "numOutputRows") == 100
 
 
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):

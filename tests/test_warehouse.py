@@ -141,5 +141,6 @@ def test_validation_puts_each_row_in_exactly_one_output(spark, tmp_path):
 
     assert audits.price_strict_validation(spark, source, str(output)).count() == 3
     typed = [row for row in tuples(stated("price_rows_typed", source)) if "GOOD" in row]
-    assert_same_rows(spark.read.parquet(str(output / "clean_prices")), typed)
-    assert_same_rows(spark.read.parquet(str(output / "quarantined_prices")), read_rows(source, "stock_market_data")[2:])
+    clean, quarantine = (spark.read.parquet(f"{output}/validated_prices/verdict={v}") for v in ("clean", "quarantined"))
+    assert_same_rows(clean.drop("raw_row"), typed)
+    assert_same_rows(quarantine.select("raw_row.*"), read_rows(source, "stock_market_data")[2:])
