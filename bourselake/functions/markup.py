@@ -58,7 +58,7 @@ class Element:
         while waiting:
             node = waiting.pop()
             if isinstance(node, str):
-                pieces.append(html.unescape(node))
+                pieces.append(_decoded(node))
             else:
                 waiting += node.children[::-1]
         return "".join(pieces).strip()
@@ -86,6 +86,14 @@ def parse(page: str) -> Element:
     return open_elements[0]
 
 
+def _decoded(text: str) -> str:
+    try:
+        return html.unescape(text)
+    except ValueError:
+        # A numeric entity of thousands of digits, which Python refuses to convert.
+        return text
+
+
 def _end(open_elements: list[Element], tags, shields) -> None:
     for depth in range(len(open_elements) - 1, 0, -1):
         tag = open_elements[depth].tag

@@ -31,7 +31,7 @@ def parse_broker_pages(pages: DataFrame) -> DataFrame:
     `holdings` is null for a page that has to be skipped: one that is null, lacks the period or a table,
     or has a table whose columns differ in length.
     """
-    parts = F.arrow_udf(_page_parts, from_arrow_type(_PAGE_PARTS))("html")
+    parts = F.arrow_udf(_page_parts, from_arrow_type(_PAGE_PARTS))(F.make_valid_utf8("html"))
     usable = F.isnotnull("parts.period") & F.forall("parts.tables", lambda table: F.array_size(_lengths(table)) <= 1)
     return with_costly_column(pages, "parts", parts).select(
         "page_id",
@@ -58,7 +58,7 @@ def broker_rows(parsed: DataFrame) -> DataFrame:
 
 def menu_symbols(menus: DataFrame) -> DataFrame:
     """One row per symbol that a menu offers, numbered from 1. Blank options and the prompt are left out."""
-    options = F.arrow_udf(_menu_options, from_arrow_type(_TEXTS))("html")
+    options = F.arrow_udf(_menu_options, from_arrow_type(_TEXTS))(F.make_valid_utf8("html"))
     symbols = F.filter("options", lambda text: (text != "") & ~text.contains(MENU_PROMPT))
     listed = menus.withColumn("options", options).select("*", F.posexplode(symbols).alias("position", "symbol"))
     return listed.selectExpr("menu_id", "scraped_at", "position + 1 AS option_no", "symbol")

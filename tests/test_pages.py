@@ -7,13 +7,14 @@ from html.parser import HTMLParser
 from xml.etree.ElementTree import Element, SubElement
 
 import pytest
+from pyspark.sql import functions as F
 
 from bourselake.functions import markup
 from bourselake.plans import broker_ingest
 from bourselake.plans.audits import scrape_coverage
 from bourselake.schemas import BROKER_ROW
 from bourselake.sinks.dated_csv import HEADER
-from bourselake.sources.pages import MENU_CLASS, OPTION_CLASS, SIDE_IDS
+from bourselake.sources.pages import MENU_CLASS, OPTION_CLASS, SIDE_IDS, menu_symbols
 from tests.support import (
     arrow_table,
     assert_same_rows,
@@ -152,6 +153,14 @@ def test_markup_reads_very_deep_pages():
     assert [bold.text() for bold in markup.parse("<div>" * 50_000 + "<b>deep").find_all("b")] == ["deep"]
 
 
+def test_undecodable_text_does_not_stop_the_job(spark):
+    huge_entity = f"&#{'9' * 5000};"
+    menu = f'<ul class="{MENU_CLASS}"><li class="{OPTION_CLASS}">\xff<li class="{OPTION_CLASS}">{huge_entity}'
+    html = F.lit(menu.encode("latin-1")).cast("string")
+    menus = spark.range(1).select("id", F.localtimestamp(), html).toDF("menu_id", "scraped_at", "html")
+    assert_same_rows(menu_symbols(menus).select("symbol"), [("\ufffd",), (huge_entity,)])
+
+
 def test_scrape_load_gives_the_rows_of_all_sound_pages(spark, source_dir):
     assert_same_rows(broker_ingest.broker_scrape_load(spark, source_dir), scraped_rows(source_dir))
 
