@@ -63,12 +63,12 @@ def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     while held := list(islice(batches, _BATCHES_PER_MERGE)):
         ends = [column.to_numpy() for column in pa.Table.from_batches(held).columns]
         nodes, positions = np.unique(np.concatenate(ends), return_inverse=True)
-        roots = nodes[_least_connected(len(nodes), *np.split(positions, 2))]
+        roots = nodes[least_connected(len(nodes), *np.split(positions, 2))]
         attached = nodes != roots
         yield pa.record_batch({"node": nodes[attached], "root": roots[attached]})
 
 
-def _least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of the numbers below `size`, the least number that the pairs connect it to."""
     least = np.arange(size)
     while (least[left] != least[right]).any():
