@@ -10,7 +10,7 @@ lets more windows through, and the result stays the same.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -20,7 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bourselake.llm.corpus import keyed_texts, without_documents
-from bourselake.llm.text import Words, as_lists, as_structs, bounds_of, members_of, text_function, window_hashes
+from bourselake.llm.text import (
+    Words,
+    as_lists,
+    as_structs,
+    bounds_of,
+    expand_words,
+    members_of,
+    text_function,
+    window_hashes,
+)
 from bourselake.operators.joins import lookup
 from bourselake.scratch import materialize
 
@@ -80,9 +89,9 @@ def benchmark_matches(
 
     keys, widths = index.agg(F.count("*"), F.collect_set(F.size("item.tokens"))).first()
     size = 1 << max(6, min(2 * keys * _FILTER_BITS_PER_KEY, max_filter_bits).bit_length() - 1)
-    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(index, size))
-    scan = partial(_document_windows, sorted(widths) or [window], lambda keys: _passing(bloom.value, keys))
-    suspects = keyed_texts(docs).select("doc", F.inline(text_function(scan, _WINDOWS, 8 << 20)("text")))
+    filter_and_memo = docs.sparkSession.sparkContext.broadcast((_bloom_filter(index, size), {}))
+    scan = text_function(lambda texts: _document_windows(texts, widths or [window], *filter_and_memo.value), _WINDOWS)
+    suspects = keyed_texts(docs).select("doc", F.inline(scan("text")))
     return _alignments(lookup(suspects, index, ["key"], "inner"))
 
 
@@ -168,19 +177,15 @@ def _token_code(token: str) -> int:
     return xxhash.xxh3_64_intdigest(folded.encode()) & ~3 | _LISTED_KINDS.get(folded, by_shape)
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The codes of all tokens, and the bounds of each text in them. Each distinct word is read only once."""
+def _tokens(texts: pa.Array, memo: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of all tokens, and the bounds of each text in them."""
     words = Words(texts)
-    encoded = words.values.cast(pa.binary()).dictionary_encode()
-    spellings = b" ".join(encoded.dictionary.to_numpy(False)).decode(errors="replace").split(" ")
-    by_word = [_TOKEN.findall(word) for word in spellings]
-    codes = np.array([_token_code(token) for tokens in by_word for token in tokens], np.uint64)
-    coded = pa.LargeListArray.from_arrays(bounds_of(list(map(len, by_word))), codes).take(encoded.indices)
+    coded = expand_words(words.values, lambda word: [*map(_token_code, _TOKEN.findall(word))], np.uint64, memo)
     return coded.flatten().to_numpy(), coded.offsets.to_numpy()[words.bounds]
 
 
 def _token_counts(texts: pa.Array) -> pa.Array:
-    return pa.array(np.diff(_tokens(texts)[1]))
+    return pa.array(np.diff(_tokens(texts, {})[1]))
 
 
 def _keys(codes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -190,7 +195,7 @@ def _keys(codes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _item_windows(window: int, texts: pa.Array) -> pa.Array:
-    codes, bounds = _tokens(texts)
+    codes, bounds = _tokens(texts, {})
     widths, words_before = np.minimum(np.diff(bounds), window), bounds_of(codes & np.uint64(3) == _WORD)
     found = []
     for width in {window, *widths[widths > 0].tolist()}:
@@ -201,9 +206,10 @@ def _item_windows(window: int, texts: pa.Array) -> pa.Array:
     return _window_lists(codes, bounds, found)
 
 
-def _document_windows(widths: Sequence[int], passing: Callable[[np.ndarray], np.ndarray], texts: pa.Array) -> pa.Array:
-    codes, bounds = _tokens(texts)
-    found = [(width, starts := passing(keys), keys[starts]) for width in widths for keys in _keys(codes, width)]
+def _document_windows(texts: pa.Array, widths: Sequence[int], bloom: np.ndarray, memo: dict) -> pa.Array:
+    codes, bounds = _tokens(texts, memo)
+    hashed = ((width, keys) for width in widths for keys in _keys(codes, width))
+    found = [(width, starts := _passing(bloom, keys), keys[starts]) for width, keys in hashed]
     return _window_lists(codes, bounds, found)
 
 

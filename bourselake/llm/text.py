@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# A memo holds at most so many words of at most so many bytes.
+_MEMO_WORDS, _MEMO_WORD_BYTES = 340_000, 40
 
 
 def text_function(compute: Callable[..., pa.Array], returns: str, chunk_bytes: int = 2 << 20) -> Callable[..., Column]:
@@ -94,6 +96,24 @@ def window_hashes(codes: np.ndarray, width: int) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(29))
 
 
+def expand_words(words: pa.Array, expand: Callable[[str], list[int]], dtype: type, memo: dict) -> pa.LargeListArray:
+    """The list of numbers that `expand` gives for each word. It is asked once for each distinct word.
+
+    `memo` keeps answers for later calls. Taken from a broadcast, it lasts as long as the Python worker does.
+    """
+
+    def learn(word: bytes) -> bytes:
+        packed = np.array(expand(word.decode(errors="replace")), dtype).tobytes()
+        if len(memo) < _MEMO_WORDS and len(word) <= _MEMO_WORD_BYTES:
+            memo[word] = packed
+        return packed
+
+    distinct = words.cast(pa.large_binary()).dictionary_encode()
+    answers = [memo.get(word) or learn(word) for word in distinct.dictionary.to_numpy(zero_copy_only=False)]
+    offsets = bounds_of(np.fromiter(map(len, answers), np.int64)) // np.dtype(dtype).itemsize
+    return pa.LargeListArray.from_arrays(offsets, np.frombuffer(b"".join(answers), dtype)).take(distinct.indices)
+
+
 class Words:
     """The words of several texts, numbered through from the first text to the last."""
 
