@@ -7,10 +7,8 @@ where each file begins in the stream of all ids; it is written last.
 """
 
 import json
-import os
 import string
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +17,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bourselake.llm.prefix_sums import with_total_before
-from bourselake.llm.text import byte_set, chunks, utf8_bytes
+from bourselake.llm.text import byte_set, chunks, expand_words, utf8_bytes
 
 _TOKENS = "doc_id bigint, part int, offset bigint, n_tokens bigint, token_ids array<int>"
 _PARTS = "part int, part_start bigint"
-_CHUNK_BYTES = 8 << 20
-_PIECES_PER_CALL = 4096
+_CHUNK_BYTES = 2 << 20
 _MARKS = "\n.,;:!?"
 
 
@@ -43,11 +40,14 @@ def write_token_files(
     repeated rows are all stored. The tokenizer file is needed only where the job is submitted.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    piecewise = _splits_between_words(json.loads(definition.value))
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    piecewise = _splits_between_words(json.loads(tokenizer.to_str()))
+    tokenizer_and_memo = spark.sparkContext.broadcast((tokenizer, {}))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _encode_part(batches, definition.value, piecewise, end_id)
+        return _encode_part(batches, *tokenizer_and_memo.value, piecewise, end_id)
 
     rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     ordered = rows.orderBy("doc_id", F.xxhash64("text")).withColumn("part", F.spark_partition_id())
@@ -82,17 +82,16 @@ def _read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _encode_part(
-    batches: Iterator[pa.RecordBatch], definition: str, piecewise: bool, end_id: int
+    batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, memo: dict, piecewise: bool, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    # Spark gives a task one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer, written = Tokenizer.from_str(definition), 0
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    def ids_of(piece: str) -> list[int]:
+        return tokenizer.encode(piece, add_special_tokens=False).ids
+
+    written = 0
     for rows in (batch[part] for batch in batches for part in chunks(batch["text"], _CHUNK_BYTES)):
         pieces, bounds = _pieces(rows["text"]) if piecewise else (rows["text"], np.arange(len(rows) + 1))
-        encoded = _encode_distinct(tokenizer, pieces)
-        bounds = encoded.offsets.to_numpy()[bounds].astype(np.int64)
+        encoded = expand_words(pieces, ids_of, np.int32, memo)
+        bounds = encoded.offsets.to_numpy()[bounds]
         ids = np.insert(encoded.flatten().to_numpy(), bounds[1:], end_id)
         bounds += np.arange(len(bounds))
         columns = {"doc_id": rows["doc_id"], "part": rows["part"], "offset": written + bounds[:-1]}
@@ -101,17 +100,6 @@ def _encode_part(
         written += len(ids)
 
 
-def _encode_distinct(tokenizer: Tokenizer, pieces: pa.Array) -> pa.ListArray:
-    """The ids of every piece. The tokenizer sees each distinct piece once."""
-    distinct = pieces.dictionary_encode()
-    spellings = [piece.decode(errors="replace") for piece in distinct.dictionary.cast(pa.binary()).to_numpy(False)]
-    encoded = []
-    for start in range(0, len(spellings), _PIECES_PER_CALL):
-        found = tokenizer.encode_batch_fast(spellings[start : start + _PIECES_PER_CALL], add_special_tokens=False)
-        encoded.append(pa.array([encoding.ids for encoding in found], pa.list_(pa.int32())))
-    return pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks().take(distinct.indices)
-
-
 def _splits_between_words(definition: dict) -> bool:
     """Whether this is a plain byte-level BPE, which never merges across the places where `_pieces` cuts."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
