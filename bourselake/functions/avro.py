@@ -10,7 +10,7 @@ import zlib
 _MAGIC = b"Obj\x01"
 _SYNC_SIZE = 16
 _CODECS = {b"null": bytes, b"deflate": lambda block: zlib.decompress(block, -zlib.MAX_WBITS)}
-_DAMAGE = (ValueError, LookupError, TypeError, AttributeError, RecursionError, zlib.error)
+_DAMAGE = (ValueError, LookupError, TypeError, AttributeError, RecursionError, MemoryError, OverflowError, zlib.error)
 
 
 class UnreadableContainer(ValueError):
@@ -53,13 +53,19 @@ class _Input:
             raise ValueError("branch out of range")
         return options[index]
 
-    def items(self):
+    def values(self, count: int, read):
+        """`count` values. If they take no bytes, as nulls do, they are all alike and one stands for them all."""
+        for _ in range(count):
+            start = self.position
+            yield read(self)
+            if self.position == start:
+                return
+
+    def items(self, read):
         while count := self.long():
             if count < 0:
                 self.long()
-            if abs(count) > len(self.data):
-                raise ValueError("more items than bytes")
-            yield from range(abs(count))
+            yield from self.values(abs(count), read)
 
 
 _PRIMITIVES = {
@@ -84,10 +90,10 @@ def _reader(schema, named: dict):
             return lambda source: source.choice(branches)(source)
         case {"type": "array", "items": items}:
             item = _reader(items, named)
-            return lambda source: [item(source) for _ in source.items()]
+            return lambda source: list(source.items(item))
         case {"type": "map", "values": values}:
             key, value = _PRIMITIVES["string"], _reader(values, named)
-            return lambda source: {key(source): value(source) for _ in source.items()}
+            return lambda source: dict(source.items(lambda entry: (key(entry), value(entry))))
         case {"type": "record" | "enum" | "fixed" as kind, "name": name}:
             fields = [(field["name"], _reader(field["type"], named)) for field in schema.get("fields", [])]
             named[name.rpartition(".")[2]] = reader = {
@@ -112,9 +118,8 @@ def _read_blocks(container: _Input) -> list:
     while not container.at_end():
         count = container.long()
         block = _Input(decompress(container.take(container.long())))
-        if not 0 <= count <= len(block.data):
-            raise ValueError("more records than bytes")
-        values += [read_value(block) for _ in range(count)]
-        if container.take(_SYNC_SIZE) != sync or not block.at_end():
+        found = list(block.values(count, read_value))
+        values += found if block.data else found * count
+        if count < 0 or container.take(_SYNC_SIZE) != sync or not block.at_end():
             raise ValueError("damaged block")
     return values

@@ -1,27 +1,34 @@
-"""Strict JSON reading on top of `from_json`."""
+"""Strict and exact JSON reading: in the JVM where `from_json` is faithful, and in Python for the rare rest."""
 
+import json
 from collections.abc import Callable, Iterable
+from contextlib import suppress
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
+# A pattern for members of an object whose values are scalars and whose keys are spelt without escapes.
+FLAT_MEMBERS = r'(?:[^"{}\[\]]++|"[^"\\]*+"|"(?:[^"\\]++|\\.)*+"(?!\s*+:))*+'
 
-def parse_strictly(text: Column, data_type: str) -> Column:
-    """`text` as a value of `data_type`; null unless the whole text is one JSON value of that shape.
 
-    `from_json` stops after the first value and forgives whatever follows. Inside an envelope, text
-    that follows damages the envelope instead.
+def is_one_object(text: Column) -> Column:
+    """Whether the whole text is one JSON object. `from_json` alone forgives whatever follows the first value.
+
+    The text goes into an array before a seal, its own digest. It cannot hold that itself, so the seal is read
+    as the second element only if exactly one value came before it.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}')),
-        f"content array<{data_type}>, closed boolean, damage string",
-        _STRICT,
-    )
-    sound = kept_if(envelope, lambda read: read["damage"].isNull() & read["closed"] & (F.size(read["content"]) == 1))
-    return F.get(sound["content"], 0)
+    seal = F.sha1(text)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    return F.get(F.from_json(sealed, "array<struct<seal string>>", _STRICT), 1)["seal"].eqNullSafe(seal)
+
+
+def parse_object(text: Column, fields: str) -> Column:
+    """The object at the start of `text` as a struct of `fields`; null if it is malformed or does not fit them."""
+    return kept_if(F.from_json(text, f"{fields}, damage string", _STRICT), lambda read: read["damage"].isNull())
 
 
 def kept_if(parsed: Column, condition: Callable[[Column], Column]) -> Column:
@@ -41,3 +48,42 @@ def quote_numbers(text: Column, keys: Iterable[str]) -> Column:
 def variant_as(value: Column, data_type: str) -> Column:
     """A variant's value if it is a JSON 'string' or 'bigint' as asked, else null. Nothing is converted."""
     return F.when(F.schema_of_variant(value) == data_type.upper(), value.cast(data_type))
+
+
+def without_repeated_keys(text: Column) -> Column:
+    """JSON text in which each object keeps only the last value of a key. Variants refuse repeated keys."""
+
+    def rewritten(text: str | None) -> bytes | None:
+        with suppress(RecursionError):
+            return text and utf8(json_text(load_exactly(text)))
+
+    def rewrite(texts: pa.Array) -> pa.Array:
+        return pa.array([rewritten(text) for text in texts.to_pylist()], pa.string())
+
+    return F.arrow_udf(rewrite, "string")(F.make_valid_utf8(text))
+
+
+class Number(str):
+    """A JSON number, kept as it was written."""
+
+
+def load_exactly(text: str):
+    """The value of a JSON text, with its numbers as `Number`; None if the text is no JSON."""
+    try:
+        return json.loads(text, parse_int=Number, parse_float=Number, parse_constant=int)
+    except (ValueError, RecursionError):
+        return None
+
+
+def json_text(value) -> str:
+    """A value of `load_exactly` as JSON without white space."""
+    if isinstance(value, list):
+        return f"[{','.join(map(json_text, value))}]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json_text(key)}:{json_text(item)}" for key, item in value.items()) + "}"
+    return value if isinstance(value, Number) else json.dumps(value, ensure_ascii=False)
+
+
+def utf8(text: str) -> bytes:
+    """Decoded JSON text as Spark stores it, with '?' for half of a surrogate pair."""
+    return text.encode(errors="replace")

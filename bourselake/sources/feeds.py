@@ -3,22 +3,24 @@
 A body is valid if it is JSON whose entries all have every required key; nulls and further keys are
 fine. Decoding swaps `body` for `entries`, which is null for an invalid body, so a response is always
 taken whole or not at all.
+
+Nearly all bodies hold nothing but a list of flat entries, and are decoded in the JVM. Any that it refuses, or
+could not land exactly as written, is decided by an exact decoder in Python. Of a repeated key, the last counts.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bourselake.functions.json_text import kept_if, parse_strictly, quote_numbers
+from bourselake.functions import json_text
 from bourselake.operators.rows import with_costly_column
 from bourselake.schemas import COMPANY, PRICE_TEXT, ddl
 
 # Entries are read as maps, because a struct could not tell a missing key from a null value.
 _ENTRIES = "array<map<string, string>>"
-_PRICE_BODY = f"struct<result struct<stocks {_ENTRIES}>>"
-_COMPANY_BODY = f"struct<result {_ENTRIES}>"
-_COMPANY_IDS = "struct<result array<struct<companyId bigint, sectorId bigint>>>"
+_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64()}
 
 
 def feed_key(name: str) -> str:
@@ -27,27 +29,14 @@ def feed_key(name: str) -> str:
     return first + "".join(word.capitalize() for word in others)
 
 
-def price_entries(body: Column) -> Column:
-    """The entries of a price response, with every value as the text that was sent; null if it is invalid."""
-    document = parse_strictly(quote_numbers(body, map(feed_key, PRICE_TEXT)), _PRICE_BODY)
-    return _if_complete(document["result"]["stocks"], PRICE_TEXT)
-
-
-def company_entries(body: Column) -> Column:
-    """The entries of a company page; null if it is invalid, or if an id is no 64-bit integer or null."""
-    text_keys = [feed_key(name) for name, data_type in COMPANY.items() if data_type == "string"]
-    document = parse_strictly(quote_numbers(body, text_keys), _COMPANY_BODY)
-    return F.when(parse_strictly(body, _COMPANY_IDS).isNotNull(), _if_complete(document["result"], COMPANY))
-
-
 def decode_prices(payloads: DataFrame) -> DataFrame:
-    """Price responses with their `entries`."""
-    return with_costly_column(payloads, "entries", price_entries(F.col("body")))
+    """Price responses with their `entries`, in which every value is the text that was sent."""
+    return _decode(payloads, ["result", "stocks"], PRICE_TEXT)
 
 
 def decode_companies(payloads: DataFrame) -> DataFrame:
-    """Company pages with their `entries`."""
-    return with_costly_column(payloads, "entries", company_entries(F.col("body")))
+    """Company pages with their `entries`. A page is also invalid if an id is neither a 64-bit integer nor null."""
+    return _decode(payloads, ["result"], COMPANY)
 
 
 def price_rows(decoded: DataFrame) -> DataFrame:
@@ -67,14 +56,63 @@ def complete_fetches(decoded: DataFrame) -> DataFrame:
     return fetches.where("complete").select("fetched_at")
 
 
-def _if_complete(entries: Column, columns: Mapping[str, str]) -> Column:
-    """The entries as structs of the given columns; null unless each entry has the key of every column."""
-    required = F.lit([feed_key(name) for name in columns])
+def _decode(payloads: DataFrame, path: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+    """Add the `entries` that are listed under the nested keys of `path`, as structs of `columns`."""
+    keys = {feed_key(name): data_type for name, data_type in columns.items()}
+    entry = pa.struct({name: _ARROW_TYPES[data_type] for name, data_type in columns.items()})
+
+    def decode_exactly(bodies: pa.Array) -> pa.Array:
+        return pa.array([_exact_entries(body, path, keys) for body in bodies.to_pylist()], pa.list_(entry))
+
+    tried = with_costly_column(payloads, "entries", _flat_entries(F.col("body"), path, columns))
+    undecided = F.when(F.isnull("entries"), F.make_valid_utf8("body"))
+    exact = F.arrow_udf(decode_exactly, f"array<struct<{ddl(columns)}>>")(undecided)
+    return with_costly_column(tried, "entries", F.coalesce("entries", exact))
+
+
+def _flat_entries(body: Column, path: Sequence[str], columns: Mapping[str, str]) -> Column:
+    """The entries of a valid body that has no nested values, escaped or repeated keys, or very long ids."""
+    members = json_text.FLAT_MEMBERS
+    shape, data_type = rf"\[(?:[\s,]*+\{{{members}\}})*+\s*+\]", _ENTRIES
+    for key in reversed(path):
+        shape, fields = rf"\{{{members}{shape}{members}\}}", f"{key} {data_type}"
+        data_type = f"struct<{fields}>"
+    texts, ids = ([feed_key(name) for name in columns if columns[name] == kind] for kind in ("string", "bigint"))
+    flat = body.rlike(rf"\A[ \t\r\n]*+{shape}[ \t\r\n]*+\z")
+    if ids:
+        flat &= ~body.rlike(rf'"(?:{"|".join(ids)})"\s*+:\s*+(?!(?:null|-?\d{{1,18}}+)\s*+[,}}])')
+    entries = json_text.parse_object(F.when(flat, json_text.quote_numbers(body, texts)), fields)
+    for key in path:
+        entries = entries[key]
 
     def complete(entry: Column) -> Column:
-        return F.size(F.array_except(required, F.map_keys(entry))) == 0
+        found = F.map_keys(entry)
+        lacking = F.array_except(F.lit(texts + ids), found)
+        unrepeated = (F.size(found) == len(columns)) | (F.size(found) == F.size(F.array_distinct(found)))
+        return (F.array_size(lacking) == 0) & unrepeated
 
     def as_row(entry: Column) -> Column:
         return F.struct(*[F.element_at(entry, feed_key(name)) for name in columns]).cast(f"struct<{ddl(columns)}>")
 
-    return F.transform(kept_if(entries, lambda found: F.forall(found, complete)), as_row)
+    return F.transform(json_text.kept_if(entries, lambda found: F.forall(found, complete)), as_row)
+
+
+def _exact_entries(body: str | None, path: Sequence[str], keys: Mapping[str, str]) -> list[tuple] | None:
+    entries = body and json_text.load_exactly(body)
+    try:
+        for key in path:
+            entries = entries[key]
+        rows = [tuple(_exact_value(entry[key], data_type) for key, data_type in keys.items()) for entry in entries]
+    except (TypeError, KeyError, ValueError, RecursionError):
+        return None
+    return rows if isinstance(entries, list) else None
+
+
+def _exact_value(value, data_type: str) -> bytes | int | None:
+    if value is None:
+        return None
+    if data_type == "string":
+        return json_text.utf8(value if isinstance(value, str) else json_text.json_text(value))
+    if isinstance(value, json_text.Number) and -(2**63) <= int(value) < 2**63:
+        return int(value)
+    raise ValueError("not a 64-bit integer")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from bourselake.functions.avro import UnreadableContainer, read_container
-from bourselake.functions.json_text import parse_strictly, variant_as
+from bourselake.functions.json_text import is_one_object, parse_object, variant_as, without_repeated_keys
 from bourselake.operators.rows import with_costly_column
 from bourselake.schemas import ddl
 
@@ -50,11 +50,14 @@ def decode_metadata(stored_files: DataFrame, listing: str | None = None) -> Data
     A file is `readable` if it is a JSON object with a string for the first and an integer for the second.
     `listing` names the one array that is wanted as `entries`, 'snapshots' or 'metadata-log'; the parser
     skips the rest. Fields pass through variants, so one of the wrong kind is null and spoils no other.
+    Of a key that is repeated, the last value counts.
     """
     keys = ["table-uuid", "last-updated-ms", "current-snapshot-id", *([listing] if listing else [])]
-    parsed = parse_strictly(F.col("content"), f"struct<{ddl(dict.fromkeys(keys, 'variant'))}>")
-    document = F.col("document")
-    decoded = with_costly_column(stored_files, "document", parsed).select(
+    fields, content, document = ddl(dict.fromkeys(keys, "variant")), F.col("content"), F.col("document")
+    objects = with_costly_column(stored_files, "content", F.when(is_one_object(content), content))
+    tried = with_costly_column(objects, "document", parse_object(content, fields))
+    second_try = parse_object(without_repeated_keys(F.when(document.isNull(), content)), fields)
+    decoded = with_costly_column(tried, "document", F.coalesce(document, second_try)).select(
         "file_id",
         "file_path",
         variant_as(document["table-uuid"], "string").alias("table_uuid"),

@@ -21,6 +21,7 @@ from tests.support import (
     read_rows,
     stated,
     stopping_before_marker,
+    tuples,
     write_tables,
 )
 
@@ -116,10 +117,12 @@ SOUND = entry_text(
     asOfDate='"2026-03-08T15:00:00"',
     tradeDate='"2026-03-08"',
     dataType="true",
-    companyName="[]",
+    companyName='"[{"',
 )
 BODY = price_body(SOUND)
+NESTED_BODY = BODY.replace("1E+3", '[1.50, {"volume": 15270540.0}]')
 PRICE_BODIES = [
+    *[NESTED_BODY, BODY.replace("1E+3", "[]")],
     *[BODY, BODY, f"\n {BODY} \n", price_body(), price_body(SOUND, SOUND[:-1] + ',"extra":{"amount":1}}')],
     *[None, "", "null", "[]", "{}", f"[{BODY}]", BODY[:-1], BODY + "}", BODY + " x", f"{BODY},{BODY}", "<html>"],
     *[BODY + "]}", BODY.replace('"', "'"), BODY.replace("1.50", "01.50"), BODY.replace("1.50", "NaN")],
@@ -156,6 +159,23 @@ def test_price_append_adds_every_entry_as_written(spark, source_dir):
     assert_same_table(feed_ingest.price_append(spark, source_dir), enlarged_prices(source_dir))
 
 
+def test_values_land_as_written_and_tails_spoil_a_body(spark, tmp_path):
+    def body(amount):
+        return price_body(entry_text(PRICE_KEYS, amount=amount))
+
+    cases = {
+        body("[1.50,15270540.0]"): ["[1.50,15270540.0]"],
+        body('{"volume":5}'): ['{"volume":5}'],
+        body("1.50").replace("amount", r"\u0061mount"): ["1.50"],
+        body('1, "amount": 2.0'): ["2.0"],
+        body("1") + '],"x":[1': None,
+        body("1") + '],"closed":true} <html>': None,
+    }
+    source = write_tables(tmp_path, price_payloads=payloads(cases, range(len(cases))))
+    decoded = feeds.decode_prices(read_table(spark, source, "price_payloads"))
+    assert dict(tuples(decoded.select("body", "entries.amount"))) == cases
+
+
 def test_price_stream_lands_entries_and_sets_invalid_bodies_aside(spark, source_dir):
     job = PriceLanding(spark)
     assert_same_rows(job.drain(source_dir), landed_prices(source_dir))
@@ -191,6 +211,7 @@ def test_a_failed_fetch_leaves_the_stored_list_and_an_empty_one_clears_it(spark,
     assert reload("nothing valid yet", first, None) == [9]
     assert reload("valid", first, first) == [1, 1]
     assert reload("failed", second, second[:-1]) == [1, 1]
+    assert reload("unbalanced", '{"result":[]}],"x":[1') == [1, 1]
     assert reload("empty", company_body()) == []
 
 

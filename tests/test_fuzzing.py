@@ -8,11 +8,11 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from bourselake.functions import csv_text, parsing
+from bourselake.functions import csv_text, json_text, parsing
 from bourselake.sources import feeds
 from tests.support import tuples
 from tests.test_broker_csv import records_of
-from tests.test_feeds import BODY, COMPANY_KEYS, companies_of, company_body, entry_text, prices_of
+from tests.test_feeds import BODY, COMPANY_KEYS, NESTED_BODY, companies_of, company_body, entry_text, prices_of
 
 
 def damaged(texts, pieces, count=5000):
@@ -26,8 +26,9 @@ def damaged(texts, pieces, count=5000):
     return sorted(copies)
 
 
-def assert_agree(spark, texts, expression, expected, as_found=lambda value: value):
-    found = tuples(spark.createDataFrame(pa.table({"text": texts})).repartition(4).select("text", expression))
+def assert_agree(spark, texts, expression, expected, as_found=lambda value: value, prepare=lambda rows: rows):
+    rows = spark.createDataFrame(pa.table({"text": texts, "body": texts})).repartition(4)
+    found = tuples(prepare(rows).select("text", expression))
     assert any(value is not None for _, value in found)
     assert [(text, value) for text, value in found if (value and as_found(value)) != expected(text)] == []
 
@@ -68,14 +69,24 @@ def test_csv(spark):
 
 
 JSON_PIECES = [*'{}[]",:0-.e \n\t\\/x', "null", "\0", "é", " "]
+JSON_PIECES += ["[1.50]", '{"a":2e1}']
+TAILS = ["]", "}", "]}", '],"x":[1', '],"closed":true} <html>', ',{"seal":""}]', ",[1", "\x0b"]
 
 
 def test_price_responses(spark):
-    texts, entries = damaged([BODY], JSON_PIECES), feeds.price_entries(F.col("text"))
-    assert_agree(spark, texts, entries, lambda text: prices_of({"body": text}), lambda rows: [*map(list, tuples(rows))])
+    texts = damaged([BODY, NESTED_BODY], JSON_PIECES) + [BODY + tail for tail in damaged(TAILS, JSON_PIECES, 300)]
+    expected, as_found = lambda text: prices_of({"body": text}), lambda rows: [*map(list, tuples(rows))]
+    assert_agree(spark, texts, "entries", expected, as_found, feeds.decode_prices)
 
 
 def test_company_pages(spark):
     page = company_body(*[entry_text(COMPANY_KEYS, companyId=10, companyName="1.50", sectorId=-1)] * 2)
-    texts, entries = damaged([page], JSON_PIECES), feeds.company_entries(F.col("text"))
-    assert_agree(spark, texts, entries, lambda text: companies_of({"body": text}), tuples)
+    texts = damaged([page, page.replace("1.50", '{"a":[1.50]}')], JSON_PIECES) + [page + tail for tail in TAILS]
+    assert_agree(spark, texts, "entries", lambda text: companies_of({"body": text}), tuples, feeds.decode_companies)
+
+
+def test_whole_json_objects(spark):
+    sound = '{"a":[1,{"b":"]}"}],"seal":null}'
+    texts = damaged([sound, *[sound + tail for tail in TAILS]], JSON_PIECES)
+    whole = json_text.is_one_object(F.col("text")) & json_text.parse_object(F.col("text"), "x int").isNotNull()
+    assert_agree(spark, texts, whole, lambda text: isinstance(json_text.load_exactly(text), dict))
