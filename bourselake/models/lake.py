@@ -42,7 +42,7 @@ def ancestry(metadata_files: DataFrame) -> DataFrame:
     )
     newest = _newest_files(decode_metadata(metadata_files))
     heads = newest.selectExpr("table_uuid AS chain", f"nullif(current_snapshot_id, {NO_SNAPSHOT}) AS head")
-    return steps_from_head(materialize(links), heads).selectExpr(
+    return steps_from_head(links, heads).selectExpr(
         "chain AS table_uuid", "node AS snapshot_id", "steps AS steps_back", "steps IS NOT NULL AS is_live"
     )
 

@@ -1,63 +1,34 @@
 """Following parent links from one head per group, however long the chain is."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bourselake.operators.joins import lookup
 from bourselake.scratch import materialize
 
-# Groups up to this size are walked inside one task; larger ones are spread over the cluster.
-WALK_LIMIT = 100_000
 
-
-def steps_from_head(links: DataFrame, heads: DataFrame, walk_limit: int = WALK_LIMIT) -> DataFrame:
+def steps_from_head(links: DataFrame, heads: DataFrame) -> DataFrame:
     """How many parent links lie between its group's head and each node.
 
     `links` has the columns (chain, node, parent), one row per node of a chain; `heads` has (chain, head).
     Returns (chain, node, steps) for every link, with null steps for nodes that the head does not lead
     to. A walk ends at a parent that is null, has no row or was reached already.
-    """
-    sizes = links.groupBy("chain").agg(F.count("*").alias("size"))
-    groups = sizes.join(heads, "chain", "left")
-    sized = materialize(lookup(links, groups, ["chain"]))
-    steps = _walk_within_tasks(sized.where(F.col("size") <= walk_limit))
-    large = sized.where(F.col("size") > walk_limit)
-    return steps if large.isEmpty() else steps.unionByName(_walk_by_doubling(large))
-
-
-def _walk_within_tasks(links: DataFrame) -> DataFrame:
-    groups = links.groupBy("chain", "head").agg(F.collect_list(F.struct("node", "parent")).alias("links"))
-    walk = F.arrow_udf(_walk_groups, "array<int>")
-    walked = groups.select("chain", "links.node", walk("head", "links.node", "links.parent").alias("steps"))
-    return walked.select("chain", F.inline(F.arrays_zip("node", "steps")))
-
 
-def _walk_groups(heads: pa.Array, nodes: pa.Array, parents: pa.Array) -> pa.Array:
-    walks = map(_walk, heads.to_pylist(), nodes.to_pylist(), parents.to_pylist())
-    return pa.array(list(walks), pa.list_(pa.int32()))
-
-
-def _walk(node: int | None, nodes: list[int], parents: list[int | None]) -> list[int | None]:
-    unvisited, steps = dict(zip(nodes, parents)), {}
-    while node in unvisited:
-        steps[node] = len(steps)
-        node = unvisited.pop(node)
-    return [steps.get(each) for each in nodes]
-
-
-def _walk_by_doubling(links: DataFrame) -> DataFrame:
-    """Pointer doubling: `jump` is the ancestor `stride` links up, and all steps below `stride` are known."""
-    state = links.selectExpr("chain", "node", "parent AS jump", "if(node = head, 0, NULL) AS steps")
+    This is pointer doubling: `jump` is the ancestor `stride` links up, and all steps below `stride` are known.
+    """
+    headed = lookup(links, heads, ["chain"])
+    state = materialize(headed.selectExpr("chain", "node", "parent AS jump", "if(node = head, 0, NULL) AS steps"))
     stride = 1
-    while not state.where(F.col("steps") == stride - 1).isEmpty():
+    while not state.where(f"steps = {stride - 1}").isEmpty():
+        jumping = state.where("jump IS NOT NULL")
         reached = (
-            state.where("steps IS NOT NULL")
+            jumping.where("steps IS NOT NULL")
             .groupBy("chain", F.col("jump").alias("node"))
             .agg((F.min("steps") + stride).alias("new_steps"))
         )
-        onward = state.selectExpr("chain", "node AS jump", "jump AS next_jump")
-        joined = lookup(lookup(state, reached, ["chain", "node"]), onward, ["chain", "jump"])
-        state = joined.selectExpr("chain", "node", "next_jump AS jump", "coalesce(steps, new_steps) AS steps")
-        state, stride = materialize(state), 2 * stride
+        onward = jumping.selectExpr("chain", "node AS jump", "jump AS next_jump")
+        doubled = lookup(jumping, onward, ["chain", "jump"]).selectExpr("chain", "node", "next_jump AS jump", "steps")
+        joined = lookup(doubled.unionByName(state.where("jump IS NULL")), reached, ["chain", "node"])
+        state = materialize(joined.selectExpr("chain", "node", "jump", "coalesce(steps, new_steps) AS steps"))
+        stride *= 2
     return state.select("chain", "node", "steps")

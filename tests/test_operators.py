@@ -78,15 +78,15 @@ def test_components_join_a_long_chain_and_a_hub_across_tasks(spark):
     assert_same_rows(found, [(node, root) for group, root in groups for node in group if node != root])
 
 
-@pytest.mark.parametrize("walk_limit", [1000, 3], ids=["within tasks", "by doubling"])
-def test_chains_end_at_a_root_a_gap_or_a_loop(spark, walk_limit):
-    expected = [("long", node, node - 1 if node else None, 17 - node if node <= 17 else None) for node in range(20)]
+def test_chains_end_at_a_root_a_gap_or_a_loop(spark):
+    expected = [("long", n, n - 1 if n else 1500, 2990 - n if n <= 2990 else None) for n in range(3000)]
     expected += [("loop", 1, 2, 0), ("loop", 2, 3, 1), ("loop", 3, 4, 2), ("loop", 4, 2, 3), ("loop", 5, 2, None)]
     expected += [("gap", 9, 8, 0), ("gap", 8, 7, 1), ("gap", 6, 5, None), ("gap", 5, None, None)]
     expected += [("self", 1, 1, 0), ("lost head", 1, None, None), ("no head", 1, None, None)]
+    expected += [("root", 2, 1, 0), ("root", 1, None, 1)]
     links = spark.createDataFrame([row[:3] for row in expected], "chain string, node bigint, parent bigint")
-    heads = [("long", 17), ("loop", 1), ("gap", 9), ("self", 1), ("lost head", -1)]
-    found = steps_from_head(links, spark.createDataFrame(heads, "chain string, head bigint"), walk_limit)
+    heads = [("long", 2990), ("loop", 1), ("gap", 9), ("self", 1), ("lost head", -1), ("root", 2)]
+    found = steps_from_head(links, spark.createDataFrame(heads, "chain string, head bigint"))
     assert_same_rows(found, [(chain, node, steps) for chain, node, _, steps in expected])
 
 
