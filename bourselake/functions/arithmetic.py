@@ -11,9 +11,14 @@ from bourselake.schemas import MONEY_TOTAL
 MILLION = 1_000_000
 
 
+def exact_total(name: str) -> Column:
+    """Sum of a bigint column with nulls counted as 0, as a decimal that cannot overflow in any order of rows."""
+    return F.sum(F.coalesce(name, F.lit(0)).cast("decimal(28,0)"))
+
+
 def whole_total(name: str) -> Column:
-    """Sum of a bigint column with nulls counted as 0; null, not a failed job, if it overflows."""
-    return F.try_sum(F.coalesce(name, F.lit(0)))
+    """The exact total as a bigint; null, not a failed job, if it does not fit."""
+    return exact_total(name).try_cast("bigint")
 
 
 def money_total(name: str) -> Column:

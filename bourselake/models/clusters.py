@@ -53,5 +53,5 @@ def _fit(points: DataFrame) -> KMeansModel:
         learner = KMeans(k=CLUSTERS, predictionCol="cluster", seed=attempt, initSteps=2 + 2 * attempt, maxIter=200)
         model = learner.fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == CLUSTERS or model.summary.trainingCost < _NOISE**2:
-            break
-    return model
+            return model
+    raise RuntimeError(f"{_ATTEMPTS} fits all left one of the {CLUSTERS} clusters empty")

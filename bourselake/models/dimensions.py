@@ -33,11 +33,18 @@ def market_sessions(live_bars: DataFrame) -> DataFrame:
 
 
 def calendar(spark: SparkSession) -> DataFrame:
-    """One row per day from 2020 to 2030. Weekdays count from Monday, and the weekend is Saturday and Sunday."""
-    offsets = spark.range((CALENDAR_END - CALENDAR_START).days + 1, numPartitions=1)
-    day = F.date_add(F.lit(CALENDAR_START), F.col("id").cast("int"))
+    """The calendar dimension, from 2020 to 2030."""
+    return calendar_between(literal_table(spark, {"first": "date", "last": "date"}, [(CALENDAR_START, CALENDAR_END)]))
+
+
+def calendar_between(span: DataFrame) -> DataFrame:
+    """One row per day from the `first` to the `last` of a one-row table, and none if those are null.
+
+    Weekdays count from Monday, and the weekend is Saturday and Sunday.
+    """
+    day = F.col("day")
     day_of_week = F.weekday(day) + 1
-    return offsets.select(
+    return span.select(F.explode(F.sequence("first", "last")).alias("day")).select(
         F.date_format(day, "yyyyMMdd").cast("int").alias("date_key"),
         day.alias("trade_date"),
         F.year(day).alias("year"),

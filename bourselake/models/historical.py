@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bourselake.functions.arithmetic import as_decimal, money_total, rounded_mean, whole_total
+from bourselake.functions.arithmetic import as_decimal, exact_total, money_total, rounded_mean, whole_total
 from bourselake.models.daily import market_totals
 from bourselake.operators.ranking import top_k, top_k_per_board
 
@@ -36,8 +36,9 @@ def top_volume(history: DataFrame) -> DataFrame:
         whole_total("volume").alias("total_volume"),
         rounded_mean(as_decimal(volume), 2).alias("avg_volume"),
         F.max(volume).alias("max_volume"),
+        exact_total("volume").alias("exact_volume"),
     )
-    return top_k(stocks, [F.desc("total_volume"), *_ties()], LIST_LENGTH)
+    return top_k(stocks, [F.desc("exact_volume"), *_ties()], LIST_LENGTH).drop("exact_volume")
 
 
 def market_summary(history: DataFrame) -> DataFrame:

@@ -72,16 +72,13 @@ def month_bars(closing: DataFrame) -> DataFrame:
 
 
 def calendar_of_sessions(closing: DataFrame) -> DataFrame:
-    """The calendar from the first to the last trade date in it, with the number of stocks traded each day."""
-    sessions = closing.groupBy("trade_date").agg(F.count("*").alias("stocks"))
-    # The windows see the calendar's rows and no more.
-    begun, unfinished = (F.count("stocks").over(Window.orderBy(way("trade_date"))) > 0 for way in (F.asc, F.desc))
+    """The calendar from the first to the last trade date, with the number of stocks traded each day."""
+    sessions = materialize(closing.groupBy("trade_date").agg(F.count("*").alias("stocks")))
+    span = sessions.agg(F.min("trade_date").alias("first"), F.max("trade_date").alias("last"))
     return (
-        dimensions.calendar(closing.sparkSession)
+        dimensions.calendar_between(span)
         .join(F.broadcast(sessions), "trade_date", "left")
-        .withColumns({"is_market_day": F.isnotnull("stocks"), "covered": begun & unfinished})
-        .where("covered")
-        .drop("covered")
+        .withColumn("is_market_day", F.isnotnull("stocks"))
         .fillna({"stocks": 0})
     )
 

@@ -5,7 +5,7 @@ SELECT
     max(max_price) AS max_price,
     min(min_price) AS min_price,
     any_value(closing_price ORDER BY trade_date DESC) AS closing_price,
-    sum(ifnull(volume, 0))::BIGINT AS total_volume,
+    try_cast(sum(ifnull(volume, 0)) AS BIGINT) AS total_volume,
     sum(ifnull(amount, 0)) AS total_amount
 FROM closing_bars
 WHERE year(trade_date) BETWEEN 2020 AND 2030

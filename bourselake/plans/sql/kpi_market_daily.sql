@@ -1,5 +1,6 @@
 SELECT
-    trade_date, count(DISTINCT stock_symbol) AS companies_traded, sum(ifnull(volume, 0))::BIGINT AS total_volume,
+    trade_date, count(DISTINCT stock_symbol) AS companies_traded,
+    try_cast(sum(ifnull(volume, 0)) AS BIGINT) AS total_volume,
     avg(closing_price) AS avg_closing_price
 FROM closing_bars
 GROUP BY ALL

@@ -1,5 +1,5 @@
 WITH sessions AS (
-    SELECT trade_date, count(*) AS bars FROM closing_bars WHERE year(trade_date) BETWEEN 2020 AND 2030 GROUP BY ALL
+    SELECT trade_date, count(*) AS bars FROM closing_bars GROUP BY ALL
 ), days AS (
     SELECT unnest(range(min(trade_date), max(trade_date) + 1, INTERVAL 1 DAY))::DATE AS trade_date FROM sessions
 )

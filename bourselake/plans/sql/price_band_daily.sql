@@ -5,7 +5,7 @@ WITH bands (band_key, band, lowest, highest) AS (
 )
 SELECT
     trade_date, ifnull(band_key, 0) AS price_band_key, ifnull(band, 'Unbanded') AS band_name, count(*) AS stocks,
-    sum(ifnull(volume, 0))::BIGINT AS total_volume, sum(ifnull(amount, 0)) AS total_amount,
+    try_cast(sum(ifnull(volume, 0)) AS BIGINT) AS total_volume, sum(ifnull(amount, 0)) AS total_amount,
     avg(percent_change) AS avg_return
 FROM closing_bars LEFT JOIN bands ON closing_price BETWEEN lowest AND highest
 GROUP BY ALL
