@@ -10,6 +10,7 @@ from bourselake.models import brokers, prices
 from bourselake.operators.joins import lookup
 from bourselake.operators.marks import daily_runs, seen_by_daily_runs, taken_by_run
 from bourselake.operators.rows import with_costly_column
+from bourselake.operators.text_days import without_days_before
 from bourselake.schemas import BAR, PRICE_FIELDS
 from bourselake.scratch import materialize
 
@@ -28,12 +29,14 @@ def with_week_and_day(bars: DataFrame) -> DataFrame:
 
 def bars_of_daily_runs(raw: DataFrame, stored_mark: Column | None = None) -> DataFrame:
     """The labelled bars that one run after each landing day adds to the price history."""
-    return with_week_and_day(prices.bars(seen_by_daily_runs(raw, prices.snapshot_time(), stored_mark)))
+    recent = without_days_before(raw, "as_of_date", stored_mark)
+    return with_week_and_day(prices.bars(seen_by_daily_runs(recent, prices.snapshot_time(), stored_mark)))
 
 
 def pressure_of_daily_runs(raw: DataFrame, stored_mark: Column | None = None) -> DataFrame:
     """The rows that one run after each landing day adds to the history of broker pressure."""
-    seen = seen_by_daily_runs(brokers.staged(raw, "landed_at"), F.col("scraped_date"), stored_mark)
+    recent = without_days_before(raw, "scraped_at", stored_mark)
+    seen = seen_by_daily_runs(brokers.staged(recent, "landed_at"), F.col("scraped_date"), stored_mark)
     return brokers.pressure(brokers.summary(seen))
 
 

@@ -4,10 +4,6 @@ A snapshot is a pair of raw symbol and raw `as_of_date` text, compared exactly.
 row that stands for it, typed.
 """
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +11,7 @@ from bourselake.functions.keys import surrogate_key
 from bourselake.functions.parsing import reading_sql, to_day, to_timestamp
 from bourselake.operators.ranking import keep_first
 from bourselake.operators.rows import only_latest, with_costly_column
+from bourselake.operators.text_days import day_text, may_start_with, of_latest_day
 from bourselake.schemas import PRICE_FIELDS, PRICE_TEXT
 from bourselake.scratch import materialize
 
@@ -57,8 +54,7 @@ def bars(raw: DataFrame) -> DataFrame:
 
 def latest_day_rows(raw: DataFrame) -> DataFrame:
     """The raw rows whose snapshot time falls on the latest calendar day of any."""
-    day = raw.select(F.to_date(F.max(snapshot_time())).cast("string")).scalar()
-    return raw.where(_may_start_with([day]) & (_day_text() == day) & F.isnotnull(snapshot_time()))
+    return of_latest_day(raw, "as_of_date")
 
 
 def live_bars(raw: DataFrame) -> DataFrame:
@@ -82,7 +78,7 @@ def bars_of_sessions(raw: DataFrame, wanted: Column) -> DataFrame:
     days = concerned.select(F.collect_set(to_day("as_of_date").cast("string"))).first()[0]
     ever_coarser = (sorted({day[:width] for day in days}) for width in map(len, ("YYYY-MM-DD", "YYYY-MM", "")))
     prefixes = next(choice for choice in ever_coarser if len(choice) <= _MOST_PUSHED_PREFIXES)
-    return bars(raw.where(_may_start_with(prefixes) & _day_text().isin(days))).where(wanted)
+    return bars(raw.where(may_start_with("as_of_date", prefixes) & day_text("as_of_date").isin(days))).where(wanted)
 
 
 def latest_closing_bars(raw: DataFrame) -> DataFrame:
@@ -95,13 +91,3 @@ def latest_closing_bars(raw: DataFrame) -> DataFrame:
     latest_raw_day = usable.select(F.max(to_day("trade_date"))).first()[0]
     recent = materialize(closing_bars(bars_of_sessions(raw, F.col("trade_date") == F.lit(latest_raw_day))))
     return only_latest(closing_bars(bars(raw)), "trade_date") if recent.isEmpty() else recent
-
-
-def _day_text() -> Column:
-    return F.expr("left(ltrim(as_of_date), 10)")
-
-
-def _may_start_with(beginnings: Sequence[Column | str]) -> Column:
-    """A test on the raw `as_of_date` text that Parquet can make itself, to skip the row groups of other days."""
-    as_of = F.col("as_of_date")
-    return reduce(or_, [as_of.startswith(beginning) for beginning in (" ", *beginnings)])

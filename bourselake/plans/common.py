@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bourselake.models import brokers, prices
+from bourselake.operators.text_days import of_latest_day
 from bourselake.scratch import output_folder
 from bourselake.sinks.tables import replace_table
 from bourselake.sources.tables import read_table
@@ -24,8 +25,10 @@ def read_live_bars(spark: SparkSession, source_dir: str) -> DataFrame:
     return prices.live_bars(read_raw_prices(spark, source_dir))
 
 
-def read_closing_bars(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One bar per stock and trading day."""
+def read_closing_bars(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """One bar per stock and trading day: as stored in a warehouse if one is named, else from the raw prices."""
+    if warehouse_dir:
+        return Warehouse(spark, warehouse_dir).read("closing_bars")
     return prices.closing_bars(read_bars(spark, source_dir))
 
 
@@ -34,6 +37,11 @@ def read_staged_brokers(spark: SparkSession, source_dir: str) -> DataFrame:
     return brokers.staged(read_table(spark, source_dir, "broker_holding"))
 
 
+def read_latest_broker_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The broker summary of the latest scrape date, for which only that date's row groups are read."""
+    return brokers.summary(brokers.staged(of_latest_day(read_table(spark, source_dir, "broker_holding"), "scraped_at")))
+
+
 def open_warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:
     """The warehouse in a job's output folder."""
     return Warehouse(spark, output_folder(spark, output_dir))

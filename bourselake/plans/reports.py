@@ -7,7 +7,13 @@ histories instead, and all reports share one pass over the raw prices.
 from pyspark.sql import DataFrame, SparkSession
 
 from bourselake.models import brokers, companies, daily, dimensions, historical, prices
-from bourselake.plans.common import read_bars, read_live_bars, read_raw_prices, read_staged_brokers, store_in_warehouse
+from bourselake.plans.common import (
+    read_bars,
+    read_latest_broker_summary,
+    read_live_bars,
+    read_raw_prices,
+    store_in_warehouse,
+)
 from bourselake.sources.tables import read_table
 
 
@@ -23,7 +29,7 @@ def dim_market(spark: SparkSession, source_dir: str, output_dir: str | None = No
 
 def broker_pressure(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The latest week's buying and selling pressure per stock, with its leading brokers and a sentiment."""
-    summary = brokers.latest_summary(read_staged_brokers(spark, source_dir))
+    summary = read_latest_broker_summary(spark, source_dir)
     return store_in_warehouse("broker_pressure", brokers.pressure(summary), output_dir)
 
 

@@ -6,6 +6,7 @@ from bourselake.models import brokers, companies, prices
 from bourselake.plans.common import (
     read_bars,
     read_closing_bars,
+    read_latest_broker_summary,
     read_live_bars,
     read_raw_prices,
     read_staged_brokers,
@@ -62,7 +63,7 @@ def closing_bars(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def broker_weekly_summary(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the shares bought, sold and net per broker and stock, as of the latest scrape date."""
-    summary = brokers.latest_summary(read_staged_brokers(spark, source_dir))
+    summary = read_latest_broker_summary(spark, source_dir)
     return store_in_warehouse("broker_weekly_summary", summary, output_dir)
 
 

@@ -1,17 +1,19 @@
 """The properties of the physical plans on which scale depends."""
 
 import re
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from bourselake.models import brokers, daily, historical, indicators, market, prices
+from bourselake.models import brokers, daily, historical, histories, indicators, market, prices
 from bourselake.operators.joins import lookup, not_in
+from bourselake.operators.text_days import beginnings_from
 from bourselake.plans import common
 from bourselake.sources import feeds, pages
 from bourselake.sources.tables import read_table
-from tests.support import arrow_table, price, settings, write_tables
+from tests.support import arrow_table, holding, price, settings, write_tables
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 FIXED_PLANS = {"spark.sql.adaptive.enabled": "false"}
@@ -49,6 +51,35 @@ def test_a_few_days_are_read_without_the_row_groups_of_other_days(spark, tmp_pat
         assert metric(prices.bars_of_sessions(raw, two_sessions), "Scan", "numOutputRows") == 100
 
 
+def test_resumed_histories_and_the_latest_scrape_skip_old_row_groups(spark, tmp_path):
+    days = [f"2026-01-{day}" for day in range(10, 20)]
+    times = [(time, day) for day in days for time in [f"{day} 15:00:00"] * 47 + ["pending", "", None]]
+    times.append((" 2026-01-19 16:00:00", days[-1]))
+    tables = {
+        "stock_market_data": [price(str(n), time, day) for n, (time, day) in enumerate(times)],
+        "broker_holding": [holding("1", 5, "Buy", str(n), scraped=t, landed=day) for n, (t, day) in enumerate(times)],
+    }
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(name, rows), tmp_path / f"{name}.parquet", row_group_size=50)
+    raw_prices, raw_brokers = (read_table(spark, tmp_path, name) for name in tables)
+    with settings(spark, FIXED_PLANS):
+        for rows in (
+            histories.bars_of_daily_runs(raw_prices, F.expr("TIMESTAMP_NTZ '2026-01-18 15:00:00'")),
+            histories.pressure_of_daily_runs(raw_brokers, F.lit(date(2026, 1, 18))),
+        ):
+            assert (metric(rows, "Scan", "numOutputRows"), rows.count()) == (101, 48)
+        summary = common.read_latest_broker_summary(spark, tmp_path)
+        for rows in (summary, brokers.pressure(summary)):
+            assert (metric(rows, "Scan", "numOutputRows"), rows.count()) == (51, 48)
+
+
+@pytest.mark.parametrize("first", [date(2026, 1, 18), date(1999, 12, 31), date(999, 1, 1)])
+def test_the_pushed_beginnings_fit_exactly_the_days_from_the_first_on(first):
+    beginnings = tuple(beginnings_from(first))
+    for day in (first + timedelta(offset) for offset in [*range(-400, 400), *range(-300_000, 2_000_000, 97)]):
+        assert day.isoformat().startswith(beginnings) == (day >= first)
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
     rows = spark.range(60_000, numPartitions=6).selectExpr("id", "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS x")
     small_limits = {
