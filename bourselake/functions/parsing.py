@@ -17,6 +17,8 @@ _PATTERNS = {
     MONEY: _MANTISSA + r"(?:[eE][+-]?0*\d{1,4})?",
     TIMESTAMP: r"(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?)?",
 }
+# The months as the broker pages spell them.
+_MONTHS = "January February March April May June July August September October November December".split()
 # Zeros that the cast must not see: it refuses '0e99', and would spend hours on '1e-99999999'.
 _VANISHING = rf"(?=[+-]?[0.]++[eE]){_MANTISSA}[eE][+-]?\d++|{_MANTISSA}[eE]-0*+\d{{5,}}"
 
@@ -56,5 +58,16 @@ def to_day(text: str) -> Column:
     return F.expr(reading_sql(text, "date"))
 
 
+def to_period(text: str) -> Column:
+    """Text like 'January 8th 2026 - January 15th 2026' as (period_start, period_end), if both are real and in order."""
+    day = rf"({'|'.join(_MONTHS)}) ([0-9]{{1,2}})(?:st|nd|rd|th) ([1-9][0-9]{{3}})"
+    parts = [F.regexp_extract(F.expr(text), rf"\A *+{day} - {day} *+\z", group) for group in range(1, 7)]
+    start, end = (
+        F.concat_ws("-", year, F.array_position(F.lit(_MONTHS), month), number).try_cast("date")
+        for month, number, year in (parts[:3], parts[3:])
+    )
+    return F.when(start <= end, F.struct(start.alias("period_start"), end.alias("period_end")))
+
+
 def _if_matching(text: str, pattern: str, value: str) -> str:
     return rf"if({text} RLIKE r'\A *+(?:{pattern}) *+\z', {value}, NULL)"

@@ -3,11 +3,21 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bourselake.functions.arithmetic import as_decimal, money_total, nearest_whole, percent_change, rounded_ratio
-from bourselake.functions.parsing import to_timestamp
-from bourselake.operators.joins import with_latest_known
+from bourselake.functions.arithmetic import (
+    as_decimal,
+    exact_total,
+    money_total,
+    nearest_whole,
+    percent_change,
+    percent_of,
+    rounded_ratio,
+    whole_total,
+)
+from bourselake.functions.parsing import to_period, to_timestamp
+from bourselake.operators.joins import lookup, with_latest_known
 from bourselake.operators.ranking import keep_first, top_k_per_board
 from bourselake.operators.rows import only_latest
+from bourselake.scratch import materialize
 
 # One side's share of the traded quantity, in percent, from which it sets the sentiment.
 SENTIMENT_THRESHOLD_PCT = 60
@@ -153,5 +163,60 @@ def forward_returns(broker_summary: DataFrame, closing: DataFrame) -> DataFrame:
     )
 
 
+def volume_shares(broker_summary: DataFrame, closing: DataFrame) -> DataFrame:
+    """Per scrape, stock and period: what the listed brokers traded, as a share of the stock's volume in the period.
+
+    A period's sessions and volume are the difference of two running totals, so no period meets its bars one by one.
+    """
+    named = broker_summary.where("symbol IS NOT NULL AND period_range IS NOT NULL").groupBy(*STOCK_WEEK)
+    totals = named.agg(*[whole_total(f"{side}_qty").alias(f"total_{side}_qty") for side in ("buy", "sell")])
+    periods = materialize(totals.withColumn("period", to_period("period_range"))).select("*", "period.*")
+    so_far = Window.partitionBy("stock_symbol").orderBy("trade_date")
+    running = F.struct(F.count("*").over(so_far).alias("sessions"), exact_total("volume").over(so_far).alias("volume"))
+    series = materialize(closing.select("stock_symbol", "trade_date", running.alias("running")))
+    for name, day in {"before": F.date_sub("period_start", 1), "through": F.col("period_end")}.items():
+        periods = with_latest_known(periods.withColumn("day", day), series.toDF("symbol", "day", name), "symbol", "day")
+
+    sessions, volume = (F.zeroifnull(f"through.{x}") - F.zeroifnull(f"before.{x}") for x in ("sessions", "volume"))
+    traded = F.when(volume > 0, volume)
+    return periods.select(
+        *STOCK_WEEK,
+        "period_start",
+        "period_end",
+        "total_buy_qty",
+        "total_sell_qty",
+        sessions.alias("sessions"),
+        volume.alias("market_volume"),
+        *[percent_of(F.col(f"total_{side}_qty"), traded).alias(f"{side}_share_pct") for side in ("buy", "sell")],
+    )
+
+
+def accumulation_runs(broker_summary: DataFrame) -> DataFrame:
+    """Each longest stretch of two or more of a stock's scrapes in which one broker's net stays above or below 0.
+
+    Both windows see one row per scrape date, so the calendar bounds them.
+    """
+    named = broker_summary.where("symbol IS NOT NULL AND broker_id IS NOT NULL")
+    nets = materialize(named.groupBy("symbol", "broker_id", "scraped_date").agg(exact_total("net_qty").alias("net")))
+    age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("scraped_date")))
+    scrapes = nets.select("symbol", "scraped_date").distinct().withColumn("age", age)
+    trader = ["symbol", "broker_id", "direction"]
+    return (
+        lookup(nets.where("net != 0"), scrapes, ["symbol", "scraped_date"])
+        .withColumn("direction", F.expr("if(net > 0, 'accumulating', 'dumping')"))
+        .withColumn("run", F.col("age") - F.row_number().over(Window.partitionBy(*trader).orderBy("age")))
+        .groupBy(*trader, "run")
+        .agg(
+            F.min("scraped_date").alias("first_date"),
+            F.max("scraped_date").alias("last_date"),
+            F.count("*").alias("scrapes"),
+            F.sum("net").try_cast("bigint").alias("net_qty"),
+            (F.min("age") == 1).alias("ongoing"),
+        )
+        .where("scrapes >= 2")
+        .drop("run")
+    )
+
+
 def _closes_by_scrape_key(closing: DataFrame) -> DataFrame:
     return closing.selectExpr("stock_symbol AS symbol", "trade_date AS scraped_date", "closing_price")

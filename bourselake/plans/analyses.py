@@ -1,4 +1,7 @@
-"""Jobs that join prices with the dimensions and with broker activity, or estimate over the whole market."""
+"""Jobs that join prices with the dimensions and with broker activity, or estimate over the whole market.
+
+With `warehouse_dir`, a job takes the closing bars stored there instead of working them out from the raw prices.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,47 +10,58 @@ from bourselake.plans.common import read_closing_bars, read_raw_prices, read_sta
 from bourselake.sources.tables import read_table
 
 
-def sector_daily_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def sector_daily_performance(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How each sector did each day: turnover and its share of the market's, mean return, gainers and losers."""
     registered = companies.one_row_per_id(read_table(spark, source_dir, "company"))
-    return market.sector_performance(read_closing_bars(spark, source_dir), registered)
+    return market.sector_performance(read_closing_bars(spark, source_dir, warehouse_dir), registered)
 
 
-def price_band_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+def price_band_daily(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How each day's stocks and trading spread over the price bands."""
-    return market.price_band_totals(read_closing_bars(spark, source_dir))
+    return market.price_band_totals(read_closing_bars(spark, source_dir, warehouse_dir))
 
 
-def calendar_month_bars(spark: SparkSession, source_dir: str) -> DataFrame:
+def calendar_month_bars(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """One bar per stock and calendar month: open, high, low, close and totals."""
-    return market.month_bars(read_closing_bars(spark, source_dir))
+    return market.month_bars(read_closing_bars(spark, source_dir, warehouse_dir))
 
 
-def market_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+def market_calendar(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The calendar dimension over the span of the history, showing holidays and extra sessions."""
-    return market.calendar_of_sessions(read_closing_bars(spark, source_dir))
+    return market.calendar_of_sessions(read_closing_bars(spark, source_dir, warehouse_dir))
 
 
-def daily_leaderboards_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_leaderboards_backfill(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The top-ten lists by turnover, volume, gain and loss for all past trading days, not just the latest."""
-    return market.leaderboards(read_closing_bars(spark, source_dir))
+    return market.leaderboards(read_closing_bars(spark, source_dir, warehouse_dir))
 
 
-def stock_market_beta(spark: SparkSession, source_dir: str) -> DataFrame:
+def stock_market_beta(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How closely each stock with at least 30 returns follows the market: beta, alpha and R squared."""
-    return market.betas(read_closing_bars(spark, source_dir))
+    return market.betas(read_closing_bars(spark, source_dir, warehouse_dir))
 
 
-def broker_flow_value(spark: SparkSession, source_dir: str) -> DataFrame:
+def broker_flow_value(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The brokers of each scrape date, ranked by what their trades were worth at the last known closes."""
     summary = brokers.summary(read_staged_brokers(spark, source_dir))
-    return brokers.flow_value(summary, read_closing_bars(spark, source_dir))
+    return brokers.flow_value(summary, read_closing_bars(spark, source_dir, warehouse_dir))
 
 
-def sentiment_forward_return(spark: SparkSession, source_dir: str) -> DataFrame:
+def sentiment_forward_return(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Whether broker sentiment foretold prices: the returns over the seven sessions after each label."""
     summary = brokers.summary(read_staged_brokers(spark, source_dir))
-    return brokers.forward_returns(summary, read_closing_bars(spark, source_dir))
+    return brokers.forward_returns(summary, read_closing_bars(spark, source_dir, warehouse_dir))
+
+
+def broker_volume_share(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """How much of a stock's volume in each scraped period went through its largest buyers and sellers."""
+    summary = brokers.summary(read_staged_brokers(spark, source_dir))
+    return brokers.volume_shares(summary, read_closing_bars(spark, source_dir, warehouse_dir))
+
+
+def broker_accumulation_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which brokers keep buying or selling a stock from scrape to scrape, for how long and by how much."""
+    return brokers.accumulation_runs(brokers.summary(read_staged_brokers(spark, source_dir)))
 
 
 def approx_market_breadth(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -56,6 +70,6 @@ def approx_market_breadth(spark: SparkSession, source_dir: str, output_dir: str
     return estimates.market_breadth(store("daily_sketches", sketches, output_dir))
 
 
-def approx_return_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_return_quantiles(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The estimated 5th, 50th and 95th percentiles of each day's returns and turnovers."""
-    return estimates.return_quantiles(read_closing_bars(spark, source_dir))
+    return estimates.return_quantiles(read_closing_bars(spark, source_dir, warehouse_dir))

@@ -1,6 +1,7 @@
 """Jobs for the dashboard indicators. All rest on closing bars, one per stock and trading day.
 
-Each works straight from the raw prices. `warehouse_kpi_build` stores them all from one pass over those.
+Each works straight from the raw prices, or from the closing bars stored in `warehouse_dir` if that is given.
+`warehouse_kpi_build` stores those, and all indicators, from one pass over the raw prices.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,24 +10,24 @@ from bourselake.models import indicators, prices
 from bourselake.plans.common import read_closing_bars, read_raw_prices
 
 
-def kpi_market_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+def kpi_market_daily(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """For every trading day, how many companies traded, how many shares, and at what mean close."""
-    return indicators.market_daily(read_closing_bars(spark, source_dir))
+    return indicators.market_daily(read_closing_bars(spark, source_dir, warehouse_dir))
 
 
-def kpi_momentum(spark: SparkSession, source_dir: str) -> DataFrame:
+def kpi_momentum(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """For every stock and day, the percent change of its close over 1, 7 and 30 of its sessions."""
-    return indicators.momentum(read_closing_bars(spark, source_dir))
+    return indicators.momentum(read_closing_bars(spark, source_dir, warehouse_dir))
 
 
-def kpi_volatility(spark: SparkSession, source_dir: str) -> DataFrame:
+def kpi_volatility(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """For every stock and day, the mean and deviation of its returns over its last 30 sessions."""
-    return indicators.volatility(read_closing_bars(spark, source_dir))
+    return indicators.volatility(read_closing_bars(spark, source_dir, warehouse_dir))
 
 
-def kpi_liquidity(spark: SparkSession, source_dir: str) -> DataFrame:
+def kpi_liquidity(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """For every stock and day, its volume beside the means of its last 7 and 30 sessions."""
-    return indicators.liquidity(read_closing_bars(spark, source_dir))
+    return indicators.liquidity(read_closing_bars(spark, source_dir, warehouse_dir))
 
 
 def kpi_latest_movers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -39,16 +40,16 @@ def kpi_latest_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
     return indicators.latest_turnover(prices.latest_closing_bars(read_raw_prices(spark, source_dir)))
 
 
-def kpi_weekly_movers(spark: SparkSession, source_dir: str) -> DataFrame:
+def kpi_weekly_movers(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """For each stock of the latest session, whether and how much it gained or lost over 7 sessions."""
-    return indicators.weekly_movers(read_closing_bars(spark, source_dir))
+    return indicators.weekly_movers(read_closing_bars(spark, source_dir, warehouse_dir))
 
 
-def kpi_monthly_movers(spark: SparkSession, source_dir: str) -> DataFrame:
+def kpi_monthly_movers(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """For each stock of the latest session, whether and how much it gained or lost over 30 sessions."""
-    return indicators.monthly_movers(read_closing_bars(spark, source_dir))
+    return indicators.monthly_movers(read_closing_bars(spark, source_dir, warehouse_dir))
 
 
-def smoothed_price_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def smoothed_price_trend(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Trend lines for charts: each stock's closes smoothed exponentially over spans of 7 and 30 sessions."""
-    return indicators.smoothed_prices(read_closing_bars(spark, source_dir))
+    return indicators.smoothed_prices(read_closing_bars(spark, source_dir, warehouse_dir))
