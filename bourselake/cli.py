@@ -5,6 +5,7 @@ import datetime
 import inspect
 import json
 import logging
+import time
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bourselake.jobs import STREAMS, all_jobs
 from bourselake.operators.quality import DataQualityError, all_passed
+from bourselake.plans.broker_ingest import CSV_MODES, load_csv_path
 from bourselake.plans.exports import export_database, export_query
 from bourselake.schemas import SOURCE_TABLES
 from bourselake.scratch import materialize
@@ -19,8 +21,8 @@ from bourselake.session import build_session
 from bourselake.sinks.tables import AppendOnlyTable
 from bourselake.sources.database import Database
 from bourselake.sources.saved_files import FILE_TABLES, read_saved_files
-from bourselake.sources.tables import read_table, stream_table, table_path
-from bourselake.warehouse import NIGHTLY_TABLES, RAW_TABLES, TABLES, Warehouse, with_upstream
+from bourselake.sources.tables import read_table, table_path
+from bourselake.warehouse import NIGHTLY_TABLES, TABLES, Warehouse, raw_inputs
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +34,8 @@ _ARGUMENT_FORMS = {
     "up_to": {"nargs": "+", "choices": list(TABLES), "metavar": "TABLE"},
     "source_table": {"choices": list(FILE_TABLES)},
     "stream": {"choices": list(STREAMS)},
+    "mode": {"choices": list(CSV_MODES)},
+    "file_bytes": {"type": int},
     "connections": {"type": int},
     "files_per_batch": {"type": int},
 }
@@ -48,11 +52,25 @@ def refresh_warehouse(
     spark: SparkSession, raw_dir: str, warehouse_dir: str, up_to: Sequence[str] = NIGHTLY_TABLES
 ) -> None:
     """Refresh a warehouse's nightly tables from the raw ones, or else the named tables and their inputs."""
-    needed = {source for name in with_upstream(up_to) for source in TABLES[name].inputs}
-    raw = {name: read_table(spark, raw_dir, name) for name in RAW_TABLES if name in needed}
+    raw = {name: read_table(spark, raw_dir, name) for name in raw_inputs(up_to)}
     Warehouse(spark, warehouse_dir).run(raw, up_to)
 
 
+def publish_warehouse(spark: SparkSession, warehouse_dir: str) -> None:
+    """Name a warehouse's tables in the SQL catalog as layer.table. Later refreshes keep the names current."""
+    Warehouse(spark, warehouse_dir).publish()
+
+
+def compact_table(spark: SparkSession, table_dir: str, file_bytes: int = 128 << 20) -> None:
+    """Rewrite the small batches of an append-only table as files of about the given size.
+
+    The replaced folders are no longer read. They are named in the log, and not deleted.
+    """
+    replaced = AppendOnlyTable(spark, table_dir).compact(file_bytes)
+    if replaced:
+        log.info("Replaced %d folders, from %s to %s", len(replaced), replaced[0], replaced[-1])
+
+
 def check_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Run the declared quality tests on a stored warehouse, and fail if any does."""
     results = materialize(Warehouse(spark, warehouse_dir).test())
@@ -98,10 +116,11 @@ def follow(
     every: str = "1 minute",
     files_per_batch: int | None = None,
 ) -> None:
-    """Keep a stream running, taking newly arrived files at a fixed interval."""
-    job = STREAMS[stream](spark, output_dir)
-    source = stream_table(spark, source_dir, job.source_table, files_per_batch)
-    job.start(source, processingTime=every).awaitTermination()
+    """Keep a stream running: take the files and finished appends that have arrived, pause, and go on."""
+    job, pause = STREAMS[stream](spark, output_dir), spark.sql(f"SELECT INTERVAL '{every}'").first()[0]
+    while True:
+        job.catch_up(source_dir, files_per_batch)
+        time.sleep(pause.total_seconds())
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -110,8 +129,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, if spark-submit does not set it")
     parser.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder, not the screen")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    tools = (collect_files, refresh_warehouse, check_warehouse, export_selection, export_jdbc, follow)
-    for function in (*tools, *all_jobs().values()):
+    loading = (collect_files, load_csv_path, follow, compact_table)
+    serving = (refresh_warehouse, check_warehouse, publish_warehouse, export_selection, export_jdbc)
+    for function in (*loading, *serving, *all_jobs().values()):
         text = inspect.getdoc(function)
         _add_arguments(commands.add_parser(function.__name__, help=text.splitlines()[0], description=text), function)
     return parser

@@ -16,10 +16,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def literal_pattern(path: str) -> str:
+    """A glob pattern that matches just `path`."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match a glob pattern."""
-    literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
-    file_system, location = _locate(spark, f"{literal_folder}/{pattern}")
+    file_system, location = _locate(spark, f"{literal_pattern(folder)}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
@@ -33,6 +37,30 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The text of a small marker file; empty if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself made in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def has_content(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a file of at least one byte."""
     file_system, location = _locate(spark, path)

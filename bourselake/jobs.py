@@ -15,6 +15,7 @@ from bourselake.plans import (
     indicators,
     lake,
     learning,
+    nightly,
     reports,
     staging,
     warehouse_runs,
@@ -22,6 +23,7 @@ from bourselake.plans import (
 from bourselake.streaming import boards, landing, snapshots
 
 _JOB_MODULES = (
+    nightly,
     feed_ingest,
     broker_ingest,
     warehouse_runs,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bourselake.functions.keys import surrogate_key
 from bourselake.functions.parsing import reading_sql
-from bourselake.models import prices
+from bourselake.models import brokers, prices
 from bourselake.models.indicators import sessions
 from bourselake.operators.rows import with_costly_column
 from bourselake.schemas import BAR, PRICE_FIELDS
@@ -41,6 +41,21 @@ def validated(raw: DataFrame) -> DataFrame:
     )
 
 
+def validated_broker_rows(raw: DataFrame) -> DataFrame:
+    """Every broker row staged, with its `verdict`: 'clean', or 'quarantined' with a `reason` and its `raw_row`.
+
+    A row is set aside if it has a scrape time that is 'blank' or 'unreadable'. A null time is merely missing.
+    """
+    bad = F.expr("scraped_at IS NULL AND raw_row.scraped_at IS NOT NULL")
+    return brokers.staged(raw.withColumn("raw_row", F.struct(*raw.columns)), "raw_row").withColumns(
+        {
+            "raw_row": F.when(bad, F.col("raw_row")),
+            "reason": F.when(bad, F.expr("if(trim(raw_row.scraped_at) = '', 'blank', 'unreadable')")),
+            "verdict": F.when(bad, "quarantined").otherwise("clean"),
+        }
+    )
+
+
 def bad_values(raw: DataFrame) -> DataFrame:
     """One row per bad value, with its column and text, and the symbol and times of its row."""
     checks = [

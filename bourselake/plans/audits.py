@@ -1,4 +1,7 @@
-"""Jobs that report what is wrong with, or missing from, the source data."""
+"""Jobs that report what is wrong with, or missing from, the source data.
+
+With `warehouse_dir`, a job takes the closing bars stored there instead of working them out from the raw prices.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,14 +30,29 @@ def price_strict_validation(
     return audits.bad_values(stored.where("verdict = 'quarantined'").select("raw_row.*"))
 
 
-def price_consistency_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def broker_strict_validation(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Set aside every raw broker row whose scrape time is blank or unreadable, and return those with the reason.
+
+    One write puts each row in exactly one folder of `validated_brokers`: staged in `verdict=clean`, or
+    unchanged in `verdict=quarantined`. With `strict`, a bad row raises DataQualityError before that.
+    """
+    rows = audits.validated_broker_rows(read_table(spark, source_dir, "broker_holding"))
+    if strict and (example := rows.where("reason IS NOT NULL").select("raw_row.scraped_at").first()):
+        raise DataQualityError(f"Unreadable scrape times, such as {example.scraped_at!r}")
+    stored = replace_table(rows, f"{output_folder(spark, output_dir)}/validated_brokers", partition_by="verdict")
+    return stored.where("verdict = 'quarantined'").select("raw_row.*", "reason")
+
+
+def price_consistency_audit(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The closing bars whose figures cannot all be true, each with the rule that it breaks."""
-    return audits.contradictions(read_closing_bars(spark, source_dir))
+    return audits.contradictions(read_closing_bars(spark, source_dir, warehouse_dir))
 
 
-def trading_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+def trading_gaps(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every pause of every stock: the market days it missed, and whether it is still missing."""
-    return audits.trading_gaps(read_closing_bars(spark, source_dir))
+    return audits.trading_gaps(read_closing_bars(spark, source_dir, warehouse_dir))
 
 
 def company_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -56,4 +74,5 @@ def scrape_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def broker_csv_rejections(spark: SparkSession, source_dir: str) -> DataFrame:
     """The CSV files that the strict load would refuse, and why, without loading anything."""
-    return broker_csv.rejected_files(broker_csv.check_strictly(read_documents(spark, source_dir, "broker_csv_files")))
+    split_files = broker_csv.split_contents(read_documents(spark, source_dir, "broker_csv_files"))
+    return broker_csv.rejected_files(broker_csv.check_strictly(split_files))

@@ -9,18 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourselake.models import brokers
-from bourselake.plans.common import read_staged_brokers, store
+from bourselake.plans.common import read_latest_broker_summary, store
 from bourselake.raw_zone import RawZone
 from bourselake.schemas import BROKER_ROW
 from bourselake.scratch import materialize, output_folder
 from bourselake.session import cached, run_together
 from bourselake.sinks.dated_csv import output_name, read_dated_csv, write_dated_csv
 from bourselake.sources import broker_csv, pages
-from bourselake.sources.tables import read_documents
+from bourselake.sources.csv_paths import read_csv_records
+from bourselake.sources.tables import read_documents, read_table
 from bourselake.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+CSV_MODES = {
+    "strict": (broker_csv.check_strictly, broker_csv.rows_by_name),
+    "lenient": (broker_csv.check_leniently, broker_csv.rows_by_position),
+}
+
 
 def symbol_menu_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """The symbols that each stored drop-down menu offers, in order: the list that a scrape has to cover."""
@@ -32,7 +38,7 @@ def broker_pages_to_csv(spark: SparkSession, source_dir: str, output_dir: str |
 
     The report counts pages and skipped pages, and rows and quantities as read back from the files.
     """
-    parsed = _parsed_pages(spark, source_dir)
+    parsed = materialize(pages.parse_broker_pages(read_documents(spark, source_dir, "broker_pages")))
     written = _through_csv(parsed, output_folder(spark, output_dir))
     visits = parsed.groupBy("scrape_date").agg(
         F.count("*").alias("pages"), F.count_if(F.isnull("holdings")).alias("skipped_pages")
@@ -49,34 +55,76 @@ def broker_pages_to_csv(spark: SparkSession, source_dir: str, output_dir: str |
 
 
 def broker_scrape_load(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Parse the broker pages, save their rows as dated CSV, load that into the raw table and return it.
+    """Parse the new broker pages, save their rows as dated CSV, and load that into the raw table.
 
-    Bad pages are skipped. If no page gives a row, nothing is written. Pages that are loaded a second time
-    repeat their rows, which the broker summaries then drop.
+    Returns all rows of the table that came from pages. Bad pages are skipped, and if no page gives a row,
+    nothing is written. Equal pages under different ids repeat their rows, which the broker summaries then drop.
     """
     folder = output_folder(spark, output_dir)
-    scraped = _through_csv(_parsed_pages(spark, source_dir), folder).select(*BROKER_ROW)
-    if scraped.isEmpty():
-        return scraped
-    return RawZone(spark, f"{folder}/raw").append_broker_rows(scraped).select(*BROKER_ROW)
+    zone = RawZone(spark, f"{folder}/raw")
+    load_new_pages(zone, source_dir, folder)
+    return zone.table("broker_holding").read().where("scrape_id IS NOT NULL").select(*BROKER_ROW)
+
+
+def load_new_pages(zone: RawZone, source_dir: str, csv_dir: str) -> None:
+    """Load the pages that a raw zone lacks, by way of dated CSV below `csv_dir`.
+
+    A page that is loaded already is parsed again only if its day has a new page, to keep that day's CSV complete.
+    """
+    zone.start("broker_holding")
+    stored, loaded = read_documents(zone.spark, source_dir, "broker_pages"), zone.loaded_pages()
+    if loaded is not None:
+        day = F.to_date("scraped_at")
+        # A list of days, so bounded by the calendar.
+        days = stored.join(loaded, "page_id", "left_anti").select(F.collect_set(day)).first()[0]
+        if not days:
+            return
+        stored = stored.where(day.isin(days))
+    parsed = materialize(pages.parse_broker_pages(stored))
+    new = parsed if loaded is None else parsed.join(loaded, "page_id", "left_anti")
+    outcomes = new.selectExpr("page_id", "coalesce(array_size(holdings) > 0, false) AS has_rows")
+    if outcomes.where("has_rows").isEmpty():
+        log.warning("No new broker page gave a row, so nothing was written")
+        return
+    rows = _through_csv(parsed, csv_dir).select(*BROKER_ROW)
+    if loaded is not None:
+        rows = rows.exceptAll(pages.broker_rows(parsed.join(loaded, "page_id", "left_semi")).select(*BROKER_ROW))
+    zone.append_scraped_rows(rows, outcomes)
 
 
 def broker_csv_strict_load(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load CSV files into the raw table by column name, and return it. A malformed file is refused whole.
+    """Load CSV files into the raw table by column name, and return their rows. A malformed file is refused whole.
 
     The refused files are listed, with the reason, in `<output_dir>/rejected_csv_files`.
     """
     folder = output_folder(spark, output_dir)
-    with cached(broker_csv.check_strictly(read_documents(spark, source_dir, "broker_csv_files"))) as checked:
-        if not store("rejected_csv_files", broker_csv.rejected_files(checked), folder).isEmpty():
-            log.warning("Some CSV files were refused; see the table rejected_csv_files")
-        return _load_files(broker_csv.rows_by_name(checked), folder)
+    zone = RawZone(spark, f"{folder}/raw")
+    with cached(broker_csv.check_strictly(_new_csv_files(zone, source_dir))) as checked:
+        _report_refusals(broker_csv.rejected_files(checked), folder)
+        zone.append_csv_rows(broker_csv.rows_by_name(checked))
+    return _stored_rows_of(zone, read_table(spark, source_dir, "broker_csv_files"))
 
 
 def broker_csv_lenient_load(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load CSV files into the raw table by position, and return it. Over-long records are skipped."""
-    checked = broker_csv.check_leniently(read_documents(spark, source_dir, "broker_csv_files"))
-    return _load_files(broker_csv.rows_by_position(checked), output_folder(spark, output_dir))
+    """Load CSV files into the raw table by position, and return their rows. Over-long records are skipped."""
+    zone = RawZone(spark, f"{output_folder(spark, output_dir)}/raw")
+    zone.append_csv_rows(broker_csv.rows_by_position(broker_csv.check_leniently(_new_csv_files(zone, source_dir))))
+    return _stored_rows_of(zone, read_table(spark, source_dir, "broker_csv_files"))
+
+
+def load_csv_path(spark: SparkSession, path: str, mode: str, output_dir: str) -> DataFrame:
+    """Load a CSV file of any size, or a folder of them, from where it lies, and return its rows as stored.
+
+    `mode` is strict, by column name, or lenient, by position. A refused file gives no row, wherever its fault
+    is, and is listed in `<output_dir>/rejected_csv_files`. A file is known by its number if it is named by one,
+    else by its path, and is loaded only once.
+    """
+    (check, rows_of), zone = CSV_MODES[mode], RawZone(spark, f"{output_dir}/raw")
+    records = read_csv_records(spark, path)
+    accepted, refused = broker_csv.refused_whole(check(zone.without_loaded_files(records)))
+    _report_refusals(refused, output_dir)
+    zone.append_csv_rows(rows_of(accepted))
+    return _stored_rows_of(zone, records)
 
 
 def pages_to_broker_pressure(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -90,19 +138,12 @@ def pages_to_broker_pressure(spark: SparkSession, source_dir: str, output_dir: s
 
     def start_history() -> None:
         if not warehouse.history(history).exists():
-            warehouse.store(history, brokers.pressure(brokers.latest_summary(read_staged_brokers(spark, source_dir))))
-
-    def load_pages() -> None:
-        zone.append_broker_rows(_through_csv(_parsed_pages(spark, source_dir), folder).select(*BROKER_ROW))
+            warehouse.store(history, brokers.pressure(read_latest_broker_summary(spark, source_dir)))
 
-    run_together(spark, start_history, load_pages)
+    run_together(spark, start_history, lambda: load_new_pages(zone, source_dir, folder))
     return warehouse.run({"broker_holding": zone.read("broker_holding")}, up_to=[history])[history].drop("loaded_at")
 
 
-def _parsed_pages(spark: SparkSession, source_dir: str) -> DataFrame:
-    return materialize(pages.parse_broker_pages(read_documents(spark, source_dir, "broker_pages")))
-
-
 def _through_csv(parsed: DataFrame, folder: str) -> DataFrame:
     """Write the pages' rows as dated CSV, and read just those days' outputs back."""
     with_rows = parsed.where("array_size(holdings) > 0")
@@ -114,5 +155,16 @@ def _through_csv(parsed: DataFrame, folder: str) -> DataFrame:
     return read_dated_csv(parsed.sparkSession, f"{folder}/csv", names)
 
 
-def _load_files(rows: DataFrame, folder: str) -> DataFrame:
-    return RawZone(rows.sparkSession, f"{folder}/raw").append_broker_rows(rows).select("file_id", *BROKER_ROW)
+def _new_csv_files(zone: RawZone, source_dir: str) -> DataFrame:
+    stored_files = read_documents(zone.spark, source_dir, "broker_csv_files")
+    return broker_csv.split_contents(zone.without_loaded_files(stored_files))
+
+
+def _report_refusals(refused: DataFrame, folder: str) -> None:
+    if not store("rejected_csv_files", refused, folder).isEmpty():
+        log.warning("Some CSV files were refused; see the table rejected_csv_files")
+
+
+def _stored_rows_of(zone: RawZone, given_files: DataFrame) -> DataFrame:
+    stored = zone.table("broker_holding").read()
+    return stored.join(given_files.select("file_id").distinct(), "file_id", "left_semi").select("file_id", *BROKER_ROW)

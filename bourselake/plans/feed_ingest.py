@@ -12,7 +12,7 @@ from bourselake.schemas import COMPANY
 from bourselake.scratch import materialize, output_folder
 from bourselake.session import cached
 from bourselake.sources import feeds
-from bourselake.sources.tables import read_documents
+from bourselake.sources.tables import read_documents, read_table
 from bourselake.warehouse import Warehouse
 
 
@@ -33,7 +33,7 @@ def price_append(spark: SparkSession, source_dir: str, output_dir: str | None =
     Values land as the text that was sent; nothing is trimmed, typed or deduplicated.
     """
     zone = _raw_zone(spark, source_dir, output_folder(spark, output_dir))
-    _append_prices(zone, feeds.decode_prices(read_documents(spark, source_dir, "price_payloads")))
+    _append_prices(zone, _new_price_responses(zone, source_dir))
     return zone.read("stock_market_data")
 
 
@@ -44,18 +44,22 @@ def market_ingest_run(spark: SparkSession, source_dir: str, output_dir: str | No
     has a bad page, or 'replaced' by a later fetch. Running again lands no response twice.
     """
     folder = output_folder(spark, output_dir)
-    zone = _raw_zone(spark, source_dir, folder)
+    return land_responses(_raw_zone(spark, source_dir, folder), source_dir, folder)
 
-    company_payloads = read_documents(spark, source_dir, "company_payloads")
+
+def land_responses(zone: RawZone, source_dir: str, log_dir: str) -> DataFrame:
+    """Land both feeds in a raw zone, store the load log in `log_dir`, and return it."""
+    company_payloads = read_documents(zone.spark, source_dir, "company_payloads")
     pages = materialize(_entry_counts(feeds.decode_companies(company_payloads)))
     complete = feeds.complete_fetches(pages)
     _reload_companies(zone, company_payloads, complete)
 
-    responses = feeds.decode_prices(read_documents(spark, source_dir, "price_payloads")).drop("body")
-    with cached(responses):
+    earlier = read_table(zone.spark, source_dir, "price_payloads").join(zone.landed_payloads(), "payload_id")
+    with cached(_new_price_responses(zone, source_dir).drop("body")) as responses:
         _append_prices(zone, responses)
-        log = _company_log(pages, complete).unionByName(_price_log(_entry_counts(responses)))
-        return store("load_log", log.select("source", "payload_id", "fetched_at", "status", "entries"), folder)
+        price_log = _price_log(_entry_counts(responses).unionByName(earlier.drop("body")))
+        log = _company_log(pages, complete).unionByName(price_log)
+        return store("load_log", log.select("source", "payload_id", "fetched_at", "status", "entries"), log_dir)
 
 
 def payloads_to_daily_movers(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,6 +79,14 @@ def _reload_companies(zone: RawZone, payloads: DataFrame, complete: DataFrame) -
     zone.replace_companies(None if newest is None else feeds.company_rows(pages).select(*COMPANY))
 
 
+def _new_price_responses(zone: RawZone, source_dir: str) -> DataFrame:
+    """Decode the responses that have not landed yet."""
+    payloads = read_documents(zone.spark, source_dir, "price_payloads")
+    if zone.table("stock_market_data").exists():
+        payloads = payloads.join(zone.landed_payloads(), "payload_id", "left_anti")
+    return feeds.decode_prices(payloads)
+
+
 def _append_prices(zone: RawZone, decoded: DataFrame) -> None:
     zone.append_prices(feeds.price_rows(decoded).drop("entry_no"))
 

@@ -94,4 +94,4 @@ def _backfill_if_absent(history: AppendOnlyTable, raw: DataFrame) -> None:
 
 
 def _append_load(history: AppendOnlyTable, bars: DataFrame) -> None:
-    history.append(stamped(bars.withColumn("load_no", F.lit(len(history.batches()) + 1))))
+    history.append(stamped(bars.withColumn("load_no", F.lit(history.newest_batch() + 2))))

@@ -68,5 +68,5 @@ def _append_to_lake(spark: SparkSession, source_dir: str, output_dir: str | None
     )
     if not table.exists():
         table.append(typed.where(histories.before_last_landing_day(raw)).withColumn("append_no", F.lit(1)))
-    table.append(typed.withColumn("append_no", F.lit(len(table.batches()) + 1)))
+    table.append(typed.withColumn("append_no", F.lit(table.newest_batch() + 2)))
     return table, update_append_log(table, f"{folder}/broker_rows_appends")

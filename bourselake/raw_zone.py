@@ -6,54 +6,92 @@ from pyspark.sql import functions as F
 from bourselake import files
 from bourselake.operators.rows import literal_table
 from bourselake.schemas import SOURCE_TABLES
-from bourselake.sinks.tables import AppendOnlyTable, replace_table
+from bourselake.sinks.tables import AppendOnlyTable, replace_table, was_replaced
 from bourselake.sources.tables import read_table, spread, table_path
 
+# The columns that tell which response, CSV file or scrape an appended row came from.
+_ORIGINS = {"stock_market_data": ("payload_id",), "broker_holding": ("file_id", "scrape_id")}
+
 
 class RawZone:
     """A folder with the raw company, price and broker tables, which can serve as any job's source folder.
 
-    A table that is absent starts as a copy of the one in `seed_dir`, if there is one. Price rows keep the
-    `payload_id` and CSV rows the `file_id` they came from, which is what makes a restart safe.
+    A table that is absent starts as a copy of the one in `seed_dir`, if there is one. Appended rows keep
+    their origin, which is what makes a restart safe.
     """
 
     def __init__(self, spark: SparkSession, folder: str, seed_dir: str | None = None):
         self.spark, self.folder, self.seed_dir = spark, folder, seed_dir
+        self._page_notes = AppendOnlyTable(spark, f"{folder}/page_notes", {"page_id": "bigint", "scrape_id": "bigint"})
 
     def read(self, name: str) -> DataFrame:
-        """A raw table by its declared schema."""
-        return read_table(self.spark, self.folder, name)
+        """A raw table by its declared schema; its seed until something is stored."""
+        stored = files.exists(self.spark, table_path(self.folder, name))
+        return read_table(self.spark, self.folder, name) if stored else self.seed(name)
+
+    def table(self, name: str) -> AppendOnlyTable:
+        """The price or the broker table, with the origins of its rows."""
+        columns = SOURCE_TABLES[name] | dict.fromkeys(_ORIGINS[name], "bigint")
+        return AppendOnlyTable(self.spark, table_path(self.folder, name), columns)
 
     def replace_companies(self, companies: DataFrame | None) -> None:
         """Replace the company list. None keeps the stored list, and only creates the table if it is absent."""
         path = table_path(self.folder, "company")
         if companies is not None:
             replace_table(companies, path)
-        elif not files.matching(self.spark, path, "*.parquet"):
-            replace_table(self._seed("company"), path)
+        elif not (was_replaced(self.spark, path) or files.matching(self.spark, path, "*.parquet")):
+            replace_table(self.seed("company"), path)
 
     def append_prices(self, rows: DataFrame) -> None:
-        """Append price rows in one batch, except those of payloads that are stored already."""
-        self._append_new("stock_market_data", "payload_id", rows)
-
-    def append_broker_rows(self, rows: DataFrame) -> DataFrame:
-        """Append broker rows in one batch, except those of files that are stored already; return the table."""
-        return self._append_new("broker_holding", "file_id", rows.withColumn("landed_at", F.localtimestamp()))
-
-    def _append_new(self, name: str, origin: str, rows: DataFrame) -> DataFrame:
-        table = AppendOnlyTable(self.spark, table_path(self.folder, name), {**SOURCE_TABLES[name], origin: "bigint"})
-        if not table.exists():
-            if self._has_seed(name):
-                table.append(spread(self._seed(name)))
-        elif origin in rows.columns:
-            rows = rows.join(table.read().select(origin).distinct(), origin, "left_anti")
-        table.append(rows)
-        return table.read()
-
-    def _has_seed(self, name: str) -> bool:
+        """Append price rows in one batch. The caller leaves out the payloads that `landed_payloads` names."""
+        self.start("stock_market_data").append(rows)
+
+    def landed_payloads(self) -> DataFrame:
+        """Each `payload_id` in the price table, with the number of its `entries`."""
+        landed = self.table("stock_market_data").read().where("payload_id IS NOT NULL")
+        return landed.groupBy("payload_id").agg(F.count("*").alias("entries"))
+
+    def append_csv_rows(self, rows: DataFrame) -> None:
+        """Append broker rows in one batch. The caller passes their files through `without_loaded_files` first."""
+        self.start("broker_holding").append(rows.withColumn("landed_at", F.localtimestamp()))
+
+    def without_loaded_files(self, rows: DataFrame) -> DataFrame:
+        """The rows whose `file_id` is not in the broker table yet."""
+        table = self.table("broker_holding")
+        return rows.join(table.read().select("file_id").distinct(), "file_id", "left_anti") if table.exists() else rows
+
+    def append_scraped_rows(self, rows: DataFrame, pages: DataFrame) -> None:
+        """Append the broker rows of `pages` (page_id, has_rows) in one batch, and note the pages as loaded.
+
+        The note is written first, and counts only once rows of its scrape are stored. So a stop between the two
+        writes neither loses a page nor loads it twice.
+        """
+        scrape_id = F.lit(self._page_notes.newest_batch() + 1).cast("bigint")
+        self._page_notes.append(pages.select("page_id", F.when(F.col("has_rows"), scrape_id).alias("scrape_id")))
+        landing = rows.withColumns({"scrape_id": scrape_id, "landed_at": F.localtimestamp()})
+        self.start("broker_holding").append(landing)
+
+    def loaded_pages(self) -> DataFrame | None:
+        """The `page_id` of each page whose rows are stored, or that has none; None before the first scrape."""
+        if not self._page_notes.exists():
+            return None
+        notes, stored = self._page_notes.read(), self.table("broker_holding").read().select("scrape_id").distinct()
+        settled = notes.join(stored, "scrape_id", "left_semi").unionByName(notes.where("scrape_id IS NULL"))
+        return settled.select("page_id")
+
+    def has_seed(self, name: str) -> bool:
+        """Whether there is a table for this one to start from."""
         return self.seed_dir is not None and files.exists(self.spark, table_path(self.seed_dir, name))
 
-    def _seed(self, name: str) -> DataFrame:
-        if self._has_seed(name):
+    def seed(self, name: str) -> DataFrame:
+        """The rows that a table starts with."""
+        if self.has_seed(name):
             return read_table(self.spark, self.seed_dir, name)
         return literal_table(self.spark, SOURCE_TABLES[name])
+
+    def start(self, name: str) -> AppendOnlyTable:
+        """The price or the broker table, after copying its seed if it is absent and has one."""
+        table = self.table(name)
+        if not table.exists() and self.has_seed(name):
+            table.append(spread(self.seed(name)))
+        return table

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bourselake.operators.rows import literal_table
 from bourselake.sinks.tables import AppendOnlyTable, History
 
 _MEASURES = ("records", "files", "bytes")
@@ -15,14 +16,15 @@ def update_append_log(table: AppendOnlyTable, path: str) -> DataFrame:
 
     The table's rows carry their `append_no`, which is one more than their batch's number. The figures are
     measured on the stored files, so a run that stopped before logging is made up for by the next.
+    An append without rows adds nothing by all three measures.
     """
     append_log = History(table.spark, path, "append_no", _COLUMNS, fills_when_empty=True)
     logged = append_log.read()
     last_logged = logged.select(F.max("append_no")).first()[0] or 0
-    unlogged = [batch for batch in table.batches() if batch + 1 > last_logged]
+    unlogged = table.batches(start=last_logged)
     if not unlogged:
         return logged
-    added = (
+    measured = (
         table.read(unlogged)
         .groupBy("append_no", "_metadata.file_path", "_metadata.file_size")
         .agg(F.count("*").alias("records"))
@@ -30,6 +32,8 @@ def update_append_log(table: AppendOnlyTable, path: str) -> DataFrame:
         .agg(F.sum("records"), F.count("*"), F.sum("file_size"))
         .toDF("append_no", *_ADDED)
     )
+    appends = literal_table(table.spark, {"append_no": "int"}, [(batch + 1,) for batch in unlogged])
+    added = appends.join(measured, "append_no", "left").fillna(0)
     # The window sees one row per append.
     so_far = Window.orderBy("append_no")
     totals = {f"total_{measure}": F.sum(f"added_{measure}").over(so_far) for measure in _MEASURES}

@@ -14,7 +14,7 @@ class RevisedTable:
 
     A night's corrections reach nearly every stored day, so rewriting those days would rewrite the table.
     Instead a merge is one append, stored whole or not at all, and `read` leaves out the rows that a later
-    merge has replaced. When many have piled up, merge `read()` into a new table and carry on with that.
+    merge has replaced. `compact` gathers the small files of many merges.
 
     `time` names a column that the key determines. Files older than a batch by it are not read to merge it.
     """
@@ -41,11 +41,15 @@ class RevisedTable:
 
     def merge(self, batch: DataFrame) -> None:
         """Insert the batch's new keys and replace the rows that differ. Merging it again changes nothing."""
-        merge_no = len(self._versions.batches())
+        merge_no = self._versions.newest_batch() + 1
         batch = batch.select(*self.columns)
         changes = self._changes(materialize(batch)) if merge_no else batch.withColumn("outcome", F.lit("unchanged"))
         self._versions.append(changes.withColumn("merge_no", F.lit(merge_no)))
 
+    def compact(self) -> list[str]:
+        """Rewrite the merges since the last compaction as a few files, and return the folders that they replace."""
+        return self._versions.compact()
+
     def _changes(self, batch: DataFrame) -> DataFrame:
         row = F.struct(*self.columns)
         candidates = self.read().where(F.col(self.time) >= batch.select(F.min(self.time)).scalar())

@@ -1,7 +1,13 @@
-"""Parquet tables that are replaced whole or only appended to. Each has one writer at a time."""
+"""Parquet tables that are replaced whole or only appended to. Each has one writer at a time.
 
+Rows are written to a folder of their own, which counts once a marker file is there. A write that stopped
+leaves no marker, so it is not read and the next one takes its place. Nothing is renamed, which keeps this
+safe on object stores.
+"""
+
+import math
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,43 +17,93 @@ from bourselake.operators.rows import greatest_of, literal_table
 from bourselake.schemas import ddl
 
 _COMMIT_MARKER = "_COMMITTED"
+_VERSION_MARKER = "_VERSION_"
+_NEWEST_NOTE = "_NEWEST"
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Replace the table at `path` by `rows`, and return it as read back."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Replace the table at `path` by `rows`, all or nothing, and return it as read back.
+
+    Versions take turns in two folders. So the previous one stays whole if the write fails, and whoever is
+    reading it can go on until the next refresh begins.
+    """
+    version = _newest_version(rows.sparkSession, path) + 1
+    folder = f"{path}/slot-{version % 2}"
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder, partitionBy=partition_by)
+    files.write_marker(rows.sparkSession, f"{folder}/{_VERSION_MARKER}{version}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def was_replaced(spark: SparkSession, path: str) -> bool:
+    """Whether `replace_table` has ever finished at `path`."""
+    return _newest_version(spark, path) >= 0
+
+
+def current_folder(spark: SparkSession, path: str) -> str:
+    """The plain Parquet folder of a replaced table's newest version. For any other table, that is `path`."""
+    version = _newest_version(spark, path)
+    return path if version < 0 else f"{path}/slot-{version % 2}"
+
+
+def read_replaced(spark: SparkSession, path: str) -> DataFrame:
+    """The newest whole version of a replaced table."""
+    return spark.read.parquet(current_folder(spark, path))
+
+
+def _newest_version(spark: SparkSession, path: str) -> int:
+    markers = files.matching(spark, path, f"slot-[01]/{_VERSION_MARKER}*")
+    return max((int(marker.rpartition("_")[2]) for marker in markers), default=-1)
 
 
 class AppendOnlyTable:
     """A table that grows by numbered batches, each of which is stored whole or not at all.
 
-    A batch is the folder `batch=N`, and counts once its marker file is there. A write that stopped
-    leaves no marker, so it is not read and the next append takes its place. Nothing is renamed and no
-    stored batch is rewritten, which keeps this safe on object stores.
+    A batch is the folder `batch=N`. Once finished, a folder `merged/compacted=M-N` stands for batches M to N.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, columns: Mapping[str, str] | None = None, compression: str | None = None
     ):
         self.spark, self.path, self.columns, self.compression = spark, path, columns, compression
+        self._own_batches: set[int] = set()
 
-    def batches(self) -> list[int]:
-        """The numbers of the stored batches, in ascending order."""
+    def batches(self, start: int | None = None) -> list[int]:
+        """The numbers of the stored batches, in ascending order. With `start`, no earlier folder is listed."""
+        compacted = {batch for span in self._compactions() for batch in span}
+        if start is not None:
+            return [n for n in range(start, self.newest_batch() + 1) if n in compacted or self._has_marker(n)]
         markers = files.matching(self.spark, self.path, f"batch=*/{_COMMIT_MARKER}")
-        return sorted(int(re.search(r"batch=(\d+)/[^/]+$", marker)[1]) for marker in markers)
+        return sorted(compacted | {int(re.search(r"batch=(\d+)/[^/]+$", marker)[1]) for marker in markers})
+
+    def newest_batch(self) -> int:
+        """The number of the last stored batch, or -1, found without listing the table.
+
+        Just before its marker, an append notes its own number and the newest one so far.
+        """
+        note = re.fullmatch(r"(\d+) after (-?\d+)\n", files.read_marker(self.spark, f"{self.path}/{_NEWEST_NOTE}"))
+        if not note:
+            return max(self.batches(), default=-1)
+        begun, before = map(int, note.groups())
+        return max(begun, before) if self._holds(begun) else before
 
     def exists(self) -> bool:
         """Whether the table was created, be it without rows."""
-        return bool(self.batches())
+        return self.newest_batch() >= 0
 
     def was_begun(self) -> bool:
         """Whether an append was ever begun here, finished or not."""
-        return bool(files.matching(self.spark, self.path, "batch=*"))
-
-    def read(self, batches: list[int] | None = None) -> DataFrame:
-        """The stored rows, or those of the given batches."""
-        folders = [self._folder(batch) for batch in (self.batches() if batches is None else batches)]
+        noted = files.exists(self.spark, f"{self.path}/{_NEWEST_NOTE}")
+        return noted or bool(files.matching(self.spark, self.path, "batch=*"))
+
+    def folders(self, batches: Iterable[int] | None = None) -> list[str]:
+        """The folders that hold the stored rows, or the given batches and all that were compacted with them."""
+        moved = {batch: self._compacted_folder(span) for span in self._compactions() for batch in span}
+        wanted = self.batches() if batches is None else batches
+        return list(dict.fromkeys(moved.get(batch) or self._folder(batch) for batch in wanted))
+
+    def read(self, batches: Iterable[int] | None = None) -> DataFrame:
+        """The rows in `folders(batches)`."""
+        folders = self.folders(batches)
         if self.columns is None:
             if not folders:
                 raise FileNotFoundError(f"No table at {self.path}")
@@ -67,21 +123,64 @@ class AppendOnlyTable:
         if foreign:
             raise ValueError(f"The table at {self.path} has no such columns: {sorted(foreign)}")
         if batch is None:
-            batch = max(self.batches(), default=-1) + 1
-        if batch == 0 and files.matching(self.spark, self.path, "*.parquet"):
+            batch = self.newest_batch() + 1
+        if batch == 0 and files.matching(self.spark, self.path, "{*.parquet,slot-[01]}"):
             raise ValueError(f"{self.path} holds a plain table, whose rows a first batch would hide")
-        marker = f"{self._folder(batch)}/{_COMMIT_MARKER}"
-        if not files.exists(self.spark, marker):
+        if not self._holds(batch):
             absent = {name: F.lit(None).cast(kind) for name, kind in self.columns.items() if name not in rows.columns}
             aligned = rows.withColumns(absent).select(*self.columns)
             aligned.write.mode("overwrite").parquet(self._folder(batch), compression=self.compression)
             if batch == 0 or not self.read([batch]).isEmpty() or not self.exists():
-                files.write_marker(self.spark, marker)
+                self._commit(batch)
         return self.read([batch])
 
+    def compact(self, file_bytes: int = 128 << 20, remove_own: bool = False) -> list[str]:
+        """Rewrite the batches since the last compaction as files of about `file_bytes`, all or nothing.
+
+        Returns the replaced folders that are left. Readers pass over them, so a retention job may delete them
+        once no stream has them still to read. With `remove_own`, those that this object wrote go at once.
+        """
+        start = max((span.stop for span in self._compactions()), default=0)
+        batches = self.batches(start)
+        if not batches:
+            return []
+        folders, target = self.folders(batches), self._compacted_folder(range(start, batches[-1] + 1))
+        count = math.ceil(sum(files.size(self.spark, folder) for folder in folders) / file_bytes)
+        merged = self._rows_to_compact(folders).coalesce(max(count, 1))
+        merged.write.mode("overwrite").parquet(target, compression=self.compression)
+        files.write_marker(self.spark, f"{target}/{_COMMIT_MARKER}")
+
+        removed = self._own_batches.intersection(batches) if remove_own else set()
+        for batch in removed:
+            files.remove_own_folder(self.spark, self._folder(batch))
+        return [self._folder(batch) for batch in batches if batch not in removed]
+
+    def _rows_to_compact(self, folders: list[str]) -> DataFrame:
+        """Every stored column, also those that this object was not told of."""
+        return self.spark.read.parquet(*folders, mergeSchema=True)
+
+    def _commit(self, batch: int) -> None:
+        files.write_marker(self.spark, f"{self.path}/{_NEWEST_NOTE}", f"{batch} after {self.newest_batch()}\n")
+        files.write_marker(self.spark, f"{self._folder(batch)}/{_COMMIT_MARKER}")
+        self._own_batches.add(batch)
+
+    def _compactions(self) -> list[range]:
+        markers = files.matching(self.spark, self.path, f"merged/compacted=*/{_COMMIT_MARKER}")
+        spans = (re.search(r"=(\d+)-(\d+)/[^/]+$", marker).groups() for marker in markers)
+        return [range(int(first), int(last) + 1) for first, last in spans]
+
+    def _holds(self, batch: int) -> bool:
+        return self._has_marker(batch) or any(batch in span for span in self._compactions())
+
+    def _has_marker(self, batch: int) -> bool:
+        return files.exists(self.spark, f"{self._folder(batch)}/{_COMMIT_MARKER}")
+
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 
+    def _compacted_folder(self, span: range) -> str:
+        return f"{self.path}/merged/compacted={span[0]}-{span[-1]}"
+
 
 class History(AppendOnlyTable):
     """An append-only table that accepts only rows above its high-water mark, the maximum of one column.
@@ -107,10 +206,10 @@ class History(AppendOnlyTable):
 
         Each batch lies wholly above those before it, so only the newest has to be read.
         """
-        newest = self.batches()[-1:]
-        if not newest or self.fills_when_empty and self.read(newest).isEmpty():
+        newest = self.newest_batch()
+        if newest < 0 or self.fills_when_empty and self.read([newest]).isEmpty():
             return None
-        return greatest_of(self.read(newest), self.mark_column)
+        return greatest_of(self.read([newest]), self.mark_column)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Append the rows that are strictly above the mark. Repeating an append adds nothing."""

@@ -1,7 +1,8 @@
 """Decoding stored CSV files of broker rows, strictly by column name or leniently by position.
 
 Either way a file first gets a `rejection`, the reason why it is refused or null, and only then is split
-into rows. The verdict is made inside the file's own row, so no shuffle is needed.
+into rows. For a file that is one row the verdict is made in that row, so no shuffle is needed; one that is
+spread over many rows also goes through `refused_whole`.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 
 from bourselake.functions import csv_text
 from bourselake.functions.parsing import reading_sql
+from bourselake.operators.joins import lookup
 from bourselake.operators.rows import with_costly_column
 from bourselake.schemas import BROKER_ROW, QUANTITY
+from bourselake.scratch import materialize
 
 OPEN_QUOTE = "open quote"
 LONG_RECORD = "record longer than header"
@@ -23,8 +26,8 @@ def normalised_name(title: Column) -> Column:
     return F.translate(F.lower(F.btrim(title, F.lit(" \t\r\n"))), " ", "_")
 
 
-def check_strictly(stored_files: DataFrame) -> DataFrame:
-    """Split files up, refusing those with an open quote, an over-long record or an unreadable quantity."""
+def check_strictly(split_files: DataFrame) -> DataFrame:
+    """Refuse the files with an open quote, an over-long record or an unreadable quantity."""
     quantity = _field("places.quantity")
     unreadable = f"{quantity} != 'NaN' AND {reading_sql(quantity, QUANTITY)} IS NULL"
     names = F.transform("header", normalised_name)
@@ -34,7 +37,7 @@ def check_strictly(stored_files: DataFrame) -> DataFrame:
         .when(F.expr("exists(records, record -> size(record) > size(header))"), LONG_RECORD)
         .when(F.expr(f"exists(records, record -> {unreadable})"), BAD_QUANTITY)
     )
-    return with_costly_column(with_costly_column(_split(stored_files), "places", places), "rejection", rejection)
+    return with_costly_column(with_costly_column(split_files, "places", places), "rejection", rejection)
 
 
 def rows_by_name(checked: DataFrame) -> DataFrame:
@@ -43,10 +46,10 @@ def rows_by_name(checked: DataFrame) -> DataFrame:
     return _broker_rows(_accepted_records(checked), texts)
 
 
-def check_leniently(stored_files: DataFrame) -> DataFrame:
-    """Split files up, refusing only those with an open quote or a header of the wrong width."""
+def check_leniently(split_files: DataFrame) -> DataFrame:
+    """Refuse only the files with an open quote or a header of the wrong width."""
     rejection = F.when(F.isnull("records"), OPEN_QUOTE).when(F.array_size("header") != len(BROKER_ROW), WRONG_WIDTH)
-    return _split(stored_files).withColumn("rejection", rejection)
+    return split_files.withColumn("rejection", rejection)
 
 
 def rows_by_position(checked: DataFrame) -> DataFrame:
@@ -55,12 +58,20 @@ def rows_by_position(checked: DataFrame) -> DataFrame:
     return _broker_rows(fitting, {name: _field(place) for place, name in enumerate(BROKER_ROW, start=1)})
 
 
+def refused_whole(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For files spread over many rows: the rows of those without any fault, and the refused with their `reason`."""
+    gravity = F.array_position(F.lit([OPEN_QUOTE, WRONG_WIDTH, LONG_RECORD, BAD_QUANTITY]), F.col("reason"))
+    faults = rejected_files(checked).groupBy("file_id", "file_path")
+    refused = materialize(faults.agg(F.min_by("reason", gravity).alias("reason")))
+    return lookup(checked, refused.select("file_path"), ["file_path"], "left_anti"), refused
+
+
 def rejected_files(checked: DataFrame) -> DataFrame:
     """The refused files, each with its `reason`."""
     return checked.where("rejection IS NOT NULL").selectExpr("file_id", "file_path", "rejection AS reason")
 
 
-def _split(stored_files: DataFrame) -> DataFrame:
+def split_contents(stored_files: DataFrame) -> DataFrame:
     """Each file's `header` and its `records` as arrays of fields; both null if a quote stays open."""
     content = csv_text.without_byte_order_mark(F.col("content"))
     lines = F.when(~csv_text.has_open_quote(content), F.transform(csv_text.records(content), csv_text.fields))

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bourselake import files
 from bourselake.schemas import SOURCE_TABLES, ddl
-from bourselake.sinks.tables import AppendOnlyTable
+from bourselake.sinks.tables import AppendOnlyTable, current_folder
 
 
 def table_path(folder: str, name: str) -> str:
@@ -14,11 +15,13 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A source table, read by its declared schema.
 
-    The folder may be one that the ingestion jobs write to; then only finished appends are read.
+    The folder may be one that the ingestion jobs write to; then only finished writes are read.
     """
     path, columns = table_path(folder, name), SOURCE_TABLES[name]
     appended = AppendOnlyTable(spark, path, columns)
-    return appended.read() if appended.was_begun() else spark.read.schema(ddl(columns)).parquet(path)
+    if appended.was_begun():
+        return appended.read()
+    return spark.read.schema(ddl(columns)).parquet(current_folder(spark, path))
 
 
 def read_documents(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,9 +43,25 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     """A source table as a stream of its files, oldest first, read by its declared schema.
 
     Files must appear complete and then stay as they are. Limit `files_per_batch` only if no load is spread
-    over several files.
+    over several files. Of a table that this library appends to, the stream covers the batches that are
+    finished now; open it again, with the same checkpoint, for later ones.
     """
     reader = spark.readStream.schema(ddl(SOURCE_TABLES[name])).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(folder, name))
+    table = AppendOnlyTable(spark, table_path(folder, name))
+    if not table.was_begun():
+        return reader.parquet(table.path)
+    return reader.parquet(f"{files.literal_pattern(table.path)}/batch={numbers_below(table.newest_batch() + 1)}")
+
+
+def numbers_below(limit: int) -> str:
+    """A short glob pattern that matches the numbers below `limit` and no other."""
+    digits = str(limit)
+    shorter = ["?" * length for length in range(1, len(digits))]
+    lower = [
+        f"{digits[:place]}[0-{int(digit) - 1}]{'?' * (len(digits) - place - 1)}"
+        for place, digit in enumerate(digits)
+        if digit != "0"
+    ]
+    return "{" + ",".join(shorter + lower or ["none"]) + "}"

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from bourselake.operators.rows import literal_table
 from bourselake.schemas import ddl
 from bourselake.scratch import output_folder
-from bourselake.sinks.tables import replace_table
 from bourselake.sources.tables import stream_table
 
 
@@ -50,9 +49,13 @@ class StreamJob(ABC):
             .start()
         )
 
-    def drain(self, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
-        """Work off the source table's files that have arrived since the last run, and return the result."""
+    def catch_up(self, source_dir: str, files_per_batch: int | None = None) -> None:
+        """Work off the source table's files that have arrived since the last run."""
         self.start(stream_table(self.spark, source_dir, self.source_table, files_per_batch)).awaitTermination()
+
+    def drain(self, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+        """Catch up, and return the result."""
+        self.catch_up(source_dir, files_per_batch)
         return self.result()
 
 
@@ -74,7 +77,8 @@ class CarriedState:
 
     def hand_on(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Store what the next batch is to find, and return it as read back."""
-        return replace_table(rows.select(*self.columns), self._slot(batch_no))
+        rows.select(*self.columns).write.mode("overwrite").parquet(self._slot(batch_no))
+        return self.before(batch_no + 1)
 
     def _slot(self, batch_no: int) -> str:
         return f"{self.path}/slot={batch_no % 2}"

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from bourselake.functions.keys import surrogate_key
 from bourselake.models import brokers, prices
+from bourselake.operators.ranking import keep_first
 from bourselake.schemas import BAR, TIMESTAMP
 from bourselake.session import cached
 from bourselake.sinks.merged import MergedTable
+from bourselake.sinks.tables import AppendOnlyTable
 from bourselake.streaming.base import StreamJob
 
 _STOCK_WEEK = {"scraped_date": "date", "symbol": "string", "period_range": "string"}
@@ -29,14 +31,19 @@ _PRESSURE = {
 
 
 class LatestQuotes(StreamJob):
-    """Keeps each stock's newest bar. Spark's state store holds one raw row per symbol, the best so far."""
+    """Keeps each stock's newest bar. Spark's state store holds one raw row per symbol, the best so far.
+
+    A micro-batch appends only the quotes of the symbols in it. Every so often one writes the whole board, so
+    that a reader needs no batch before that.
+    """
 
     name = "latest_quotes"
     source_table = "stock_market_data"
+    batches_per_board = 100
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self.board = MergedTable(spark, f"{self.folder}/board", BAR)
+        self.quotes = AppendOnlyTable(spark, f"{self.folder}/quotes", {**BAR, "batch_no": "bigint"})
 
     def transform(self, stream: DataFrame) -> DataFrame:
         ranked = stream.withColumns({"time": prices.snapshot_time(), "key": surrogate_key(*prices.SNAPSHOT)})
@@ -45,10 +52,25 @@ class LatestQuotes(StreamJob):
         return prices.typed_rows(quotes.select("stock_symbol", "newest.*"))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.board.upsert(batch, ["stock_symbol"])
+        quotes = batch.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+        if self.quotes.newest_batch() == batch_no:
+            # The rows were stored before a stop, but the state store still has to see them.
+            batch.write.format("noop").mode("append").save()
+        elif batch_no and batch_no % self.batches_per_board == 0:
+            self.quotes.append(self._newest(self._recent_quotes().unionByName(quotes)), batch_no)
+        else:
+            self.quotes.append(quotes, batch_no)
 
     def result(self) -> DataFrame:
-        return self.board.read()
+        return self._newest(self._recent_quotes()).drop("batch_no")
+
+    def _recent_quotes(self) -> DataFrame:
+        newest = max(self.quotes.newest_batch(), 0)
+        return self.quotes.read(self.quotes.batches(start=newest - newest % self.batches_per_board))
+
+    @staticmethod
+    def _newest(quotes: DataFrame) -> DataFrame:
+        return keep_first(quotes, ["stock_symbol"], [F.desc("batch_no")])
 
 
 class BrokerPressure(StreamJob):

@@ -3,7 +3,8 @@
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,12 @@ from bourselake.models import brokers, companies, daily, dimensions, historical,
 from bourselake.operators.quality import NOT_NULL, UNIQUE, run_tests
 from bourselake.operators.rows import literal_table, only_latest, stamped
 from bourselake.schemas import BAR, COMPANY
-from bourselake.sinks.tables import History, replace_table
+from bourselake.session import run_together
+from bourselake.sinks.tables import History, current_folder, read_replaced, replace_table
 
 RAW_TABLES = ("company", "stock_market_data", "broker_holding")
+# Two threads that both find a namespace absent would both try to create it.
+_CATALOG_LOCK = Lock()
 
 
 @dataclass(frozen=True)
@@ -117,11 +121,17 @@ def with_upstream(names: Sequence[str]) -> list[str]:
     return [name for name in TABLES if name in needed]
 
 
+def raw_inputs(names: Sequence[str]) -> set[str]:
+    """The raw tables that the named tables are built from."""
+    return {source for name in with_upstream(names) for source in TABLES[name].inputs if source in RAW_TABLES}
+
+
 class Warehouse:
     """The tables stored at `<folder>/<layer>/<table>`."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
+        self._published = f"{folder}/_PUBLISHED"
 
     def path(self, name: str) -> str:
         """Where a table is stored."""
@@ -133,17 +143,21 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """A table as it is stored."""
-        return self.history(name).read() if TABLES[name].mark else self.spark.read.parquet(self.path(name))
+        return self.history(name).read() if TABLES[name].mark else read_replaced(self.spark, self.path(name))
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table by `rows`, or append them if it is a history, and return it as read back."""
         table = TABLES[name]
         rows = stamped(rows) if table.stamp else rows
-        if not table.mark:
-            return replace_table(rows, self.path(name))
-        history = self.history(name)
-        history.append(rows)
-        return history.read()
+        if table.mark:
+            history = self.history(name)
+            history.append(rows)
+            stored = history.read()
+        else:
+            stored = replace_table(rows, self.path(name))
+        if files.exists(self.spark, self._published):
+            self._publish(name)
+        return stored
 
     def run(self, raw: Mapping[str, DataFrame], up_to: Sequence[str] = NIGHTLY_TABLES) -> dict[str, DataFrame]:
         """Refresh the tables in `up_to` and those they are built from, and return them all as read back.
@@ -168,16 +182,61 @@ class Warehouse:
         """The results of the declared quality tests on the stored tables."""
         return run_tests({name: self.read(name) for name in QUALITY_TESTS}, QUALITY_TESTS)
 
+    def stored_tables(self) -> list[str]:
+        """The names of the tables whose first write has finished."""
+        return [name for name in TABLES if self._files(name)]
+
     def create_views(self) -> None:
-        """Make each stored table, as it is now, available to `spark.sql` under its name."""
-        for name in TABLES:
-            if files.exists(self.spark, self.path(name)):
-                self.read(name).createOrReplaceTempView(name)
+        """Make each stored table, as it is now, available to this session's `spark.sql` under its name."""
+        for name in self.stored_tables():
+            self.read(name).createOrReplaceTempView(name)
+
+    def publish(self) -> None:
+        """Name each stored table `layer.table` in the catalog, for all its sessions. Later runs keep that current.
+
+        A name is a permanent view of the finished folders, so it switches to a new version in one step, and no
+        session holds on to an old list of files.
+        """
+        files.write_marker(self.spark, self._published)
+        with ThreadPoolExecutor(len(LAYERS)) as pool:
+            list(pool.map(self._publish, self.stored_tables()))
+
+    def _publish(self, name: str) -> None:
+        layer, location = LAYER_OF[name], self._files(name).replace("`", "``")
+        with _CATALOG_LOCK:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT * FROM parquet.`{location}`")
+
+    def _files(self, name: str) -> str | None:
+        """A glob pattern for the folders that hold a table now; None if it is not stored."""
+        path = self.path(name)
+        if not TABLES[name].mark:
+            folder = current_folder(self.spark, path)
+            return None if folder == path else files.literal_pattern(folder)
+        folders = ",".join(folder.removeprefix(f"{path}/") for folder in self.history(name).folders())
+        return f"{files.literal_pattern(path)}/{{{folders}}}" if folders else None
 
 
 def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame], name: str = "row_count") -> DataFrame:
-    """The layer and the number of rows of each table, empty ones too, counted in one aggregation."""
+    """The layer and the number of rows of each table, empty and raw ones too, counted in one aggregation."""
     columns = {"layer": "string", "table_name": "string", name: "bigint"}
-    zeros = literal_table(spark, columns, [(LAYER_OF[table], table, 0) for table in tables])
-    ones = (rows.select(F.lit(LAYER_OF[table]), F.lit(table), F.lit(1)) for table, rows in tables.items())
+    layers = {table: LAYER_OF.get(table, "raw") for table in tables}
+    zeros = literal_table(spark, columns, [(layers[table], table, 0) for table in tables])
+    ones = (rows.select(F.lit(layers[table]), F.lit(table), F.lit(1)) for table, rows in tables.items())
     return reduce(DataFrame.union, ones, zeros).groupBy("layer", "table_name").agg(F.sum(name).alias(name))
+
+
+def describe_published(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """What a session finds under the tables' names: each column's type, and the counts of rows and of nulls."""
+
+    def describe(name: str) -> DataFrame:
+        table = spark.table(f"{LAYER_OF[name]}.{name}").drop("loaded_at")
+        columns = ", ".join(
+            f"struct('{column}' AS column_name, '{data_type}' AS data_type, count(*) AS row_count,"
+            f" count(*) - count(`{column}`) AS null_count)"
+            for column, data_type in table.dtypes
+        )
+        counted = table.selectExpr(f"array({columns}) AS columns")
+        return counted.selectExpr(f"'{LAYER_OF[name]}' AS layer", f"'{name}' AS table_name", "inline(columns)")
+
+    return reduce(DataFrame.union, run_together(spark, *[partial(describe, name) for name in names]))

@@ -9,8 +9,9 @@ import pytest
 from bourselake.plans import broker_ingest
 from bourselake.plans.audits import broker_csv_rejections
 from bourselake.schemas import BROKER_ROW
+from bourselake.sinks.tables import read_replaced
 from bourselake.sources import broker_csv
-from tests.support import assert_same_rows, plain_quantity, read_rows, write_tables
+from tests.support import assert_same_rows, plain_quantity, read_rows, settings, write_tables
 
 HEADER = "Broker,Quantity,Type,Symbol,Period_Range,Scraped_At"
 HEADERS = [HEADER] * 4 + [' BROKER,"Quantity" ,type, Symbol ,Period Range,Scraped At', "Symbol,Broker,Broker,Note"]
@@ -79,7 +80,7 @@ def test_strict_load_takes_or_refuses_each_file_whole(spark, source_dir, tmp_pat
         else:
             rows += [(stored["file_id"], *row) for row in outcome]
     assert_same_rows(broker_ingest.broker_csv_strict_load(spark, source_dir, str(tmp_path)), rows)
-    assert_same_rows(spark.read.parquet(str(tmp_path / "rejected_csv_files")), refusals)
+    assert_same_rows(read_replaced(spark, str(tmp_path / "rejected_csv_files")), refusals)
     assert_same_rows(broker_csv_rejections(spark, source_dir), refusals)
 
 
@@ -88,3 +89,34 @@ def test_lenient_load_skips_long_records_and_loads_no_file_twice(spark, source_d
     expected = [(stored["file_id"], *row) for stored in stored_files for row in read_leniently(stored["content"])]
     for _ in range(2):
         assert_same_rows(broker_ingest.broker_csv_lenient_load(spark, source_dir, str(tmp_path)), expected)
+
+
+def test_a_load_into_a_used_folder_returns_only_the_files_given(spark, tmp_path):
+    for number in (1, 2):
+        stored = [{"file_id": number, "file_path": "a.csv", "content": "Broker\n7"}]
+        source = write_tables(tmp_path / str(number), broker_csv_files=stored)
+        loaded = broker_ingest.broker_csv_strict_load(spark, source, str(tmp_path / "out"))
+        assert_same_rows(loaded.select("file_id", "broker"), [(number, "7")])
+
+
+@pytest.mark.parametrize(("mode", "read"), [("strict", read_strictly), ("lenient", read_leniently)])
+def test_files_load_from_their_paths_wherever_they_are_cut(spark, tmp_path, mode, read):
+    chance, folder = random.Random(6), tmp_path / "saved"
+    quoted = '\n1,2,"a\n\n' + "x,y\n" * 100 + '""\r\n","\n"'
+    contents = ["", "\n" * 400 + HEADER + quoted * 3, HEADER + quoted + '\n1,"open', HEADER + quoted + "\n1,ten"]
+    contents += [random_file(chance) for _ in range(25)]
+    folder.mkdir()
+    for number, content in enumerate(contents):
+        (folder / f"{number}.csv").write_bytes(content.encode())
+    outcomes = dict(enumerate(map(read, contents)))
+    expected = [(number, *row) for number, rows in outcomes.items() if not isinstance(rows, str) for row in rows]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.openCostInBytes": "0"}):
+        assert_same_rows(broker_ingest.load_csv_path(spark, str(folder), mode, str(tmp_path)), expected)
+    refused = {row.file_id: row.reason for row in read_replaced(spark, f"{tmp_path}/rejected_csv_files").collect()}
+    assert refused.items() >= {(number, rows) for number, rows in outcomes.items() if isinstance(rows, str)}
+
+
+def test_a_missing_path_loads_nothing(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        broker_ingest.load_csv_path(spark, f"{tmp_path}/absent.csv", "strict", str(tmp_path))
+    assert not list(tmp_path.iterdir())

@@ -11,6 +11,7 @@ from py4j.protocol import Py4JJavaError
 
 from bourselake.functions.avro import UnreadableContainer, read_container
 from bourselake.plans import lake
+from bourselake.sinks.tables import read_replaced
 from bourselake.sources.lake_files import SNAPSHOT_NUMBERS, SUMMARY_COUNTS
 from tests.support import assert_same_rows, data_files, holding, read_rows, stopping_before_marker, write_tables
 
@@ -75,6 +76,13 @@ def test_avro_values_of_every_type_come_back(codec):
     assert read_container(content) == [{name: case[2] for name, case in cases.items()}] * 3
 
 
+def test_avro_items_that_take_no_bytes_may_outnumber_the_bytes():
+    fields = {"further": {"type": "array", "items": "null"}, "status": "int"}
+    records = [avro_long(count) + avro_long(0) + avro_long(1) for count in (9, 2**60)]
+    assert [record["status"] for record in read_container(container(fields, [records]))] == [1, 1]
+    assert read_container(container({"status": "null"}, [[b""] * 3])) == [{"status": None}] * 3
+
+
 def test_a_damaged_avro_file_is_refused_whole():
     fields, block = {"status": "int"}, [avro_long(300), avro_long(1)]
     whole = container(fields, [block, block], b"deflate")
@@ -111,6 +119,8 @@ METADATA_FILES = [
     metadata("b", 1, -1, None, 5, {}, {"snapshot-id": 1, "summary": 5}, snapshot(2, None, str(2**63 - 1), 1)),
     metadata("b", 0, None, snapshot(3, 2, "0", str(2**63 - 1))),
     json.dumps({"table-uuid": "c", "last-updated-ms": 1, "snapshots": "none", "metadata-log": {}}),
+    metadata("d", 1, 1, snapshot(1, None, "1")).replace('"operation"', '"n": "x", "n": "y", "operation"'),
+    *[metadata("e", 1, 1, snapshot(1, None, "1")) + tail for tail in ('],"x":[1', "]", ',{"seal":null}]', ",[1")],
 ]
 
 
@@ -206,7 +216,7 @@ def test_manifests_give_what_the_java_library_reads(spark, source_dir, tmp_path)
             data = map(record.get("data_file", {}).get, DATA_FILE_KEYS)
             expected.append((stored["file_id"], number, *ids, *data))
     assert_same_rows(lake.lake_manifest_entries(spark, source_dir, str(tmp_path)), expected)
-    assert_same_rows(spark.read.parquet(str(tmp_path / "unreadable_manifests")).select("file_id"), unreadable)
+    assert_same_rows(read_replaced(spark, str(tmp_path / "unreadable_manifests")).select("file_id"), unreadable)
 
 
 def test_lake_appends_leave_earlier_files_alone_and_are_all_logged(spark, tmp_path):
@@ -225,3 +235,8 @@ def test_lake_appends_leave_earlier_files_alone_and_are_all_logged(spark, tmp_pa
     sizes = [path.stat().st_size for path in sorted(data_files(output / "broker_rows"))]
     expected = [(n + 1, added, 1, sizes[n], n + 2, n + 1, sum(sizes[: n + 1])) for n, added in enumerate([2, 1, 1])]
     assert_same_rows(lake.broker_lake_append_log(spark, later, str(output)), expected)
+
+
+def test_an_empty_append_is_logged(spark, tmp_path):
+    log = lake.broker_lake_append_log(spark, write_tables(tmp_path, broker_holding=[holding("1", 5, "Buy")]))
+    assert_same_rows(log.select("append_no", "added_records", "total_records"), [(1, 0, 0), (2, 1, 1)])

@@ -4,6 +4,7 @@ import csv
 from collections import defaultdict
 from datetime import datetime
 from html.parser import HTMLParser
+from unittest import mock
 from xml.etree.ElementTree import Element, SubElement
 
 import pytest
@@ -23,6 +24,7 @@ from tests.support import (
     plain_quantity,
     read_rows,
     stated,
+    stopping_before_marker,
     tuples,
     write_tables,
 )
@@ -165,6 +167,21 @@ def test_scrape_load_gives_the_rows_of_all_sound_pages(spark, source_dir):
     assert_same_rows(broker_ingest.broker_scrape_load(spark, source_dir), scraped_rows(source_dir))
 
 
+def test_pages_load_once_and_their_days_csv_stays_complete(spark, tmp_path):
+    visits, output = stored_pages([("AAA", 8, page_html(table()))] * 2), tmp_path / "out"
+    first, both = (write_tables(tmp_path / str(count), broker_pages=visits[:count]) for count in (1, 2))
+    broker_ingest.broker_scrape_load(spark, first, str(output))
+    with stopping_before_marker("broker_holding.parquet"):
+        broker_ingest.broker_scrape_load(spark, both, str(output))
+    assert_same_rows(broker_ingest.broker_scrape_load(spark, both, str(output)), scraped_rows(both))
+    assert sum(len(path.read_text().splitlines()) - 1 for path in data_files(output / "csv")) == 4
+
+    written = data_files(output)
+    with mock.patch.object(broker_ingest.pages, "parse_broker_pages") as parse:
+        assert broker_ingest.broker_scrape_load(spark, both, str(output)).count() == 4
+    assert not parse.called and data_files(output) == written
+
+
 def test_a_scrape_without_rows_writes_nothing(spark, tmp_path):
     source = write_tables(tmp_path / "source", broker_pages=stored_pages([("AAA", 8, EMPTY_PAGE), ("BBB", 8, None)]))
     assert broker_ingest.broker_scrape_load(spark, source, str(tmp_path / "out")).isEmpty()

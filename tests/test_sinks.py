@@ -2,14 +2,15 @@
 
 from datetime import date
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
-from bourselake import scratch
+from bourselake import files, scratch
 from bourselake.operators.rows import literal_table
 from bourselake.sinks.merged import MergedTable
 from bourselake.sinks.revised import RevisedTable
-from bourselake.sinks.tables import AppendOnlyTable, History, replace_table
+from bourselake.sinks.tables import AppendOnlyTable, History, read_replaced, replace_table
 from tests.support import assert_same_rows, data_files, stopping_before_marker
 
 COLUMNS = {"key": "string", "day": "date", "value": "int"}
@@ -26,6 +27,48 @@ def test_replacing_a_table_does_not_add_to_it(frame, tmp_path):
     assert_same_rows(replace_table(frame(("b", None, 2)), str(tmp_path / "table")), [("b", None, 2)])
 
 
+def test_a_refresh_that_fails_leaves_the_previous_table(spark, frame, tmp_path):
+    for key in "abc":
+        replace_table(frame((key, MONDAY, 1)), str(tmp_path))
+        with pytest.raises(Exception, match="broken row"):
+            replace_table(spark.range(4).selectExpr("if(id = 3, raise_error('broken row'), id) AS id"), str(tmp_path))
+        with stopping_before_marker("slot"):
+            replace_table(frame(("unfinished", MONDAY, 1)), str(tmp_path))
+        assert_same_rows(read_replaced(spark, str(tmp_path)), [(key, MONDAY, 1)])
+
+
+def test_an_append_lists_none_of_thousands_of_batches(spark, frame, tmp_path):
+    for batch in range(3000):
+        (tmp_path / f"batch={batch}").mkdir()
+        (tmp_path / f"batch={batch}/_COMMITTED").touch()
+    AppendOnlyTable(spark, str(tmp_path), COLUMNS).append(frame(("a", MONDAY, 1)))
+    history = History(spark, str(tmp_path), "value", COLUMNS, fills_when_empty=True)
+    with mock.patch.object(files, "matching", wraps=files.matching) as listing:
+        assert_same_rows(history.append(frame(("old", MONDAY, 1), ("new", MONDAY, 2))), [("new", MONDAY, 2)])
+        assert history.newest_batch() == 3001
+    assert all(call.args[2].startswith("merged/") for call in listing.call_args_list)
+
+
+def test_compaction_keeps_every_row_once_and_removes_only_its_own_folders(spark, frame, tmp_path):
+    rows = [("a", MONDAY, 1), ("a", MONDAY, 1), (None, None, 2), ("later", TUESDAY, 3)]
+    AppendOnlyTable(spark, str(tmp_path), COLUMNS).append(frame(rows[0]))
+    table = AppendOnlyTable(spark, str(tmp_path), COLUMNS)
+    for row in rows[1:3]:
+        table.append(frame(row))
+    with stopping_before_marker("compacted"):
+        table.compact(remove_own=True)
+    assert_same_rows(table.read(), rows[:3])
+
+    assert table.compact(remove_own=True) == [f"{tmp_path}/batch=0"] == list(map(str, tmp_path.glob("batch=*")))
+    assert len(table.read().inputFiles()) == 1 and table.compact() == []
+    compacted = data_files(tmp_path / "merged")
+    table.append(frame(rows[2]), batch=2)
+    table.append(frame(rows[3]))
+    table.compact()
+    assert_same_rows(table.read(), rows)
+    assert table.batches() == [0, 1, 2, 3] and compacted.items() < data_files(tmp_path / "merged").items()
+
+
 def test_an_unfinished_append_is_not_read_and_is_taken_over(spark, frame, tmp_path):
     table = AppendOnlyTable(spark, str(tmp_path), COLUMNS)
     table.append(frame(("a", MONDAY, 1)))
@@ -87,7 +130,7 @@ def test_a_merge_that_stopped_with_its_day_wiped_loses_nothing(spark, frame, tmp
     table.upsert(frame(("a", MONDAY, 1), ("b", MONDAY, 2)), ["key"])
     with stopping_before_marker("_PENDING"):
         table.upsert(frame(("b", MONDAY, 3)), ["key"])
-    replace_table(frame().drop("day"), f"{table.path}/day={MONDAY}" if day else table.path)
+    frame().drop("day").write.mode("overwrite").parquet(f"{table.path}/day={MONDAY}" if day else table.path)
     table.upsert(frame(("b", MONDAY, 3)), ["key"])
     assert_same_rows(table.read(), [("a", MONDAY, 1), ("b", MONDAY, 3)])
 
@@ -104,6 +147,8 @@ def test_revisions_replace_whole_rows_and_survive_a_stop(spark, frame, tmp_path)
     outcomes = [("kept", 1, "unchanged"), ("same", None, "unchanged"), ("twice", 1, "updated"), ("new", 1, "inserted")]
     assert_same_rows(table.read().drop("day"), outcomes)
     assert first_files.items() < data_files(tmp_path).items()
+    assert len(table.compact()) == 3
+    assert_same_rows(table.read().drop("day"), outcomes)
 
 
 def test_working_tables_lie_in_the_shared_folder(spark):

@@ -2,15 +2,19 @@
 
 import os
 from datetime import date, datetime, timedelta
+from fnmatch import fnmatch
 
 import pyarrow.parquet as pq
 import pytest
 
 from bourselake.schemas import SOURCE_TABLES, ddl
+from bourselake.sinks.tables import AppendOnlyTable
+from bourselake.sources.tables import numbers_below
 from bourselake.streaming.boards import BrokerPressure, LatestQuotes
 from bourselake.streaming.landing import HistoryAppend, PriceLanding
 from bourselake.streaming.snapshots import DailySummary, SnapshotDedup
 from tests.support import arrow_table, assert_same_rows, price, read_rows, stated, stopping_before_marker
+from tests.test_feeds import BODY, payloads
 
 
 def deliver(folder, table, *parts):
@@ -63,6 +67,34 @@ def test_responses_land_once_across_a_restart(spark, tiny_dir, tmp_path):
     assert_same_rows(result, PriceLanding(spark).drain(tiny_dir))
 
 
+def test_an_unfinished_append_to_the_source_lands_once(spark, tmp_path):
+    source = AppendOnlyTable(spark, f"{tmp_path}/price_payloads.parquet")
+    job = PriceLanding(spark, str(tmp_path / "output"))
+    for number, payload in enumerate(payloads([BODY] * 2, [0, 1])):
+        rows = spark.createDataFrame(arrow_table("price_payloads", [payload]), ddl(SOURCE_TABLES["price_payloads"]))
+        with stopping_before_marker("price_payloads"):
+            source.append(rows)
+        assert job.drain(str(tmp_path)).count() == number
+        source.append(rows)
+    assert_same_rows(job.drain(str(tmp_path)).select("payload_id"), [(0,), (1,)])
+
+
+@pytest.mark.parametrize("limit", [0, 1, 9, 10, 100, 2059])
+def test_the_pattern_of_finished_batches(limit):
+    patterns = numbers_below(limit).strip("{}").split(",")
+    assert [n for n in range(11_000) if any(fnmatch(str(n), pattern) for pattern in patterns)] == list(range(limit))
+
+
+def test_one_changed_quote_does_not_rewrite_the_board(spark, tmp_path):
+    board = [price(symbol, "2026-01-01", "2026-01-01") for symbol in "ABC"]
+    changes = [[price("A", f"2026-01-0{day}", "2026-01-09", volume=str(day))] for day in (2, 3, 4)]
+    job = LatestQuotes(spark, str(tmp_path / "output"))
+    job.batches_per_board = 2
+    result = job.drain(deliver(tmp_path / "source", "stock_market_data", board, *changes), files_per_batch=1)
+    assert_same_rows(result.select("stock_symbol", "volume"), [("A", 4), ("B", None), ("C", None)])
+    assert [job.quotes.read([batch]).count() for batch in range(4)] == [3, 1, 3, 1]
+
+
 def store_twice(job, batches):
     """Hand each micro-batch over a second time, as Spark does if it stops before noting a batch as done."""
     for number, rows in enumerate(batches):

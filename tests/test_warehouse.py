@@ -1,6 +1,7 @@
 """Whole warehouse runs: every stored table against its SQL statement, also after a stop."""
 
-from datetime import date, timedelta
+from collections import Counter
+from datetime import date, datetime, timedelta
 
 import pyarrow as pa
 import pytest
@@ -8,12 +9,14 @@ import pytest
 from bourselake import cli
 from bourselake.models.dimensions import PRICE_BANDS
 from bourselake.operators.quality import DataQualityError
-from bourselake.plans import audits, warehouse_runs
-from bourselake.schemas import BAR, PRICE_FIELDS
+from bourselake.plans import audits, nightly, warehouse_runs
+from bourselake.schemas import BAR, BROKER_ROW, COMPANY, PRICE_FIELDS
+from bourselake.sinks.tables import read_replaced
 from bourselake.sources.tables import read_table
 from bourselake.warehouse import LAYER_OF, LAYERS, NIGHTLY_TABLES, RAW_TABLES, TABLES, Warehouse, with_upstream
 from tests.support import (
     assert_same_rows,
+    holding,
     price,
     read_rows,
     run_sql,
@@ -22,6 +25,8 @@ from tests.support import (
     tuples,
     write_tables,
 )
+from tests.test_feeds import complete_fetches, enlarged_prices
+from tests.test_pages import scraped_rows
 
 HISTORY_SOURCES = {
     "share_history": "live_bars",
@@ -128,7 +133,7 @@ def test_a_table_is_built_after_its_inputs_only():
 def test_strict_quality_tests_raise_after_all_have_run(spark, awkward_dir, tmp_path):
     with pytest.raises(DataQualityError):
         warehouse_runs.warehouse_quality_tests(spark, awkward_dir, str(tmp_path), strict=True)
-    assert spark.read.parquet(str(tmp_path / "quality_results")).count() == 15
+    assert read_replaced(spark, str(tmp_path / "quality_results")).count() == 15
 
 
 def test_validation_puts_each_row_in_exactly_one_output(spark, tmp_path):
@@ -141,6 +146,62 @@ def test_validation_puts_each_row_in_exactly_one_output(spark, tmp_path):
 
     assert audits.price_strict_validation(spark, source, str(output)).count() == 3
     typed = [row for row in tuples(stated("price_rows_typed", source)) if "GOOD" in row]
-    clean, quarantine = (spark.read.parquet(f"{output}/validated_prices/verdict={v}") for v in ("clean", "quarantined"))
-    assert_same_rows(clean.drop("raw_row"), typed)
+    stored = read_replaced(spark, f"{output}/validated_prices")
+    clean, quarantine = (stored.where(f"verdict = '{verdict}'") for verdict in ("clean", "quarantined"))
+    assert_same_rows(clean.drop("raw_row", "verdict"), typed)
     assert_same_rows(quarantine.select("raw_row.*"), read_rows(source, "stock_market_data")[2:])
+
+
+def test_broker_validation_puts_each_row_in_exactly_one_output(spark, tmp_path):
+    times = [" 2026-01-08 17:00:00", None, "  ", "nan", "nan", "2026-02-30"]
+    rows = [holding("1", -2.5, "Hold", scraped=time) for time in times]
+    source, output = write_tables(tmp_path / "source", broker_holding=rows), tmp_path / "output"
+    with pytest.raises(DataQualityError):
+        audits.broker_strict_validation(spark, source, str(output), strict=True)
+    assert not output.exists()
+
+    expected = [(*row.values(), reason) for row, reason in zip(rows[2:], ["blank", *["unreadable"] * 3])]
+    assert_same_rows(audits.broker_strict_validation(spark, source, str(output)), expected)
+    clean = read_replaced(spark, f"{output}/validated_brokers").where("verdict = 'clean'")
+    assert_same_rows(clean.select("quantity", "scraped_date"), [(3, date(2026, 1, 8)), (3, None)])
+
+
+def test_another_session_finds_the_published_tables_and_their_later_rows(spark, tmp_path):
+    days = [price("AAA", "2026-01-04", "2026-01-04"), price("BBB", "2026-01-05", "2026-01-05")]
+    folder, other = str(tmp_path / "warehouse"), spark.newSession()
+    first = write_tables(tmp_path / "first", stock_market_data=days[:1])
+    found = tuples(warehouse_runs.warehouse_catalog_publish(spark, first, folder))
+    assert {row[:2] for row in found} == {(LAYER_OF[name], name) for name in NIGHTLY_TABLES}
+    assert {
+        ("intermediate", "share_history", "amount", "decimal(20,6)", 1, 1),
+        ("gold_dim", "dim_date", "date_key", "int", 4018, 0),
+        ("staging", "stg_company", "company_id", "bigint", 0, 0),
+    } < set(found)
+
+    def symbols(name):
+        return sorted(symbol for (symbol,) in other.sql(f"SELECT stock_symbol FROM intermediate.{name}").collect())
+
+    assert symbols("live_bars") == symbols("share_history") == ["AAA"]
+    later = write_tables(tmp_path / "later", stock_market_data=days)
+    assert cli.main(["refresh_warehouse", later, folder, "--up-to", "share_history"]) == 0
+    assert (symbols("live_bars"), symbols("share_history")) == (["BBB"], ["AAA", "BBB"])
+
+
+def test_a_night_that_stops_and_is_restarted_ends_like_an_unbroken_one(spark, tiny_dir, tmp_path):
+    scraped = [dict(zip(BROKER_ROW, row), landed_at=datetime(2026, 4, 1)) for row in scraped_rows(tiny_dir)]
+    raw = {
+        "company": [dict(zip(COMPANY, row)) for row in [*complete_fetches(tiny_dir).values()][-1]],
+        "stock_market_data": enlarged_prices(tiny_dir).to_pylist(),
+        "broker_holding": read_rows(tiny_dir, "broker_holding") + scraped,
+    }
+    tables = expected_warehouse(tiny_dir, write_tables(tmp_path / "landed", **raw))
+    days = tables["live_bars"]["trade_date"].to_pylist()
+    expected = [("raw", name, len(rows)) for name, rows in raw.items()]
+    expected += [("warehouse", name, len(rows)) for name, rows in tables.items()]
+    expected += [("export", f"{day:year=%Y/month=%m/day=%d}", count) for day, count in Counter(days).items() if day]
+
+    with stopping_before_marker("stg_"):
+        nightly.nightly_feeds_to_export(spark, tiny_dir, str(tmp_path / "house"))
+    report = tuples(nightly.nightly_feeds_to_export(spark, tiny_dir, str(tmp_path / "house")))
+    assert_same_rows([row for row in report if row[0] != "test"], expected)
+    assert len(report) == len(expected) + 15 and ("test", "live_bars.trade_date.not_null", days.count(None)) in report
