@@ -37,7 +37,7 @@ def _ranks_by_doubling(symbols: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         ahead = ranks.select((F.col("position") - 2 ** len(ties)).alias("position"), F.col("rank").alias("follower"))
         # Each sequence ends in a symbol of its own, below all others.
         follower = F.coalesce("follower", F.col("position") - last - 1)
-        extended = tied.join(ahead, "position", "left").withColumn("follower", follower)
+        extended = materialize(tied.join(ahead, "position", "left").withColumn("follower", follower))
         ranks = materialize(_refined(extended, block).unionByName(ranks.where("NOT tied")).hint("rebalance"))
         ties.append(tied)
     return ranks.drop("tied"), ties
@@ -59,5 +59,5 @@ def _with_common_prefixes(pairs: DataFrame, ties: list[DataFrame]) -> DataFrame:
             names = ties[level].select(F.col("position").alias("at"), F.col("rank").alias(f"{side}_rank"))
             pairs = pairs.withColumn("at", F.col(side) + F.col("lcp")).join(names, "at", "left")
         step = f"if(position_rank = neighbour_rank, {2**level}, 0)"
-        pairs = pairs.selectExpr("position", "neighbour", "rank", f"lcp + {step} AS lcp")
+        pairs = materialize(pairs.selectExpr("position", "neighbour", "rank", f"lcp + {step} AS lcp"))
     return pairs
