@@ -10,7 +10,7 @@ lets more windows through, and the result stays the same.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -177,10 +177,14 @@ def _token_code(token: str) -> int:
     return xxhash.xxh3_64_intdigest(folded.encode()) & ~3 | _LISTED_KINDS.get(folded, by_shape)
 
 
+def _word_codes(words: list[str]) -> Iterator[list[int]]:
+    return ([_token_code(token) for token in _TOKEN.findall(word)] for word in words)
+
+
 def _tokens(texts: pa.Array, memo: dict) -> tuple[np.ndarray, np.ndarray]:
     """The codes of all tokens, and the bounds of each text in them."""
     words = Words(texts)
-    coded = expand_words(words.values, lambda word: [*map(_token_code, _TOKEN.findall(word))], np.uint64, memo)
+    coded = expand_words(words.values, _word_codes, np.uint64, memo)
     return coded.flatten().to_numpy(), coded.offsets.to_numpy()[words.bounds]
 
 

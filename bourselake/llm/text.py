@@ -1,6 +1,7 @@
 """Array helpers for the Python steps that read whole texts inside tasks."""
 
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 from itertools import pairwise
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # A memo holds at most so many words of at most so many bytes.
-_MEMO_WORDS, _MEMO_WORD_BYTES = 340_000, 40
+_MEMO_WORDS, _MEMO_WORD_BYTES = 690_000, 40
 
 
 def text_function(compute: Callable[..., pa.Array], returns: str, chunk_bytes: int = 2 << 20) -> Callable[..., Column]:
@@ -96,21 +97,23 @@ def window_hashes(codes: np.ndarray, width: int) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(29))
 
 
-def expand_words(words: pa.Array, expand: Callable[[str], list[int]], dtype: type, memo: dict) -> pa.LargeListArray:
-    """The list of numbers that `expand` gives for each word. It is asked once for each distinct word.
+def expand_words(
+    words: pa.Array, expand: Callable[[list[str]], Iterable[Iterable[int]]], dtype: type, memo: dict
+) -> pa.LargeListArray:
+    """For each word the numbers that `expand` gives it. That is asked once, about all distinct unknown words.
 
     `memo` keeps answers for later calls. Taken from a broadcast, it lasts as long as the Python worker does.
     """
-
-    def learn(word: bytes) -> bytes:
-        packed = np.array(expand(word.decode(errors="replace")), dtype).tobytes()
+    distinct, number = words.cast(pa.large_binary()).dictionary_encode(), np.dtype(dtype)
+    spellings = distinct.dictionary.to_numpy(zero_copy_only=False)
+    answers = list(map(memo.get, spellings))
+    unknown = [place for place, answer in enumerate(answers) if answer is None]
+    asked = spellings[unknown]
+    for place, word, numbers in zip(unknown, asked, expand([word.decode(errors="replace") for word in asked])):
+        answers[place] = array(number.char, numbers).tobytes()
         if len(memo) < _MEMO_WORDS and len(word) <= _MEMO_WORD_BYTES:
-            memo[word] = packed
-        return packed
-
-    distinct = words.cast(pa.large_binary()).dictionary_encode()
-    answers = [memo.get(word) or learn(word) for word in distinct.dictionary.to_numpy(zero_copy_only=False)]
-    offsets = bounds_of(np.fromiter(map(len, answers), np.int64)) // np.dtype(dtype).itemsize
+            memo[word] = answers[place]
+    offsets = bounds_of(np.fromiter(map(len, answers), np.int64)) // number.itemsize
     return pa.LargeListArray.from_arrays(offsets, np.frombuffer(b"".join(answers), dtype)).take(distinct.indices)
 
 

@@ -7,6 +7,7 @@ where each file begins in the stream of all ids; it is written last.
 """
 
 import json
+import os
 import string
 from collections.abc import Iterator
 
@@ -22,6 +23,7 @@ from bourselake.llm.text import byte_set, chunks, expand_words, utf8_bytes
 _TOKENS = "doc_id bigint, part int, offset bigint, n_tokens bigint, token_ids array<int>"
 _PARTS = "part int, part_start bigint"
 _CHUNK_BYTES = 2 << 20
+_PIECES_PER_CALL = 512
 _MARKS = "\n.,;:!?"
 
 
@@ -84,9 +86,13 @@ def _read_tokens(spark: SparkSession, path: str) -> DataFrame:
 def _encode_part(
     batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, memo: dict, piecewise: bool, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    def ids_of(piece: str) -> list[int]:
-        return tokenizer.encode(piece, add_special_tokens=False).ids
+    def ids_of(pieces: list[str]) -> Iterator[list[int]]:
+        for start in range(0, len(pieces), _PIECES_PER_CALL):
+            found = tokenizer.encode_batch_fast(pieces[start : start + _PIECES_PER_CALL], add_special_tokens=False)
+            yield from (encoding.ids for encoding in found)
 
+    # Spark gives a task one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     written = 0
     for rows in (batch[part] for batch in batches for part in chunks(batch["text"], _CHUNK_BYTES)):
         pieces, bounds = _pieces(rows["text"]) if piecewise else (rows["text"], np.arange(len(rows) + 1))
