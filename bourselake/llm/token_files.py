@@ -24,7 +24,8 @@ _TOKENS = "doc_id bigint, part int, offset bigint, n_tokens bigint, token_ids ar
 _PARTS = "part int, part_start bigint"
 _CHUNK_BYTES = 2 << 20
 _PIECES_PER_CALL = 512
-_MARKS = "\n.,;:!?"
+# A line feed and ASCII punctuation, but for the apostrophe and the characters that special tokens are spelt with.
+_MARKS = '\n!"#$%&()*+,-.:;=?@\\^`{}~'
 
 
 def write_token_files(

@@ -1,5 +1,6 @@
 import os
 import random
+import string
 import struct
 import zlib
 from itertools import accumulate
@@ -25,6 +26,7 @@ def tokenizer_file(name="byte_bpe_50k.json"):
 def test_the_files_hold_what_the_tokenizer_gives_for_whole_texts(spark, tmp_path, name):
     draw = random.Random(1)
     parts = [*"    \n\n\t\r.,!?'-aZ7é語😀\x85\xa0  　\x1c\x00", "'s", "'ll", "the", "<|endoftext|>"]
+    parts += [f"a{mark}" for mark in string.punctuation]
     rows = [(n, "".join(draw.choices(parts, k=draw.randrange(25)))) for n in range(3000)] + odd_rows()
     with settings(spark, SEVERAL_FILES):
         write_token_files(documents(spark, rows[::-1]), f"{tmp_path}/ids", tokenizer_file(name), end_id=9)
