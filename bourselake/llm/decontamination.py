@@ -7,11 +7,16 @@ every value is replaced by one and the same value throughout, and different name
 
 A Bloom filter of bounded size keeps nearly all corpus windows out of the join. A benchmark that outgrows it
 lets more windows through, and the result stays the same.
+
+A window that several items share is first put down to the least of them, so the join does not multiply documents
+by items. Only a document that fits a template but no item's slots is then held against every form of item. Items
+have one form if they have the same template and repeat their values in the same slots.
 """
 
 import re
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -78,21 +83,21 @@ def benchmark_matches(
     replacements), `consistent`, and `leak`, which is verbatim or consistent.
 
     Items shorter than `window` must match whole, and those under `min_tokens`, null and empty ones too, match
-    nothing. A window that is mostly placeholders must match verbatim. A window that several items share is
-    put down to the least of them, so the join never multiplies documents by items.
+    nothing. A window that is mostly placeholders must match verbatim. Every document with a leak gets a row that
+    says so, but an item may go unnamed where a lesser one has the same windows.
     """
-    counted = benchmark.select("item_id", "text", text_function(_token_counts, "bigint")("text").alias("tokens"))
-    items = counted.where(F.col("tokens") >= min(min_tokens, window))
-    cut = text_function(partial(_item_windows, window), _WINDOWS)
-    origin = F.min(F.struct("item_id", "start", "tokens")).alias("item")
-    index = materialize(items.select("item_id", F.inline(cut("text"))).groupBy("key").agg(origin))
+    describe = text_function(_lengths_and_forms, "struct<length: bigint, form: bigint>")
+    described = benchmark.select("item_id", "text", describe("text").alias("about"))
+    items = described.where(F.col("about.length") >= min(min_tokens, window)).select("item_id", "about.form", "text")
+    index = materialize(_windows_of(items, window).groupBy("key").agg(F.min("item").alias("item")))
 
-    keys, widths = index.agg(F.count("*"), F.collect_set(F.size("item.tokens"))).first()
-    size = 1 << max(6, min(2 * keys * _FILTER_BITS_PER_KEY, max_filter_bits).bit_length() - 1)
-    filter_and_memo = docs.sparkSession.sparkContext.broadcast((_bloom_filter(index, size), {}))
-    scan = text_function(lambda texts: _document_windows(texts, widths or [window], *filter_and_memo.value), _WINDOWS)
-    suspects = keyed_texts(docs).select("doc", F.inline(scan("text")))
-    return _alignments(lookup(suspects, index, ["key"], "inner"))
+    suspects = materialize(_suspect_windows(docs, index, window, max_filter_bits))
+    aligned = materialize(_alignments(lookup(suspects, index, ["key"], "inner")))
+    undecided = materialize(aligned.groupBy("doc").agg(F.bool_or("leak").alias("leak")).where("NOT leak").drop("leak"))
+
+    forms = items.groupBy("form").agg(F.min(F.struct("item_id", "text")).alias("least")).select("form", "least.*")
+    retried = suspects.join(undecided, "doc", "left_semi").distinct().join(_windows_of(forms, window), "key")
+    return aligned.join(undecided, "doc", "left_anti").unionByName(_alignments(retried))
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, min_tokens: int = 6) -> DataFrame:
@@ -120,6 +125,22 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, m
     return without_documents(docs, benchmark_matches(docs, benchmark, window, min_tokens).where("leak"))
 
 
+def _windows_of(items: DataFrame, window: int) -> DataFrame:
+    """The `key` of each window of `items`, with its origin and tokens as `item`."""
+    cut = text_function(partial(_item_windows, window), _WINDOWS)
+    windows = items.select("item_id", "form", F.inline(cut("text")))
+    return windows.select("key", F.struct("item_id", "form", "start", "tokens").alias("item"))
+
+
+def _suspect_windows(docs: DataFrame, index: DataFrame, window: int, max_filter_bits: int) -> DataFrame:
+    """The windows (doc, key, start, tokens) of the corpus that pass a Bloom filter of the keys in `index`."""
+    keys, widths = index.agg(F.count("*"), F.collect_set(F.size("item.tokens"))).first()
+    size = 1 << max(6, min(2 * keys * _FILTER_BITS_PER_KEY, max_filter_bits).bit_length() - 1)
+    filter_and_memo = docs.sparkSession.sparkContext.broadcast((_bloom_filter(index, size), {}))
+    scan = text_function(lambda texts: _document_windows(texts, widths or [window], *filter_and_memo.value), _WINDOWS)
+    return keyed_texts(docs).select("doc", F.inline(scan("text")))
+
+
 def _alignments(hits: DataFrame) -> DataFrame:
     """Verify the joined windows token by token, and check the slots of all that lie on one diagonal."""
 
@@ -136,10 +157,11 @@ def _alignments(hits: DataFrame) -> DataFrame:
         return F.size(F.array_distinct(codes)) == F.size(codes)
 
     pairs = F.zip_with("item.tokens", "tokens", lambda was, now: F.struct(was.alias("was"), now.alias("now")))
-    paired = hits.select("doc", "item.item_id", F.expr("start - item.start AS shift"), pairs.alias("pairs"))
+    shift = F.col("start") - F.col("item.start")
+    paired = hits.select("doc", "item.item_id", "item.form", shift.alias("shift"), pairs.alias("pairs"))
     aligned = (
         paired.where(F.forall("pairs", lambda pair: is_slot(pair) | ~changed(pair)))
-        .groupBy("doc", "item_id", "shift")
+        .groupBy("doc", "item_id", "form", "shift")
         .agg(
             F.bool_or(~F.exists("pairs", changed)).alias("verbatim"),
             F.array_distinct(F.flatten(F.collect_set(F.filter("pairs", is_slot)))).alias("slots"),
@@ -148,7 +170,7 @@ def _alignments(hits: DataFrame) -> DataFrame:
     names = F.filter("slots", lambda pair: kind(pair["was"]) == _NAME)
     consistent = all_differ(F.col("slots.was")) & all_differ(names["now"])
     verdicts = {"changed_slots": F.size(F.filter("slots", changed)), "consistent": consistent}
-    return aligned.withColumns(verdicts).withColumn("leak", F.expr("verbatim OR consistent")).drop("slots")
+    return aligned.withColumns(verdicts).withColumn("leak", F.expr("verbatim OR consistent")).drop("form", "slots")
 
 
 def _bloom_filter(index: DataFrame, size: int) -> np.ndarray:
@@ -188,8 +210,18 @@ def _tokens(texts: pa.Array, memo: dict) -> tuple[np.ndarray, np.ndarray]:
     return coded.flatten().to_numpy(), coded.offsets.to_numpy()[words.bounds]
 
 
-def _token_counts(texts: pa.Array) -> pa.Array:
-    return pa.array(np.diff(_tokens(texts, {})[1]))
+def _lengths_and_forms(texts: pa.Array) -> pa.Array:
+    codes, bounds = _tokens(texts, {})
+    forms = np.fromiter((_form(codes[start:end]) for start, end in pairwise(bounds)), np.uint64)
+    return as_structs(length=np.diff(bounds), form=forms.view(np.int64))
+
+
+def _form(codes: np.ndarray) -> int:
+    """A hash of an item in which each slot stands for its kind and for the place where its value first occurs."""
+    _, first_place, value = np.unique(codes, return_index=True, return_inverse=True)
+    kinds = codes & np.uint64(3)
+    slots = first_place[value].astype(np.uint64) << np.uint64(2) | kinds
+    return xxhash.xxh3_64_intdigest(np.where(kinds == _WORD, codes, slots).tobytes())
 
 
 def _keys(codes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,4 +1,5 @@
 import re
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -61,6 +62,29 @@ def test_items_of_one_template_do_not_multiply_the_matches(spark):
     assert_same_rows(matches.select("item_id", "leak"), [(1, True), (201, True)])
 
 
+@pytest.mark.parametrize("first, second", [(1, 2), (None, None)])
+def test_an_item_is_not_hidden_by_one_that_fills_its_template_differently(spark, first, second):
+    def asking_about(name, *values):
+        return QUESTION.format(*values).replace(f"does {values[0]}", f"does {name}")
+
+    items = [(first, ORIGINAL), (second, asking_about("Ann", "Tom", "Ann", 12, 5, "miles"))]
+    rows = [(n, asking_about(name, "Priya", "Luis", 8, 2, "km")) for n, name in enumerate(["Priya", "Luis", "Omar"])]
+    flags = flag_contaminated(documents(spark, rows), frame(spark, ITEMS, items))
+    expected = [(0, True, 1, first, True), (1, True, 1, second, True), (2, False, 0, None, False)]
+    assert_same_rows(flags, expected)
+
+
+def test_every_rewrite_of_many_items_with_one_template_is_found(spark):
+    wording = "if {} of the boxes hold {} pens and {} of the bags hold {} pens how many pens are there"
+    fillings = list(product(range(1, 4), repeat=4))
+    items = [(n, wording.format(*values)) for n, values in enumerate(fillings)]
+    rows = [(n, wording.format(*(10 * value for value in values))) for n, values in enumerate(fillings)]
+    # Every item repeats a number, so none becomes this text.
+    unrelated = (-1, wording.format(10, 20, 30, 40))
+    kept = drop_contaminated(documents(spark, [*rows, unrelated]), frame(spark, ITEMS, items))
+    assert_same_rows(kept.select("doc_id", "text"), [unrelated])
+
+
 def test_whole_rows_are_dropped_by_id_and_text(spark):
     clean = [(1, prose(1)), (1, prose(1)), (None, None)]
     docs = documents(spark, [(1, ORIGINAL), (None, ORIGINAL), *clean])
