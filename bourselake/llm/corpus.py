@@ -1,8 +1,9 @@
 """The corpus tables, and the key by which results find their way back to a document."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bourselake.operators.joins import lookup
 from bourselake.scratch import materialize
 from bourselake.sources.tables import table_path
 
@@ -40,3 +41,21 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """
     keyed = docs.select(document_key().alias("doc"), boxed(docs))
     return unboxed(keyed.join(materialize(unwanted.select("doc").distinct()), "doc", "left_anti"))
+
+
+def first_of_each_group(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """One whole row for each `root` of `members`, which lists the key `doc` and the group of every row of `docs`.
+
+    The least key stays, with null ids last. Of rows that share it, the other columns choose one. Keys alone decide
+    what goes, so a text is shuffled once at most, and not at all if few rows go, unless its key is repeated.
+    """
+    keys = members.groupBy("root", "doc").agg(F.count("*").alias("rows"))
+    firsts = keys.groupBy("root").agg(F.min_by("doc", F.struct(F.isnull("doc.doc_id"), "doc")).alias("first"))
+    judged = lookup(keys, firsts, ["root"]).withColumn("stays", F.col("doc") == F.col("first"))
+    thinned = materialize(judged.where("rows > 1 OR NOT stays").select("doc", "stays"))
+
+    keyed = docs.select(document_key().alias("doc"), boxed(docs))
+    untouched = keyed.join(thinned, "doc", "left_anti")
+    repeated = keyed.join(materialize(thinned.where("stays").select("doc")), "doc", "left_semi")
+    copy = F.row_number().over(Window.partitionBy("doc").orderBy(F.col("row").dropFields("text").cast("string")))
+    return unboxed(untouched.unionByName(repeated.withColumn("copy", copy).where("copy = 1").drop("copy")))

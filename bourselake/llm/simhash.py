@@ -16,10 +16,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bourselake.llm.corpus import boxed, document_key, unboxed
+from bourselake.llm.corpus import document_key, first_of_each_group
 from bourselake.llm.text import Words, members_of, run_starts, text_function
 from bourselake.operators.components import connected_components, least_connected
 from bourselake.operators.joins import lookup
@@ -46,23 +46,19 @@ def near_duplicate_groups(
     `component_id` the least id that links lead to. Null and empty texts link like any others. Null ids are
     passed over, so `component_id` is null only in a group that has no other.
     """
-    hashed = materialize(docs.select(document_key().alias("doc"), simhash("text", shingle_words).alias("fingerprint")))
-    distinct = materialize(hashed.groupBy("fingerprint").agg(F.min("doc.doc_id").alias("least_id")))
-    links = hamming_links(distinct.select("fingerprint"), max_distance, variants_per_bucket)
-    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    named = lookup(rooted, rooted.groupBy("root").agg(F.min("least_id").alias("component_id")), ["root"])
-    return lookup(hashed, named, ["fingerprint"]).select("doc.doc_id", "doc", "fingerprint", "root", "component_id")
+    members = _members(docs, shingle_words, max_distance, variants_per_bucket)
+    names = members.groupBy("root").agg(F.min("doc.doc_id").alias("component_id"))
+    return lookup(members, names, ["root"]).select("doc.doc_id", "doc", "fingerprint", "root", "component_id")
+
 
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, variants_per_bucket: int = 1_000_000
+) -> DataFrame:
+    """One whole row of each group of near duplicates: that with the least id, once even if it is repeated.
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """One whole row of each group of near duplicates: that with the least id, once even if it is repeated."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    staying = groups.where("doc_id <=> component_id").groupBy("root").agg(F.min("doc").alias("doc")).select("doc")
-    rows = docs.select(document_key().alias("doc"), boxed(docs))
-    others = F.col("row").dropFields("text").cast("string")
-    once = rows.withColumn("copy", F.row_number().over(Window.partitionBy("doc").orderBy(others))).where("copy = 1")
-    return unboxed(once.join(staying, "doc", "left_semi"))
+    Null ids come last, and all texts without words are in one group.
+    """
+    return first_of_each_group(docs, _members(docs, shingle_words, max_distance, variants_per_bucket))
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int, variants_per_bucket: int = 1_000_000) -> DataFrame:
@@ -85,6 +81,14 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, variants_per_bucke
     return addressed.groupBy("bucket").applyInArrow(collide, "a bigint, b bigint")
 
 
+def _members(docs: DataFrame, shingle_words: int, max_distance: int, variants_per_bucket: int) -> DataFrame:
+    """Every row's key `doc`, its `fingerprint`, and as `root` the least fingerprint that links lead to."""
+    hashed = materialize(docs.select(document_key().alias("doc"), simhash("text", shingle_words).alias("fingerprint")))
+    links = hamming_links(materialize(hashed.select("fingerprint").distinct()), max_distance, variants_per_bucket)
+    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
+    return materialize(lookup(hashed, roots, ["fingerprint"]).withColumn("root", F.coalesce("root", "fingerprint")))
+
+
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     words = Words(pc.ascii_lower(texts))
     widths = np.minimum(words.counts, shingle_words)

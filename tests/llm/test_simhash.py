@@ -6,7 +6,7 @@ import xxhash
 
 from bourselake.llm import reports
 from bourselake.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups
-from tests.llm.corpora import CLASHING, documents, groups_of, least_id, odd_rows, prose, words_of
+from tests.llm.corpora import CLASHING, documents, frame, groups_of, least_id, odd_rows, prose, words_of
 from tests.support import assert_same_rows, read_rows, tuples
 
 
@@ -54,8 +54,17 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert_same_rows(kept, [(*row, *CLASHING) for row in expected])
 
 
+def test_of_rows_with_one_key_the_other_columns_choose_in_any_order(spark):
+    columns = {"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()}
+    rows = [(1, prose(1), "web"), (1, prose(1), "books"), (2, prose(1), "atlas"), (3, prose(3), None)]
+    for ordered in (rows, rows[::-1]):
+        kept = drop_near_duplicates(frame(spark, columns, ordered))
+        assert_same_rows(kept.select("doc_id", "source"), [(1, "books"), (3, None)])
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
+    assert drop_near_duplicates(documents(spark, [])).count() == 0
 
 
 def test_report_equals_brute_force(spark, tiny_dir):
