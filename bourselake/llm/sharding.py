@@ -3,6 +3,9 @@
 The first pass scatters the rows into memory-sized buckets by a seeded hash. The second permutes each bucket
 by Fisher-Yates and writes it. The buckets end to end are a uniform shuffle of the corpus, which is cut into
 shards whose row counts differ by one at most.
+
+A task takes a few consecutive buckets. So its load is the same at every corpus size, whatever the session's number
+of shuffle partitions, and it writes one unbroken stretch of the shuffle instead of a small file into every shard.
 """
 
 import math
@@ -26,12 +29,14 @@ def write_shards(
     key: str = "doc_id",
     seed: int = 0,
     bucket_bytes: int = 8 << 20,
+    buckets_per_task: int = 8,
 ) -> DataFrame:
     """Write `rows` in seeded random order as Parquet folders `path/shard=N`, and return what was written.
 
     Every row keeps its columns and gains `shard` and `slot`, its gapless place in the shard from 0. `size`
     estimates a row's bytes, null counting as none, and sets the number of buckets. The order depends on the
-    data and the parameters but not on the partitioning. `path` must not exist.
+    data, `seed` and `bucket_bytes`, but not on the partitioning or `buckets_per_task`. Reading a shard's files by
+    their part numbers gives its rows in the order of their slots. `path` must not exist.
 
     Null keys, repeated keys and wholly repeated rows are all kept and scattered independently. With fewer
     rows than shards some shards are empty, and have no folder.
@@ -46,9 +51,13 @@ def write_shards(
     starts = with_total_before(sizes, "rows", "bucket", F.shiftright("bucket", buckets.bit_length() // 2))
     plans = with_fisher_yates(starts, "rows", F.xxhash64(F.lit(seed), "bucket")).select("bucket", "before", "places")
 
-    arrival = F.row_number().over(Window.partitionBy("bucket").orderBy(*ticketed.drop("row").columns))
+    tasks = min(buckets, max(math.ceil(buckets / buckets_per_task), rows.sparkSession.sparkContext.defaultParallelism))
+    task = F.expr(f"int(bucket * {tasks} div {buckets})")
+    scattered, plans = (side.withColumn("task", task).repartitionById(tasks, "task") for side in (scattered, plans))
+
+    arrival = F.row_number().over(Window.partitionBy("task", "bucket").orderBy(*ticketed.drop("row").columns))
     # A merge join reads a bucket's permutation in place, and is never turned into a broadcast of all of them.
-    joined = scattered.withColumn("arrival", arrival).join(plans.hint("merge"), "bucket")
+    joined = scattered.withColumn("arrival", arrival).join(plans.hint("merge"), ["task", "bucket"])
     placed = joined.selectExpr("row", "before + element_at(places, arrival) AS position")
     sharded = placed.withColumn("shard", F.expr(f"int(position * {shards:d} div {max(count, 1)})"))
     slot = F.expr(f"position - (shard * {count}L + {shards:d} - 1) div {shards:d}")

@@ -1,6 +1,7 @@
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +53,20 @@ def test_every_row_is_written_once_in_an_order_that_only_the_seed_changes(spark,
     assert max(copies.values(), default=0) < 50
 
 
+def test_tasks_write_few_files_that_follow_the_slots(spark, tmp_path):
+    docs, results = documents(spark, [(n, f"text {n}") for n in range(800)]), []
+    for buckets_per_task in (1, 100):
+        folder = tmp_path / str(buckets_per_task)
+        sizes = {"bucket_bytes": 20_480, "buckets_per_task": buckets_per_task}
+        results.append(write_shards(docs, str(folder), 4, F.lit(0), **sizes))
+        files = [sorted(folder.glob(f"shard={shard}/part-*")) for shard in range(4)]
+        for parts in files:
+            assert [slot for part in parts for slot in pq.read_table(part)["slot"].to_pylist()] == list(range(200))
+        tasks = min(20, max(20 // buckets_per_task, spark.sparkContext.defaultParallelism))
+        assert tasks <= sum(map(len, files)) < tasks + 4
+    assert_same_rows(*results)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_fewer_rows_than_shards(spark, tmp_path, rows):
     shards = write_shards(documents(spark, rows), f"{tmp_path}/shards", 5, F.length("text"))
