@@ -4,8 +4,9 @@ On the unit sphere, a least cosine is a greatest Euclidean distance. Each vector
 nearest pivot, and visits those lower-numbered cells in which the triangle inequality cannot rule out a
 partner. Every pair within range so meets in exactly one cell, and the cells are joined independently.
 
-A large cell, such as that of a big group of near copies, is cut into tiles of bounded size. A tile returns
-link counts and a spanning forest, never its pairs. Exact copies are merged beforehand.
+Exact copies are merged beforehand. The vectors within half the range of a pivot are the core of its cell: they
+are all within range of each other, so a big group of close copies is counted instead of compared. The rest of a
+cell is cut into tiles of bounded size. A tile returns link counts and a spanning forest, never its pairs.
 """
 
 import math
@@ -21,9 +22,13 @@ from bourselake.operators.components import connected_components, least_connecte
 from bourselake.operators.joins import lookup
 from bourselake.scratch import materialize
 
-# Widens the replication, never the links, so that rounding cannot lose a pair at a cell's boundary.
+# Widens the replication and narrows the cores, so that rounding can neither lose nor add a pair.
 _SLACK = 1e-6
 _ROWS_PER_STEP = 512
+# A point is in its home cell's core, elsewhere in that cell, or visiting another.
+_ROLES = _CORE, _RESIDENT, _VISITOR = range(3)
+# The roles that each is compared with. Two in the core need no comparing, and two visitors meet in another cell.
+_MEETS = [[_RESIDENT, _VISITOR], [_CORE, _RESIDENT, _VISITOR], [_CORE, _RESIDENT]]
 
 
 def near_duplicate_vectors(
@@ -59,7 +64,7 @@ def near_duplicate_vectors(
 
     tiles = _tiled(placed, tile_rows).join(points.select("node", "embedding", "copies"), "node")
     found = tiles.groupBy("space", "cell", "low", "high").applyInArrow(join_tile, "node long, links long, root long")
-    found = materialize(found)
+    found = materialize(found.unionByName(_core_links(placed)))
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select("node", "root"))
@@ -74,7 +79,7 @@ def near_duplicate_vectors(
 
 
 def _placed_in_cells(points: DataFrame, radius: float, max_pivots: int) -> DataFrame:
-    """The (space, node, cell, visitor) of every point's home and visits.
+    """The (space, node, copies, cell, role) of every point's home and visits.
 
     All spaces share one seeded list of pivots, and each uses as many of them as its size calls for.
     """
@@ -82,7 +87,8 @@ def _placed_in_cells(points: DataFrame, radius: float, max_pivots: int) -> DataF
     spaces = points.groupBy("space").agg(wanted.alias("cells"))
     most = spaces.agg(F.max("cells")).first()[0] or 0
     chosen = points.orderBy(F.xxhash64("embedding")).select("embedding").limit(most).toArrow()["embedding"]
-    pivots = points.sparkSession.sparkContext.broadcast([_unit(pivot.values.to_numpy()[None])[0] for pivot in chosen])
+    sampled = [_unit(pivot.values.to_numpy()[None])[0] for pivot in chosen]
+    pivots = points.sparkSession.sparkContext.broadcast(_apart(sampled, radius))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,23 +99,36 @@ def _placed_in_cells(points: DataFrame, radius: float, max_pivots: int) -> DataF
                 for start in range(0, len(alike), _ROWS_PER_STEP):
                     yield _place(alike[start : start + _ROWS_PER_STEP], fitted, radius)
 
-    sized = lookup(points.select("space", "node", "embedding"), spaces, ["space"])
-    placed = sized.selectExpr("space", "node", "0L AS cell", "false AS visitor")
+    sized = lookup(points.select("space", "node", "copies", "embedding"), spaces, ["space"])
+    placed = sized.selectExpr("space", "node", "copies", "0L AS cell", "0 AS role")
     return sized.mapInArrow(place, placed.schema.toNullable())
 
 
-def _tiled(placed: DataFrame, tile_rows: int) -> DataFrame:
-    """Deal a cell's residents and visitors into blocks, and send each block to its tiles (low, high).
+def _apart(pivots: list[np.ndarray], radius: float) -> list[np.ndarray]:
+    """The pivots without an earlier one within `radius`, so that a tight group is not cut into many cells."""
+    fitted = np.array([np.resize(pivot, len(pivots[0])) for pivot in pivots])
+    squares = np.array([row @ row for row in fitted])
+    gaps = (squares[:number] + squares[number] - 2 * fitted[:number].dot(row) for number, row in enumerate(fitted))
+    return [pivot for pivot, earlier in zip(pivots, gaps) if (earlier > radius**2).all()]
 
-    The residents' blocks come first. Visitors never meet each other, as they have met in another cell.
-    """
-    sizes = placed.groupBy("space", "cell").agg(
-        F.ceil(F.count_if(~F.col("visitor")) / tile_rows).alias("homes"),
-        F.ceil(F.count_if("visitor") / tile_rows).alias("guests"),
-    )
-    members = lookup(placed, sizes.where("homes > 0"), ["space", "cell"], "inner")
-    block = "if(visitor, homes + pmod(xxhash64(node), guests), pmod(xxhash64(node), homes)) AS block"
-    others = "explode(sequence(0, homes - 1 + if(visitor, 0, guests))) AS other"
+
+def _core_links(placed: DataFrame) -> DataFrame:
+    """The (node, links, root) of the pairs inside each core."""
+    members = placed.where(F.col("role") == _CORE)
+    cores = members.groupBy("space", "cell").agg(F.sum("copies").alias("rows"), F.min("node").alias("root"))
+    return lookup(members, cores, ["space", "cell"]).selectExpr("node", "rows - copies AS links", "root")
+
+
+def _tiled(placed: DataFrame, tile_rows: int) -> DataFrame:
+    """Deal a cell's points into blocks of one role, and send a block to a tile (low, high) with each that it meets."""
+    counts = [F.ceil(F.count_if(F.col("role") == role) / tile_rows) for role in _ROLES]
+    sizes = placed.groupBy("space", "cell").agg(F.array(*counts).alias("blocks"))
+    met = F.explode(F.get(F.lit(_MEETS), "role"))
+    members = lookup(placed, sizes, ["space", "cell"]).withColumn("met", met).where("blocks[met] > 0")
+
+    step = len(_ROLES)
+    block = f"role + {step} * pmod(xxhash64(node), blocks[role]) AS block"
+    others = f"explode(sequence(met, met + {step} * (blocks[met] - 1), {step})) AS other"
     paired = members.selectExpr("space", "cell", "node", block, others)
     return paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
 
@@ -136,7 +155,8 @@ def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _place(points: pa.RecordBatch, pivots: np.ndarray, radius: float) -> pa.RecordBatch:
     cells = points["cells"].to_numpy()
-    pivots, numbers = pivots[: cells.max()], np.arange(cells.max())
+    pivots = pivots[: cells.max()]
+    numbers = np.arange(len(pivots))
     away = _distances(_unit(_matrix(points["embedding"])), pivots)
     home = np.where(numbers < cells[:, None], away, np.inf).argmin(axis=1)
     at_home = away[np.arange(len(away)), home][:, None]
@@ -146,8 +166,9 @@ def _place(points: pa.RecordBatch, pivots: np.ndarray, radius: float) -> pa.Reco
     by_pivots = away - at_home <= 2 * radius + _SLACK
     by_plane = away**2 - at_home**2 <= 2 * radius * _distances(pivots[home], pivots) + _SLACK
     row, cell = np.nonzero(by_pivots & by_plane & (numbers <= home[:, None]))
-    placed = points.select(["space", "node"]).take(row)
-    return placed.append_column("cell", pa.array(cell)).append_column("visitor", pa.array(cell != home[row]))
+    placed = {name: points[name].take(row) for name in ("space", "node", "copies")}
+    role = np.select([cell != home[row], away[row, cell] <= radius / 2 - _SLACK], [_VISITOR, _CORE], _RESIDENT)
+    return pa.record_batch({**placed, "cell": cell, "role": role.astype(np.int32)})
 
 
 def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:

@@ -36,6 +36,21 @@ def test_pairs_across_cells_and_tiles_are_counted_once(spark):
     assert_same_rows(found, brute_force(rows, 0.99))
 
 
+def test_a_tight_group_links_with_its_fringe_as_by_brute_force(spark):
+    draw = np.random.default_rng(3)
+    spreads = np.repeat([0.001, 0.05, 0.12, 0.3], [250, 100, 100, 100])[:, None]
+    vectors = (1 + spreads * draw.normal(size=(550, 4))).tolist()
+    rows = [(number, vector, number % 2) for number, vector in enumerate(vectors + vectors[::10])]
+    found = near_duplicate_vectors(frame(spark, VECTORS, rows), 0.99, ["label"], tile_rows=30)
+    assert_same_rows(found, brute_force(rows, 0.99))
+
+
+def test_a_tight_group_too_large_for_all_its_pairs_is_counted(spark):
+    vectors = spark.range(200_000).selectExpr("id AS vec_id", "array(1D, 2D, 3 + id / 1e7) AS embedding")
+    groups = near_duplicate_vectors(vectors).groupBy("n_links", "component_id").count()
+    assert_same_rows(groups, [(199_999, 0, 200_000)])
+
+
 def test_nothing_to_compare(spark):
     assert near_duplicate_vectors(frame(spark, VECTORS, [])).count() == 0
     assert_same_rows(near_duplicate_vectors(frame(spark, VECTORS, [(4, None, 1)])), [(4, 0, 4)])
