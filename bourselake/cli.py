@@ -124,24 +124,35 @@ def follow(
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The warehouse's commands."""
+    loading = (collect_files, load_csv_path, follow, compact_table)
+    serving = (refresh_warehouse, check_warehouse, publish_warehouse, export_selection, export_jdbc)
+    functions = (*loading, *serving, *all_jobs().values())
+    return command_parser("bourselake", "A stock-exchange warehouse on Spark.", functions)
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one of the warehouse's commands."""
+    return run_command(build_parser(), argv)
+
+
+def command_parser(program: str, description: str, functions: Sequence[Callable]) -> argparse.ArgumentParser:
     """A command for each function, with an argument for each of its parameters after the session."""
-    parser = argparse.ArgumentParser(prog="bourselake", description="A stock-exchange warehouse on Spark.")
+    parser = argparse.ArgumentParser(prog=program, description=description)
     parser.add_argument("--master", help="Spark master, if spark-submit does not set it")
     parser.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder, not the screen")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    loading = (collect_files, load_csv_path, follow, compact_table)
-    serving = (refresh_warehouse, check_warehouse, publish_warehouse, export_selection, export_jdbc)
-    for function in (*loading, *serving, *all_jobs().values()):
+    for function in functions:
         text = inspect.getdoc(function)
         _add_arguments(commands.add_parser(function.__name__, help=text.splitlines()[0], description=text), function)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def run_command(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> int:
     """Run one command and show the start of its result. Returns 1 if the data failed a strict check."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("bourselake").setLevel(logging.INFO)
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(parser.parse_args(argv))
     function, master, save = (arguments.pop(name) for name in ("function", "master", "save"))
     try:
         result = function(SparkSession.getActiveSession() or build_session(master), **arguments)
