@@ -101,9 +101,14 @@ def shard_index(spark: SparkSession, source_dir: str, output_dir: str | None = N
     )
 
 
+def passage_deduplicated_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the passages that also occur anywhere else."""
+    return remove_repeated_passages(_texts(spark, source_dir), recipe.REPEATED_PASSAGE_WORDS)
+
+
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words each document loses to repeated passages, and a digest of the words that it keeps."""
-    edited = remove_repeated_passages(_texts(spark, source_dir), recipe.REPEATED_PASSAGE_WORDS)
+    edited = passage_deduplicated_texts(spark, source_dir)
     return edited.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
