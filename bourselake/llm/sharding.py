@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from bourselake.llm.corpus import boxed, unboxed
 from bourselake.llm.prefix_sums import with_total_before
 from bourselake.operators.rows import with_costly_column
+from bourselake.scratch import materialize
 
 # What a row takes in memory beside its own bytes, mostly for its part in the permutation.
 _BYTES_PER_ROW = 512
@@ -47,7 +48,7 @@ def write_shards(
     ticketed = keyed.drop("size") if tickets == count else _with_own_tickets(keyed, seed)
     scattered = ticketed.withColumn("bucket", F.pmod("ticket", F.lit(buckets)))
 
-    sizes = scattered.groupBy("bucket").agg(F.count("*").cast("int").alias("rows"))
+    sizes = materialize(scattered.groupBy("bucket").agg(F.count("*").cast("int").alias("rows")))
     starts = with_total_before(sizes, "rows", "bucket", F.shiftright("bucket", buckets.bit_length() // 2))
     plans = with_fisher_yates(starts, "rows", F.xxhash64(F.lit(seed), "bucket")).select("bucket", "before", "places")
 
