@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by an exact metric range join.
 
 On the unit sphere, a least cosine is a greatest Euclidean distance. Each vector is at home in the cell of its
-nearest pivot, and visits those lower-numbered cells in which the triangle inequality cannot rule out a
-partner. Every pair within range so meets in exactly one cell, and the cells are joined independently.
+nearest pivot. Of two partners in different cells, one lies within half the range of the border between them,
+so a vector visits the cells whose border the triangle inequality cannot put further away than that. A pair
+that meets in both its cells counts in the lower-numbered one, and the cells are joined independently.
 
 Exact copies are merged beforehand. The vectors within half the range of a pivot are the core of its cell: they
 are all within range of each other, so a big group of close copies is counted instead of compared. The rest of a
@@ -11,6 +12,7 @@ cell is cut into tiles of bounded size. A tile returns link counts and a spannin
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bourselake.llm.text import as_lists
 from bourselake.operators.components import connected_components, least_connected
 from bourselake.operators.joins import lookup
 from bourselake.scratch import materialize
@@ -25,6 +28,8 @@ from bourselake.scratch import materialize
 # Widens the replication and narrows the cores, so that rounding can neither lose nor add a pair.
 _SLACK = 1e-6
 _ROWS_PER_STEP = 512
+# A block of long vectors has fewer rows, so that it holds no more components than this.
+_BLOCK_COMPONENTS = 2**21
 # A point is in its home cell's core, elsewhere in that cell, or visiting another.
 _ROLES = _CORE, _RESIDENT, _VISITOR = range(3)
 # The roles that each is compared with. Two in the core need no comparing, and two visitors meet in another cell.
@@ -36,7 +41,7 @@ def near_duplicate_vectors(
     min_cosine: float = 0.98,
     within: Sequence[str] = (),
     max_pivots: int = 4096,
-    tile_rows: int = 1024,
+    tile_rows: int = 16_384,
 ) -> DataFrame:
     """Link the rows (vec_id, embedding) whose cosine, in double precision, is `min_cosine` or more.
 
@@ -79,8 +84,9 @@ def near_duplicate_vectors(
 
 
 def _placed_in_cells(points: DataFrame, radius: float, max_pivots: int) -> DataFrame:
-    """The (space, node, copies, cell, role) of every point's home and visits.
+    """The (space, node, copies, cell, role, home, lower_visits) of every point's home and visits.
 
+    `lower_visits` lists, in the row of a point's home, the lower-numbered cells that it visits.
     All spaces share one seeded list of pivots, and each uses as many of them as its size calls for.
     """
     wanted = F.least(F.ceil(F.sqrt(F.count("*")) / 4), F.lit(max_pivots))
@@ -100,8 +106,8 @@ def _placed_in_cells(points: DataFrame, radius: float, max_pivots: int) -> DataF
                     yield _place(alike[start : start + _ROWS_PER_STEP], fitted, radius)
 
     sized = lookup(points.select("space", "node", "copies", "embedding"), spaces, ["space"])
-    placed = sized.selectExpr("space", "node", "copies", "0L AS cell", "0 AS role")
-    return sized.mapInArrow(place, placed.schema.toNullable())
+    added = ["0L AS cell", "0 AS role", "0L AS home", "array(0L) AS lower_visits"]
+    return sized.mapInArrow(place, sized.selectExpr("space", "node", "copies", *added).schema.toNullable())
 
 
 def _apart(pivots: list[np.ndarray], radius: float) -> list[np.ndarray]:
@@ -129,7 +135,7 @@ def _tiled(placed: DataFrame, tile_rows: int) -> DataFrame:
     step = len(_ROLES)
     block = f"role + {step} * pmod(xxhash64(node), blocks[role]) AS block"
     others = f"explode(sequence(met, met + {step} * (blocks[met] - 1), {step})) AS other"
-    paired = members.selectExpr("space", "cell", "node", block, others)
+    paired = members.selectExpr("space", "cell", "node", "home", "lower_visits", block, others)
     return paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
 
 
@@ -161,25 +167,59 @@ def _place(points: pa.RecordBatch, pivots: np.ndarray, radius: float) -> pa.Reco
     home = np.where(numbers < cells[:, None], away, np.inf).argmin(axis=1)
     at_home = away[np.arange(len(away)), home][:, None]
 
-    # A partner in another cell is nearer to that pivot than to ours, which by the triangle inequality puts
-    # that pivot at most two radii further away. The way to it also crosses the plane between the two pivots.
-    by_pivots = away - at_home <= 2 * radius + _SLACK
-    by_plane = away**2 - at_home**2 <= 2 * radius * _distances(pivots[home], pivots) + _SLACK
-    row, cell = np.nonzero(by_pivots & by_plane & (numbers <= home[:, None]))
-    placed = {name: points[name].take(row) for name in ("space", "node", "copies")}
+    # The way to a partner in another cell passes a point that is equally far from both pivots. If that lies within
+    # half a radius of us, the triangle inequality puts the other pivot at most one radius further away than ours,
+    # and the plane between the pivots is no further than the point. If not, the partner visits us.
+    by_pivots = away - at_home <= radius + _SLACK
+    by_plane = away**2 - at_home**2 <= radius * _distances(pivots[home], pivots) + _SLACK
+    row, cell = np.nonzero(by_pivots & by_plane & (numbers < cells[:, None]))
     role = np.select([cell != home[row], away[row, cell] <= radius / 2 - _SLACK], [_VISITOR, _CORE], _RESIDENT)
-    return pa.record_batch({**placed, "cell": cell, "role": role.astype(np.int32)})
+
+    lower, home_rows = cell < home[row], np.flatnonzero(role != _VISITOR)
+    lower_visits = as_lists(home_rows[row[lower]], len(row), cell[lower])
+    placed = {name: points[name].take(row) for name in ("space", "node", "copies")}
+    added = {"cell": cell, "role": role.astype(np.int32), "home": home[row], "lower_visits": lower_visits}
+    return pa.record_batch(placed | added)
 
 
 def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
-    nodes, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    low, high = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
+    """The (node, links, root) of a tile's linked points."""
+    tile = tile.combine_chunks()
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for left, right, near in _pairs_in_range(tile, min_cosine):
+        near &= ~(_visit_lower_home(tile, left, right) | _visit_lower_home(tile, right, left).T)
+        links[left] += near @ copies[right]
+        links[right] += copies[left] @ near
+        one, other = np.nonzero(near & (roots[left, None] != roots[right]))
+        roots = least_connected(len(nodes), roots[left[one]], roots[right[other]])[roots]
+    return pa.table({"node": nodes, "links": links, "root": nodes[roots]}).filter(links > 0)
+
+
+def _pairs_in_range(tile: pa.Table, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """In steps of bounded size: rows of the tile's two blocks, and the matrix that marks their pairs in range.
+
+    Single precision rules out most rows, with a margin above its worst rounding error. Double precision decides.
+    """
     vectors = _scaled(_matrix(tile["embedding"]))
     squares = (vectors**2).sum(axis=1)
-    near = vectors[low] @ vectors[high].T / np.sqrt(np.outer(squares[low], squares[high])) >= min_cosine
-    left, right = np.nonzero(np.triu(near, 1) if tile["low"][0] == tile["high"][0] else near)
-    left, right = low[left], high[right]
-
-    links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
-    roots = nodes[least_connected(len(nodes), left, right)]
-    return pa.table({"node": nodes, "links": links.astype(np.int64), "root": roots}).filter(links > 0)
+    rough = (vectors / np.sqrt(squares)[:, None]).astype(np.float32)
+    min_rough = min_cosine - (vectors.shape[1] + 4) * np.finfo(np.float32).eps
+
+    blocks = (np.flatnonzero(pc.equal(tile["block"], tile[side])) for side in ("low", "high"))
+    low, high = (np.split(rows, range(_ROWS_PER_STEP, len(rows), _ROWS_PER_STEP)) for rows in blocks)
+    one_block = tile["low"][0] == tile["high"][0]
+    for left, right in combinations_with_replacement(low, 2) if one_block else product(low, high):
+        likely = rough[left] @ rough[right].T >= min_rough
+        left, right = left[likely.any(axis=1)], right[likely.any(axis=0)]
+        if len(left):
+            near = vectors[left] @ vectors[right].T / np.sqrt(np.outer(squares[left], squares[right])) >= min_cosine
+            yield left, right, near & (left[:, None] < right) if one_block else near
+
+
+def _visit_lower_home(tile: pa.Table, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Marks the pairs that also meet in a lower-numbered cell, where the row visits the other's home."""
+    visits, homes = tile["lower_visits"].take(rows), tile["home"].to_numpy()[others]
+    visited = np.zeros((len(rows), max(tile["cell"][0].as_py(), homes.max()) + 1), bool)
+    visited[pc.list_parent_indices(visits).to_numpy(), pc.list_flatten(visits).to_numpy()] = True
+    return visited[:, homes]

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from bourselake.llm import reports
 from bourselake.llm.vector_join import near_duplicate_vectors
@@ -45,6 +46,28 @@ def test_a_tight_group_links_with_its_fringe_as_by_brute_force(spark):
     assert_same_rows(found, brute_force(rows, 0.99))
 
 
+@pytest.mark.parametrize("length, min_cosine", [(2, 0.9999), (6, 0.9), (24, 0.6)])
+def test_pairs_that_meet_in_both_their_cells_are_counted_once(spark, length, min_cosine):
+    vectors = np.random.default_rng(length).normal(size=(4000, length)).astype(np.float32).astype(float)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (units @ units.T >= min_cosine).sum(axis=1) - 1
+    rows = [(number, vector, 0) for number, vector in enumerate(vectors.tolist())]
+    found = near_duplicate_vectors(frame(spark, VECTORS, rows), min_cosine)
+    assert_same_rows(found.select("vec_id", "n_links"), list(enumerate(links.tolist())))
+
+
+def test_double_precision_decides_at_the_threshold(spark):
+    draw, rows = np.random.default_rng(4), []
+    for pair in range(40):
+        one, across = np.linalg.qr(draw.normal(size=(300, 2)))[0].T
+        cosine = 0.98 + (-1e-11, 1e-11)[pair % 2]
+        other = cosine * one + math.sqrt(1 - cosine**2) * across
+        rows += [(2 * pair, one.tolist()), (2 * pair + 1, other.tolist())]
+    doubles = frame(spark, {"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())}, rows)
+    found = near_duplicate_vectors(doubles, 0.98).select("vec_id", "n_links")
+    assert_same_rows(found, [(number, number // 2 % 2) for number, _ in rows])
+
+
 def test_a_tight_group_too_large_for_all_its_pairs_is_counted(spark):
     vectors = spark.range(200_000).selectExpr("id AS vec_id", "array(1D, 2D, 3 + id / 1e7) AS embedding")
     groups = near_duplicate_vectors(vectors).groupBy("n_links", "component_id").count()
