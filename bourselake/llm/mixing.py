@@ -29,16 +29,21 @@ _STRETCHES = pa.schema(
 
 @dataclass(frozen=True)
 class Mix:
-    """`rows` are the input rows with `drawn_for`, which names a source for each time that the row is taken."""
+    """A plan and its outcome. `draws` has each input `row`, and as `drawn_for` a source for each time it is taken."""
 
-    rows: DataFrame
+    draws: DataFrame
     source_sizes: dict[Source, int]
     targets: dict[Source, float]
     flows: dict[Pattern, Counter]
 
+    @property
+    def rows(self) -> DataFrame:
+        """Each input row once, with `drawn_for`."""
+        return unboxed(self.draws, drawn_for=F.col("drawn_for"))
+
     def repeated_rows(self) -> DataFrame:
-        """The mixed corpus: each input row as often as it is taken."""
-        return self.rows.withColumn("drawn_for", F.explode("drawn_for")).drop("drawn_for")
+        """The mixed corpus: each input row, with exactly its own columns, as often as it is taken."""
+        return unboxed(self.draws.select("row", F.explode("drawn_for")))
 
 
 def mix_sources(
@@ -81,8 +86,8 @@ def mix_sources(
     ranges = _ticket_ranges(tape, sum(count for *_, count in totals), docs.sparkSession.createDataFrame(stretches))
     joined = docs.select(pattern, ticket, boxed(docs)).join(F.broadcast(ranges), "pattern", "left")
     drawn = F.filter("ranges", lambda taken: F.col("ticket").between(taken["first"], taken["last"]))
-    rows = unboxed(joined, drawn_for=F.sort_array(F.coalesce(drawn["source"], F.array())))
-    return Mix(rows, dict(source_sizes), targets, flows)
+    draws = joined.select("row", F.sort_array(F.coalesce(drawn["source"], F.array())).alias("drawn_for"))
+    return Mix(draws, dict(source_sizes), targets, flows)
 
 
 def _stretches(sizes: Mapping[Pattern, int], flows: Mapping[Pattern, Counter]) -> Iterator[dict]:
