@@ -20,6 +20,13 @@ from bourselake.scratch import materialize
 
 # What a row takes in memory beside its own bytes, mostly for its part in the permutation.
 _BYTES_PER_ROW = 512
+# By default JSON leaves out nulls and microseconds, and would spell different rows alike.
+_FULL_JSON = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
 
 def write_shards(
@@ -68,12 +75,15 @@ def write_shards(
 
 
 def _with_own_tickets(rows: DataFrame, seed: int) -> DataFrame:
-    """Tickets from whole rows, for keys that repeat. Equal rows cross this shuffle as one, and are numbered."""
-    counted = rows.groupBy("row").agg(F.count("*").alias("copies"))
-    spelt = F.to_json("row", {"ignoreNullFields": "false"})
-    hashed = counted.withColumn("digest", F.md5(spelt))
+    """Tickets from whole rows, for keys that repeat. Equal rows cross this shuffle as one, and are numbered.
+
+    Rows are equal if the SHA-256 of their JSON is. So columns may be of any type, and counting the tickets of each
+    bucket shuffles digests alone.
+    """
+    digest = F.unhex(F.sha2(F.to_json("row", _FULL_JSON), 256)).alias("digest")
+    counted = rows.groupBy(digest).agg(F.count("*").alias("copies"), F.any_value("row").alias("row"))
     # Two steps keep the arrays short however often a row is repeated.
-    coarse = hashed.selectExpr("*", "explode(sequence(0, copies - 1, 65536)) AS base")
+    coarse = counted.selectExpr("*", "explode(sequence(0, copies - 1, 65536)) AS base")
     copies = coarse.selectExpr("row", "digest", "explode(sequence(base, least(base + 65536, copies) - 1)) AS copy")
     return copies.select(F.xxhash64(F.lit(seed), "digest", "copy").alias("ticket"), "digest", "row")
 

@@ -3,6 +3,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from bourselake.scratch import materialize
@@ -11,6 +12,16 @@ from tests.support import assert_same_rows, read_rows, tuples
 
 DOCUMENTS = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
 LEAKED = prose("question", 20)
+# Further columns, named like the stages' working columns, and of types that Spark cannot sort, hash or group by.
+AWKWARD_COLUMNS = {
+    "drawn_for": "'mine'",
+    "ranges": "map('k', 1)",
+    "root": "parse_json('[1, true]')",
+    "copy": "named_struct('text', array(map(1, x'00ff')))",
+    "label": "double('nan')",
+    "position": "cast(NULL AS date)",
+    "odd `name`": "1",
+}
 
 
 def write_corpus(spark, folder, rows, labels, items):
@@ -44,6 +55,21 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert ids["sharding"] == ids["mixing"]
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
+def test_further_columns_of_any_name_and_type_pass_unchanged(spark, tmp_path, name, stage):
+    rows = [(n, prose(n)) for n in (1, 1, 2, 3, 4)]
+    folder = write_corpus(spark, tmp_path, rows, [], [(1, LEAKED)])
+    added = {column: F.expr(value) for column, value in AWKWARD_COLUMNS.items()}
+    docs = materialize(spark.read.parquet(f"{folder}/documents.parquet").withColumns(added))
+
+    def spelt(table):
+        return {row for (row,) in tuples(table.select(F.to_json(F.struct("*"))))}
+
+    kept = stage(spark, docs, folder).drop("slot", "shard")
+    assert kept.dtypes == docs.dtypes
+    assert spelt(kept) == spelt(docs) or name == "mixing" and set() < spelt(kept) < spelt(docs)
+
+
 def test_empty_tables_give_empty_shards(spark, tmp_path):
     assert_same_rows(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])), [])
 

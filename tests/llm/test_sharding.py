@@ -53,6 +53,12 @@ def test_every_row_is_written_once_in_an_order_that_only_the_seed_changes(spark,
     assert max(copies.values(), default=0) < 50
 
 
+@pytest.mark.parametrize("kind", ["timestamp", "timestamp_ntz"])
+def test_rows_of_one_key_that_differ_by_a_microsecond_stay_apart(spark, tmp_path, kind):
+    docs = spark.range(6).selectExpr("7L AS doc_id", f"cast(timestamp_micros(nullif(id % 3, 2)) AS {kind}) AS seen")
+    assert_same_rows(write_shards(docs, f"{tmp_path}/shards", 2, F.lit(0)).drop("slot", "shard"), docs)
+
+
 def test_tasks_write_few_files_that_follow_the_slots(spark, tmp_path):
     docs, results = documents(spark, [(n, f"text {n}") for n in range(800)]), []
     for buckets_per_task in (1, 100):
