@@ -6,4 +6,5 @@ Nothing else in the library depends on this package. Its operators take a table
 - A null text is an empty text. A word is a run of characters other than space, tab and ASCII line breaks.
 - A document is identified by its id and text together, so ids may be null or repeated. Null sorts first.
 - Further columns are ignored or passed on untouched; one that has the name of a result column is replaced.
+- A text is read whole however long it is, and an empty table gives an empty result with the usual columns.
 """
