@@ -58,8 +58,10 @@ def near_duplicate_vectors(
         usable &= F.isnotnull(name)
     space = F.struct(F.size("embedding"), *[F.col(name).alias(f"key_{n}") for n, name in enumerate(within)])
     rows = vectors.select("vec_id", "embedding", F.when(usable, space).alias("space"))
+    # Results find their rows again by these 128 bits, so that no vector is shuffled on the way back.
+    rows = rows.withColumn("digest", F.struct(*[F.xxhash64(F.lit(seed), "space", "embedding") for seed in (1, 2)]))
 
-    merged = rows.where("space IS NOT NULL").groupBy("space", "embedding")
+    merged = rows.where("space IS NOT NULL").groupBy("digest", "space", "embedding")
     points = merged.agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
     points = materialize(points.withColumn("node", F.monotonically_increasing_id()))
     placed = materialize(_placed_in_cells(points, math.sqrt(2 - 2 * min_cosine), max_pivots))
@@ -76,7 +78,7 @@ def near_duplicate_vectors(
     rooted = points.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
     results = lookup(rooted.join(links, "node", "left"), names, ["root"])
-    return lookup(rows, results, ["space", "embedding"]).selectExpr(
+    return lookup(rows, results, ["digest"]).selectExpr(
         "vec_id",
         "coalesce(links, 0) + coalesce(copies, 1) - 1 AS n_links",
         "coalesce(component_id, vec_id) AS component_id",
@@ -90,7 +92,7 @@ def _placed_in_cells(points: DataFrame, radius: float, max_pivots: int) -> DataF
     All spaces share one seeded list of pivots, and each uses as many of them as its size calls for.
     """
     wanted = F.least(F.ceil(F.sqrt(F.count("*")) / 4), F.lit(max_pivots))
-    spaces = points.groupBy("space").agg(wanted.alias("cells"))
+    spaces = materialize(points.groupBy("space").agg(wanted.alias("cells")))
     most = spaces.agg(F.max("cells")).first()[0] or 0
     chosen = points.orderBy(F.xxhash64("embedding")).select("embedding").limit(most).toArrow()["embedding"]
     sampled = [_unit(pivot.values.to_numpy()[None])[0] for pivot in chosen]
@@ -128,7 +130,7 @@ def _core_links(placed: DataFrame) -> DataFrame:
 def _tiled(placed: DataFrame, tile_rows: int) -> DataFrame:
     """Deal a cell's points into blocks of one role, and send a block to a tile (low, high) with each that it meets."""
     counts = [F.ceil(F.count_if(F.col("role") == role) / tile_rows) for role in _ROLES]
-    sizes = placed.groupBy("space", "cell").agg(F.array(*counts).alias("blocks"))
+    sizes = materialize(placed.groupBy("space", "cell").agg(F.array(*counts).alias("blocks")))
     met = F.explode(F.get(F.lit(_MEETS), "role"))
     members = lookup(placed, sizes, ["space", "cell"]).withColumn("met", met).where("blocks[met] > 0")
 
