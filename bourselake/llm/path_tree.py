@@ -1,16 +1,18 @@
 """The path-template tree of one host: merging branches that behave alike, and the purity of its templates."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
+# Every URL carries its template, so a group of more siblings is named by its first member and its size.
+_LISTED_NAMES = 128
+
 
 @dataclass(frozen=True)
 class TreeSettings:
     """How paths are generalised, and when a template is rejected.
 
-    A segment stays literal if at least `min_support` of the host's URLs have it at that depth, and at least
-    one in `max_branches`. A generalised path rarer than one in `max_shapes` keeps only its first segment.
-    These two shares bound a host's tree however many URLs it has.
+    A segment stays literal if at least `min_support` of the host's URLs have it at that depth. A tree of more than
+    `task_shapes` generalised paths is split into subtrees for several tasks, which changes no result.
 
     Sibling branches merge unless their shares of bad labels differ by over `merge_z` standard errors. A
     template's share is smoothed by `smoothing` imagined labels that follow the rest of its host, whose share is
@@ -18,8 +20,7 @@ class TreeSettings:
     """
 
     min_support: int = 3
-    max_branches: int = 100
-    max_shapes: int = 5_000
+    task_shapes: int = 5_000
     merge_z: float = 1.96
     smoothing: float = 4.0
     prior: float = 0.2
@@ -49,23 +50,59 @@ class _Node:
     below: _Labels = field(default_factory=_Labels)
 
 
-def templates_of(shapes: Sequence[dict], settings: TreeSettings) -> list[dict]:
-    """The `template` and `purity` for each of a host's shapes (segments, labelled, bad)."""
+def templates_of(
+    shapes: Sequence[dict], settings: TreeSettings, prefix: str = "", host: dict | None = None
+) -> list[dict]:
+    """The `template` and `purity` for each of a host's shapes (segments, labelled, bad).
+
+    If the shapes are only a subtree, `prefix` is its template and `host` has the host's totals (labelled, bad).
+    """
     root = _Node()
     for number, shape in enumerate(shapes):
         _insert(root, number, shape["segments"], _Labels(shape["labelled"], shape["bad"]))
+    total = _Labels(host["labelled"], host["bad"]) if host else root.below
 
     def smoothed(bad: int, count: int, expected: float) -> float:
         return (bad + settings.smoothing * expected) / (count + settings.smoothing)
 
     judged = {}
-    for template, node in _merged_templates(root, settings.merge_z):
-        elsewhere = smoothed(root.below.bad - node.here.bad, root.below.count - node.here.count, settings.prior)
+    for template, node in _merged_templates(root, prefix, settings.merge_z):
+        elsewhere = smoothed(total.bad - node.here.bad, total.count - node.here.count, settings.prior)
         verdict = {"template": template, "purity": smoothed(node.here.bad, node.here.count, elsewhere)}
         judged |= dict.fromkeys(node.shapes, verdict)
     return [judged[number] for number in range(len(shapes))]
 
 
+def sibling_groups(siblings: Iterable[tuple[str, Iterable[dict]]], z: float) -> Iterator[dict]:
+    """Merge labelled siblings as `templates_of` does, but holding only the counts of the group that is growing.
+
+    They come in order of their bad share, each with its counts (place, labelled, bad). Gives every `name` with
+    the `first` of its group. That one also has the group's name in a template, as `title`.
+    """
+    names, size, held = [], 0, {}
+    for name, rows in siblings:
+        own = {row["place"]: _Labels(row["labelled"], row["bad"]) for row in rows}
+        if size and not any(held[place].differ(labels, z) for place, labels in own.items() if place in held):
+            for place, labels in own.items():
+                held[place] = held.get(place, _Labels()) + labels
+            size += 1
+            if size <= _LISTED_NAMES:
+                names.append(name)
+            yield {"name": name, "first": names[0], "title": None}
+            continue
+        if size:
+            yield {"name": names[0], "first": names[0], "title": _title(names, size)}
+        names, size, held = [name], 1, own
+    if size:
+        yield {"name": names[0], "first": names[0], "title": _title(names, size)}
+
+
+def _title(names: Sequence[str], size: int) -> str:
+    if size > _LISTED_NAMES:
+        return f"({names[0]}|+{size - 1} more)"
+    return names[0] if size == 1 else f"({'|'.join(sorted(names))})"
+
+
 def _insert(node: _Node, shape: int, segments: Sequence[str], labels: _Labels) -> None:
     node.below += labels
     for segment in segments:
@@ -75,16 +112,15 @@ def _insert(node: _Node, shape: int, segments: Sequence[str], labels: _Labels) -
     node.shapes.append(shape)
 
 
-def _merged_templates(root: _Node, z: float) -> Iterator[tuple[str, _Node]]:
+def _merged_templates(root: _Node, prefix: str, z: float) -> Iterator[tuple[str, _Node]]:
     """Merge siblings from the root downwards, and give every node at which paths end with its template."""
-    waiting = [("", root)]
+    waiting = [(prefix, root)]
     while waiting:
         template, node = waiting.pop()
         if node.shapes:
             yield template or "/", node
         for names, child in _merged_siblings(node.children, z):
-            name = names[0] if len(names) == 1 else f"({'|'.join(sorted(names))})"
-            waiting.append((f"{template}/{name}", child))
+            waiting.append((f"{template}/{_title(names, len(names))}", child))
 
 
 def _merged_siblings(children: dict[str, _Node], z: float) -> list[tuple[list[str], _Node]]:

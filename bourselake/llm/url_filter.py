@@ -1,11 +1,14 @@
 """Judging URLs by explicit rules, and otherwise by the path templates of their host.
 
 Spark turns the variable segments of paths into wildcards and counts labels for each resulting shape. A host's
-shapes, which are bounded in number, form its template tree.
+shapes form its template tree. A large tree is merged in Spark, level by level, until each subtree fits a task.
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -13,13 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bourselake.llm.corpus import boxed, unboxed
-from bourselake.llm.path_tree import TreeSettings, templates_of
+from bourselake.llm.path_tree import TreeSettings, sibling_groups, templates_of
 from bourselake.operators.joins import lookup
 from bourselake.scratch import materialize
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # Hexadecimal ids and UUIDs: eight or more such characters, with both a digit and a letter among them.
 _OPAQUE_ID = r"(?i)^(?=.*[0-9])(?=.*[a-f])[0-9a-f-]{8,}\z"
+# A merged node's key. `branch` is the path to it through the first member of each group of siblings.
+_SUBTREE = ["host", "branch"]
+_MEMBER = [*_SUBTREE, "name", "first", "title"]
 
 
 class Rule(NamedTuple):
@@ -89,13 +95,11 @@ def _segments(path: Column) -> Column:
 
 
 def _shapes(spellings: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Give each spelling its `segments`, with `*` for what is rare at its depth and `**` for a rare remainder."""
-    hosts = spellings.groupBy("host").agg(F.sum("urls").alias("host_urls"))
-    parts = lookup(spellings, hosts, ["host"]).withColumn("path_id", F.md5(F.array_join("spelling", "/")))
-    steps = parts.select("host", "path_id", "urls", "host_urls", F.posexplode("spelling").alias("depth", "segment"))
-    support = steps.groupBy("host", "host_urls", "depth", "segment").agg(F.sum("urls").alias("support"))
-    enough = F.greatest(F.lit(settings.min_support), F.col("host_urls") / settings.max_branches)
-    common = support.where(F.col("support") >= enough).select("host", "depth", "segment")
+    """Give each spelling its `segments`, with `*` for what too few URLs have at that depth."""
+    parts = spellings.withColumn("path_id", F.md5(F.array_join("spelling", "/")))
+    steps = parts.select("host", "path_id", "urls", F.posexplode("spelling").alias("depth", "segment"))
+    support = steps.groupBy("host", "depth", "segment").agg(F.sum("urls").alias("support"))
+    common = support.where(F.col("support") >= settings.min_support).select("host", "depth", "segment")
     literal = lookup(steps, common, common.columns, "left_semi")
     depths = literal.groupBy("host", "path_id").agg(F.collect_list("depth").alias("depths"))
 
@@ -103,22 +107,83 @@ def _shapes(spellings: DataFrame, settings: TreeSettings) -> DataFrame:
         return F.when(F.array_contains("depths", depth), segment).otherwise("*")
 
     joined = parts.join(depths, ["host", "path_id"], "left")
-    shaped = materialize(joined.withColumn("segments", F.transform("spelling", kept)).drop("path_id", "depths"))
-    sizes = shaped.groupBy("host", "segments").agg(F.sum("urls").alias("shape_urls"))
-    rare = (F.col("shape_urls") * settings.max_shapes < F.col("host_urls")) & (F.size("segments") > 1)
-    folded = F.when(rare, F.array(F.get("segments", 0), F.lit("**"))).otherwise(F.col("segments"))
-    return lookup(shaped, sizes, ["host", "segments"]).withColumn("segments", folded)
+    return materialize(joined.withColumn("segments", F.transform("spelling", kept)).drop("path_id", "depths"))
 
 
 def _templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     """The `template` and `purity` of each host's distinct `segments`."""
 
-    def grow_trees(hosts: pa.Array) -> pa.Array:
+    def grow_trees(subtrees: pa.Array, prefixes: pa.Array, totals: pa.Array) -> pa.Array:
         judged = pa.list_(pa.struct({"template": pa.string(), "purity": pa.float64()}))
-        return pa.array([templates_of(leaves.as_py(), settings) for leaves in hosts], judged)
-
-    leaves = shapes.groupBy("host", "segments").agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
-    hosts = leaves.groupBy("host").agg(F.collect_list(F.struct("segments", "labelled", "bad")).alias("leaves"))
+        trees = zip(subtrees, prefixes.to_pylist(), totals.to_pylist())
+        return pa.array([templates_of(tree.as_py(), settings, prefix, host) for tree, prefix, host in trees], judged)
+
+    placed = _in_subtrees(_label_totals(shapes, "host", "segments"), settings)
+    leaves = _label_totals(placed, *_SUBTREE, "prefix", "rest")
+    leaf = F.struct(F.col("rest").alias("segments"), "labelled", "bad")
+    subtrees = leaves.groupBy(*_SUBTREE, "prefix").agg(F.collect_list(leaf).alias("leaves"))
+    hosts = _label_totals(shapes, "host").select("host", F.struct("labelled", "bad").alias("totals"))
     judge = F.arrow_udf(grow_trees, "array<struct<template: string, purity: double>>")
-    trees = hosts.select("host", "leaves.segments", judge("leaves").alias("judged"))
-    return trees.select("host", F.inline(F.arrays_zip("segments", "judged"))).select("host", "segments", "judged.*")
+    grown = {"rest": F.col("leaves.segments"), "judged": judge("leaves", "prefix", "totals")}
+    trees = lookup(subtrees, hosts, ["host"]).withColumns(grown)
+    verdicts = trees.select(*_SUBTREE, F.inline(F.arrays_zip("rest", "judged")))
+    return lookup(placed, verdicts, [*_SUBTREE, "rest"]).select("host", "segments", "judged.*")
+
+
+def _label_totals(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
+
+
+def _in_subtrees(leaves: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Put each leaf in a subtree that fits a task: its `branch`, its template `prefix`, and the `rest` of the path."""
+    waiting = materialize(leaves.withColumns({"branch": F.lit(""), "prefix": F.lit(""), "rest": F.col("segments")}))
+    placed = []
+    while True:
+        sizes = waiting.groupBy(*_SUBTREE).agg(F.count_distinct("rest").alias("shapes"))
+        large = sizes.where(F.col("shapes") > settings.task_shapes)
+        if large.isEmpty():
+            return reduce(DataFrame.unionByName, placed, waiting)
+        marked = materialize(lookup(waiting, large, _SUBTREE))
+        goes_on = F.isnotnull("shapes") & (F.size("rest") > 0)
+        placed.append(marked.where(~goes_on).drop("shapes"))
+        waiting = materialize(_one_level_down(marked.where(goes_on), settings.merge_z).select(waiting.columns))
+
+
+def _one_level_down(leaves: DataFrame, z: float) -> DataFrame:
+    """Merge the children of each subtree's root, and move the leaves into the subtrees that result."""
+    named = leaves.withColumns({"name": F.get("rest", 0), "rest": F.slice("rest", 2, F.size("rest"))})
+    ordered = _deciding_counts(named).repartition(*_SUBTREE).sortWithinPartitions(*_SUBTREE, "share", "name")
+    schema = ", ".join(f"{name} string" for name in _MEMBER)
+    members = materialize(ordered.mapInArrow(partial(_merge_siblings, z), schema))
+    titles = members.where("name = first").drop("name")
+    grouped = lookup(lookup(named, members.drop("title"), [*_SUBTREE, "name"]), titles, [*_SUBTREE, "first"])
+    branch = F.concat_ws("/", "branch", F.coalesce("first", "name"))
+    return grouped.withColumns({"branch": branch, "prefix": F.concat_ws("/", "prefix", F.coalesce("title", "name"))})
+
+
+def _deciding_counts(leaves: DataFrame) -> DataFrame:
+    """Each labelled sibling's bad `share`, and its labels in all and at each `place` where siblings disagree.
+
+    A place is all that lies under a path or, with a closing slash, all that ends there. Where the siblings that
+    reach a place have equal shares, the z-test cannot part them.
+    """
+    steps = F.concat(F.array(F.lit("")), "rest", F.array(F.lit("")))
+    places = F.transform(steps, lambda _, depth: F.array_join(F.slice(steps, 1, depth + 1), "/"))
+    reached = leaves.where("labelled > 0").withColumn("place", F.explode(places))
+    counts = materialize(_label_totals(reached, *_SUBTREE, "name", "place"))
+    share = F.col("bad") / F.col("labelled")
+    compared = counts.groupBy(*_SUBTREE, "place").agg((F.min(share) < F.max(share)).alias("unequal"))
+    deciding = compared.where("unequal OR place = ''").drop("unequal")
+    shares = counts.where("place = ''").select(*_SUBTREE, "name", share.alias("share"))
+    return lookup(lookup(counts, deciding, deciding.columns, "left_semi"), shares, [*_SUBTREE, "name"])
+
+
+def _merge_siblings(z: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = (row for batch in batches for row in batch.to_pylist())
+    members = (
+        dict(zip(_SUBTREE, subtree), **member)
+        for subtree, rows in groupby(counts, itemgetter(*_SUBTREE))
+        for member in sibling_groups(groupby(rows, itemgetter("name")), z)
+    )
+    while some := list(islice(members, 10_000)):
+        yield pa.RecordBatch.from_pylist(some, pa.schema(dict.fromkeys(_MEMBER, pa.string())))
