@@ -4,6 +4,7 @@ Texts are read as tokens without case or punctuation, in which numbers, names an
 placeholders. Windows of these templates are hash-joined with the benchmark's. The windows that align a
 document with an item then tell what stands in each slot: the document is the item with other parameters if
 every value is replaced by one and the same value throughout, and different names stay different.
+Arithmetic signs between operands are fixed text like words; elsewhere they are punctuation.
 
 A Bloom filter of bounded size keeps nearly all corpus windows out of the join. A benchmark that outgrows it
 lets more windows through, and the result stays the same.
@@ -14,6 +15,7 @@ have one form if they have the same template and repeat their values in the same
 """
 
 import re
+import string
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
@@ -32,6 +34,7 @@ from bourselake.llm.text import (
     bounds_of,
     expand_words,
     members_of,
+    run_starts,
     text_function,
     window_hashes,
 )
@@ -40,7 +43,13 @@ from bourselake.scratch import materialize
 
 # A token's code is a hash of its lower-case text, with one of these kinds in the two lowest bits.
 _WORD, _NUMBER, _NAME, _UNIT = range(4)
-_TOKEN = re.compile(r"\d+(?:[.,:/]\d+)*|[^\W\d_]+|[%$€£¥°]")
+# A hyphen that follows a word and doubled asterisks are never arithmetic.
+_TOKEN = re.compile(r"\d+(?:[.,:/]\d+)*|[^\W\d_]+|[%$€£¥°+−–×·/÷^=<>≤≥]|(?<![^\W\d_]{2})-|(?<!\*)\*(?!\*)")
+# Signs are words with the lowest codes, one for all spellings of each.
+_SIGNS = {sign: n << 2 for n, signs in enumerate("+ -−– *×· /÷ ^ = < > ≤ ≥".split(), 1) for sign in signs}
+_LAST_SIGN = max(_SIGNS.values())
+# What can stand beside a sign, other than a number.
+_OPERANDS = string.ascii_lowercase + "%$€£¥°"
 
 # English numbers that are written out.
 _NUMBER_WORDS = """
@@ -82,13 +91,11 @@ def benchmark_matches(
     would begin), `verbatim` (some window is the same token for token), `changed_slots` (distinct
     replacements), `consistent`, and `leak`, which is verbatim or consistent.
 
-    Items shorter than `window` must match whole, and those under `min_tokens`, null and empty ones too, match
-    nothing. A window that is mostly placeholders must match verbatim. Every document with a leak gets a row that
-    says so, but an item may go unnamed where a lesser one has the same windows.
+    Items shorter than `window` must match whole. Those under `min_tokens`, null and empty ones too, match nothing
+    unless they hold arithmetic. A window that is mostly placeholders must match verbatim. Every document with a leak
+    gets a row that says so, but an item may go unnamed where a lesser one has the same windows.
     """
-    describe = text_function(_lengths_and_forms, "struct<length: bigint, form: bigint>")
-    described = benchmark.select("item_id", "text", describe("text").alias("about"))
-    items = described.where(F.col("about.length") >= min(min_tokens, window)).select("item_id", "about.form", "text")
+    items = _items(benchmark, min(min_tokens, window))
     index = materialize(_windows_of(items, window).groupBy("key").agg(F.min("item").alias("item")))
 
     suspects = materialize(_suspect_windows(docs, index, window, max_filter_bits))
@@ -125,6 +132,14 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, m
     return without_documents(docs, benchmark_matches(docs, benchmark, window, min_tokens).where("leak"))
 
 
+def _items(benchmark: DataFrame, min_tokens: int) -> DataFrame:
+    """The items (item_id, form, text) that are distinctive enough to be looked for."""
+    describe = text_function(_descriptions, "struct<length: bigint, signs: bigint, form: bigint>")
+    described = benchmark.select("item_id", "text", describe("text").alias("about"))
+    distinctive = (F.col("about.length") >= min_tokens) | (F.col("about.signs") > 0)
+    return described.where(distinctive).select("item_id", "about.form", "text")
+
+
 def _windows_of(items: DataFrame, window: int) -> DataFrame:
     """The `key` of each window of `items`, with its origin and tokens as `item`."""
     cut = text_function(partial(_item_windows, window), _WINDOWS)
@@ -194,6 +209,8 @@ def _passing(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _token_code(token: str) -> int:
+    if token in _SIGNS:
+        return _SIGNS[token]
     folded = token.casefold()
     by_shape = _NUMBER if token[0].isdigit() else _NAME if token.istitle() and len(token) > 1 else _WORD
     return xxhash.xxh3_64_intdigest(folded.encode()) & ~3 | _LISTED_KINDS.get(folded, by_shape)
@@ -207,13 +224,29 @@ def _tokens(texts: pa.Array, memo: dict) -> tuple[np.ndarray, np.ndarray]:
     """The codes of all tokens, and the bounds of each text in them."""
     words = Words(texts)
     coded = expand_words(words.values, _word_codes, np.uint64, memo)
-    return coded.flatten().to_numpy(), coded.offsets.to_numpy()[words.bounds]
+    return _without_stray_signs(coded.flatten().to_numpy(), coded.offsets.to_numpy()[words.bounds])
+
+
+def _without_stray_signs(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Drop each run of signs that does not stand between two operands of one text, such as bullets and dashes."""
+    signs = np.flatnonzero(codes <= _LAST_SIGN)
+    if not len(signs):
+        return codes, bounds
+    opens = run_starts(signs - np.arange(len(signs)))
+    run, owner = np.cumsum(opens) - 1, np.searchsorted(bounds, signs, "right") - 1
+    before = signs[opens][run] - 1
+    after = before + 1 + np.bincount(run)[run]
+    sides = codes.take([before, after], mode="clip")
+    operands = (sides & np.uint64(3) == _NUMBER) | np.isin(sides, np.fromiter(map(_token_code, _OPERANDS), np.uint64))
+    stray = signs[(before < bounds[owner]) | (after >= bounds[owner + 1]) | ~operands.all(axis=0)]
+    return np.delete(codes, stray), bounds - np.searchsorted(stray, bounds)
 
 
-def _lengths_and_forms(texts: pa.Array) -> pa.Array:
+def _descriptions(texts: pa.Array) -> pa.Array:
     codes, bounds = _tokens(texts, {})
     forms = np.fromiter((_form(codes[start:end]) for start, end in pairwise(bounds)), np.uint64)
-    return as_structs(length=np.diff(bounds), form=forms.view(np.int64))
+    signs = np.diff(bounds_of(codes <= _LAST_SIGN)[bounds])
+    return as_structs(length=np.diff(bounds), signs=signs, form=forms.view(np.int64))
 
 
 def _form(codes: np.ndarray) -> int:

@@ -50,6 +50,24 @@ def test_copies_and_consistent_rewrites_are_flagged_and_nothing_else(spark):
     assert_same_rows(flags, expected + [(doc_id, False, 0, None, False) for doc_id, _ in odd_rows()])
 
 
+def test_short_and_number_heavy_sums_are_found_by_their_signs(spark):
+    # Made-up questions, and made-up texts that quote them.
+    items = [(1, "What is 12 + 34 * 56 - 7?"), (2, "What is 17 * 23?"), (3, "Ann walks twenty five miles a day")]
+    cases = [
+        ("- Quiz: what is 5+6*8-9?", 1, True),
+        ("What is 17 * 23?", 2, False),
+        ("* What is **17** × **23**? -", 2, False),
+        ("4 friends ask: what is 3 * 4", 2, True),
+        ("Ann - walks twenty-five miles / a day", 3, False),
+        ("What is 5 - 6 - 8 + 9?", None, False),
+        ("What is 17 + 23?", None, False),
+    ]
+    docs = documents(spark, [(n, text) for n, (text, *_) in enumerate(cases)], partitions=1)
+    flags = flag_contaminated(docs, frame(spark, ITEMS, items)).select("doc_id", "item_id", "reparameterised")
+    assert_same_rows(flags, [(n, *case[1:]) for n, case in enumerate(cases)])
+    assert_same_rows(drop_contaminated(docs, frame(spark, ITEMS, items)).select("doc_id"), [(5,), (6,)])
+
+
 def test_a_full_filter_changes_nothing(spark):
     docs, benchmark = documents(spark, ROWS), frame(spark, ITEMS, BENCHMARK)
     leaks = benchmark_matches(docs, benchmark, max_filter_bits=64).where("leak").select("doc.doc_id").distinct()
