@@ -12,6 +12,9 @@ lets more windows through, and the result stays the same.
 A window that several items share is first put down to the least of them, so the join does not multiply documents
 by items. Only a document that fits a template but no item's slots is then held against every form of item. Items
 have one form if they have the same template and repeat their values in the same slots.
+
+To count and name the items, windows and forms that belong to the same items make one class. Documents are matched
+with classes, and each distinct set of classes is joined to their members once.
 """
 
 import re
@@ -23,7 +26,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bourselake.llm.corpus import keyed_texts, without_documents
@@ -80,10 +83,15 @@ _LISTED_KINDS = {
 
 _WINDOWS = "array<struct<key: bigint, start: bigint, tokens: array<bigint>>>"
 _FILTER_BITS_PER_KEY = 512
+_MAX_FILTER_BITS = 2**28
 
 
 def benchmark_matches(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, min_tokens: int = 6, max_filter_bits: int = 2**28
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    min_tokens: int = 6,
+    max_filter_bits: int = _MAX_FILTER_BITS,
 ) -> DataFrame:
     """One row for each alignment of a document with an item of `benchmark` (item_id, text).
 
@@ -102,28 +110,37 @@ def benchmark_matches(
     aligned = materialize(_alignments(lookup(suspects, index, ["key"], "inner")))
     undecided = materialize(aligned.groupBy("doc").agg(F.bool_or("leak").alias("leak")).where("NOT leak").drop("leak"))
 
-    forms = items.groupBy("form").agg(F.min(F.struct("item_id", "text")).alias("least")).select("form", "least.*")
-    retried = suspects.join(undecided, "doc", "left_semi").distinct().join(_windows_of(forms, window), "key")
-    return aligned.join(undecided, "doc", "left_anti").unionByName(_alignments(retried))
+    retried = suspects.join(undecided, "doc", "left_semi").distinct().join(_windows_of(_forms(items), window), "key")
+    return aligned.join(undecided, "doc", "left_anti").unionByName(_alignments(retried)).drop("form")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, min_tokens: int = 6) -> DataFrame:
-    """A row for each input row: `doc_id`, `contaminated`, `n_items`, the least `item_id`, `reparameterised`.
+    """A row for each input row: `doc_id`, `contaminated`, `n_items`, the closest `item_id`, `reparameterised`.
 
-    The last tells that some leak has other values in its slots. Null, empty and short texts are clean.
+    Every leaked item counts, whatever it shares with others. The closest is one that is quoted whole, or else has the
+    most verbatim windows, and of several the least. It is reparameterised if it is not quoted whole and has other
+    values in its slots. Null, empty and short texts are clean.
     """
-    leaks = benchmark_matches(docs, benchmark, window, min_tokens).where("leak")
-    found = leaks.groupBy("doc").agg(
-        F.count_distinct(F.struct("item_id")).alias("n_items"),
-        F.min("item_id").alias("item_id"),
-        F.max("changed_slots").alias("changed_slots"),
-    )
+    items = materialize(_items(benchmark, min(min_tokens, window)))
+    windows = materialize(_windows_of(items, window))
+    index = windows.dropDuplicates(["key"])
+    suspects = _suspect_windows(docs, index, window, _MAX_FILTER_BITS)
+    passages = materialize(_passages(lookup(suspects, index, ["key"], "left_semi")))
+    hits = materialize(passages.dropDuplicates(["passage"]).select(F.col("passage").alias("doc"), F.inline("windows")))
+
+    rewrites = _alignments(hits.join(_windows_of(_forms(items), window, literal=False), "key")).where("consistent")
+    closest = materialize(_closest_items(hits, rewrites, windows))
+    by_item = windows.withColumn("item_id", F.col("item.item_id"))
+    aligned = _alignments(lookup(hits.join(closest, "doc"), by_item, ["key", "item_id"], "inner"))
+    changes = aligned.where("leak").groupBy("doc").agg(F.max("changed_slots").alias("changed_slots"))
+    judged = closest.join(changes, "doc").withColumnRenamed("doc", "passage")
+    found = lookup(passages.select("doc", "passage"), judged, ["passage"], "inner")
     return lookup(keyed_texts(docs).select("doc"), found, ["doc"]).selectExpr(
         "doc.doc_id",
         "n_items IS NOT NULL AS contaminated",
         "coalesce(n_items, 0) AS n_items",
         "item_id",
-        "coalesce(changed_slots > 0, false) AS reparameterised",
+        "coalesce(changed_slots > 0 AND NOT whole, false) AS reparameterised",
     )
 
 
@@ -140,11 +157,57 @@ def _items(benchmark: DataFrame, min_tokens: int) -> DataFrame:
     return described.where(distinctive).select("item_id", "about.form", "text")
 
 
-def _windows_of(items: DataFrame, window: int) -> DataFrame:
-    """The `key` of each window of `items`, with its origin and tokens as `item`."""
-    cut = text_function(partial(_item_windows, window), _WINDOWS)
-    windows = items.select("item_id", "form", F.inline(cut("text")))
-    return windows.select("key", F.struct("item_id", "form", "start", "tokens").alias("item"))
+def _forms(items: DataFrame) -> DataFrame:
+    """The least item of each form."""
+    return items.groupBy("form").agg(F.min(F.struct("item_id", "text")).alias("least")).select("form", "least.*")
+
+
+def _windows_of(items: DataFrame, window: int, literal: bool = True) -> DataFrame:
+    """The `key` of each window of `items`, with its origin and tokens as `item`. Only templates, unless `literal`."""
+    cut = text_function(partial(_item_windows, window, literal), _WINDOWS)
+    windows = items.select("item_id", "form", F.xxhash64("text").alias("text_hash"), F.inline(cut("text")))
+    return windows.select("key", F.struct("item_id", "form", "start", "tokens", "text_hash").alias("item"))
+
+
+def _passages(hits: DataFrame) -> DataFrame:
+    """Each document's `windows`, counted from the first, and their hash `passage`, which equal quotations share."""
+    listed = F.sort_array(F.collect_set(F.struct("start", "key", "tokens")))
+    gathered = hits.groupBy("doc").agg(listed.alias("windows"), F.min("start").alias("origin"))
+    moved = F.transform("windows", lambda hit: hit.withField("start", hit["start"] - F.col("origin")))
+    return gathered.select("doc", moved.alias("windows")).withColumn("passage", F.xxhash64("windows"))
+
+
+def _closest_items(hits: DataFrame, rewrites: DataFrame, windows: DataFrame) -> DataFrame:
+    """For each `doc` with a leak, `n_items`, the closest `item_id` and whether that is quoted `whole`.
+
+    An item has leaked if the document shows one of its traits: its form, or the spelling of one of its windows.
+    """
+
+    def spelling(tokens: str) -> Column:
+        return F.xxhash64(F.transform(tokens, lambda code: F.shiftright(code, 2))).alias("trait")
+
+    spelt = windows.select("item.item_id", "item.text_hash", spelling("item.tokens"), F.lit(1).alias("quotes"))
+    traits = spelt.union(windows.select("item.item_id", "item.text_hash", "item.form", F.lit(0))).distinct()
+    owners = F.bit_xor(F.xxhash64("item_id", "text_hash")).over(Window.partitionBy("trait"))
+    n_windows = F.sum("quotes").over(Window.partitionBy("item_id", "text_hash"))
+    classed = materialize(traits.withColumns({"class": owners, "n_windows": n_windows}))
+    classes, members = classed.select("trait", "class", "quotes").distinct(), classed.drop("trait", "quotes").distinct()
+
+    shown = hits.select("doc", spelling("tokens")).union(rewrites.select("doc", "form")).distinct()
+    met = lookup(shown, classes, ["trait"], "inner").groupBy("doc", "class").agg(F.sum("quotes").alias("quotes"))
+    listed = met.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("class", "quotes"))).alias("classes"))
+    profiles = materialize(listed.withColumn("profile", F.xxhash64("classes")))
+
+    named = profiles.dropDuplicates(["profile"]).select("profile", F.inline("classes")).join(members, "class")
+    leaks = named.groupBy("profile", "item_id", "text_hash", "n_windows").agg(F.sum("quotes").alias("quotes"))
+    whole = F.col("quotes") == F.col("n_windows")
+    distance = F.struct(~whole, F.when(whole, 0).otherwise(-F.col("quotes")), F.isnull("item_id"), "item_id")
+    judged = leaks.groupBy("profile").agg(
+        F.count_distinct(F.struct("item_id")).alias("n_items"),
+        F.min_by("item_id", distance).alias("item_id"),
+        F.bool_or(whole).alias("whole"),
+    )
+    return lookup(profiles.drop("classes"), judged, ["profile"]).drop("profile")
 
 
 def _suspect_windows(docs: DataFrame, index: DataFrame, window: int, max_filter_bits: int) -> DataFrame:
@@ -185,7 +248,7 @@ def _alignments(hits: DataFrame) -> DataFrame:
     names = F.filter("slots", lambda pair: kind(pair["was"]) == _NAME)
     consistent = all_differ(F.col("slots.was")) & all_differ(names["now"])
     verdicts = {"changed_slots": F.size(F.filter("slots", changed)), "consistent": consistent}
-    return aligned.withColumns(verdicts).withColumn("leak", F.expr("verbatim OR consistent")).drop("form", "slots")
+    return aligned.withColumns(verdicts).withColumn("leak", F.expr("verbatim OR consistent")).drop("slots")
 
 
 def _bloom_filter(index: DataFrame, size: int) -> np.ndarray:
@@ -263,7 +326,7 @@ def _keys(codes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     return window_hashes(np.where(kinds == _WORD, codes, kinds), width), window_hashes(codes >> np.uint64(2), width)
 
 
-def _item_windows(window: int, texts: pa.Array) -> pa.Array:
+def _item_windows(window: int, literal: bool, texts: pa.Array) -> pa.Array:
     codes, bounds = _tokens(texts, {})
     widths, words_before = np.minimum(np.diff(bounds), window), bounds_of(codes & np.uint64(3) == _WORD)
     found = []
@@ -271,7 +334,9 @@ def _item_windows(window: int, texts: pa.Array) -> pa.Array:
         templates, literals = _keys(codes, width)
         starts = np.flatnonzero(np.repeat(widths == width, np.diff(bounds))[: len(literals)])
         wordy = starts[2 * (words_before[starts + width] - words_before[starts]) >= width]
-        found += [(width, wordy, templates[wordy]), (width, starts, literals[starts])]
+        found.append((width, wordy, templates[wordy]))
+        if literal:
+            found.append((width, starts, literals[starts]))
     return _window_lists(codes, bounds, found)
 
 

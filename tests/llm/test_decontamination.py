@@ -80,6 +80,16 @@ def test_items_of_one_template_do_not_multiply_the_matches(spark):
     assert_same_rows(matches.select("item_id", "leak"), [(1, True), (201, True)])
 
 
+def test_all_items_of_one_template_count_and_the_quoted_one_is_named(spark):
+    items = [(n, QUESTION.format("Tom", "Ann", n, 1, "miles")) for n in range(1, 300)]
+    rewrite = QUESTION.format("Priya", "Luis", 8, 2, "km")
+    rows = [(1, items[200][1]), (2, f"{prose(1)} {items[200][1]}"), (3, rewrite), (4, f"{rewrite} {items[6][1]}")]
+    # Item 1 has the same number twice, so it does not become the rewrite.
+    expected = [(1, 299, 201, False), (2, 299, 201, False), (3, 298, 2, True), (4, 299, 7, False)]
+    flags = flag_contaminated(documents(spark, rows), frame(spark, ITEMS, items))
+    assert_same_rows(flags.drop("contaminated"), expected)
+
+
 @pytest.mark.parametrize("first, second", [(1, 2), (None, None)])
 def test_an_item_is_not_hidden_by_one_that_fills_its_template_differently(spark, first, second):
     def asking_about(name, *values):
