@@ -3,8 +3,7 @@
 A line that occurs once is in no repeated run, so it only separates stretches of recurring lines. Equal
 stretches enter the suffix array once, which keeps groups of copied documents out of it. Suffixes that begin
 with the same run are neighbours there: each interval of long common prefixes lists every place of one run,
-and all but its earliest are later copies. Where one line makes a run, these intervals are simply the groups of
-equal lines, so the suffixes need no sorting.
+and all but its earliest are later copies.
 """
 
 from itertools import compress
@@ -38,7 +37,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     texts = keyed_texts(docs)
     line_ids = text_function(_line_ids, "array<bigint>")
     lines = materialize(texts.select("doc", F.posexplode(line_ids("text")).alias("line", "line_id")))
-    copies = _copied_lines(lines) if min_lines == 1 else _copied_runs(lines, min_lines)
+    copies = _copied_runs(lines, min_lines)
 
     by_document = copies.groupBy("doc").agg(F.collect_list(F.array("line", F.expr("line + length"))).alias("spans"))
     delete = text_function(_delete, "struct<text: string, n_lines: bigint, n_removed: bigint>")
@@ -46,14 +45,6 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     return edited.select("doc_id", "edited.*")
 
 
-def _copied_lines(lines: DataFrame) -> DataFrame:
-    """Every line (doc, line, length) that also stands at an earlier place."""
-    placed = lines.select("line_id", F.struct("doc", "line").alias("place"))
-    firsts = placed.groupBy("line_id").agg(F.min("place").alias("first_place"), F.count("*").alias("count"))
-    again = lookup(placed, firsts.where("count > 1"), ["line_id"], "inner").where("place != first_place")
-    return again.selectExpr("place.*", "1 AS length")
-
-
 def _copied_runs(lines: DataFrame, min_lines: int) -> DataFrame:
     """The runs (doc, line, length) of `min_lines` or more lines that also start at an earlier place."""
     stretches = materialize(_recurring_stretches(lines, min_lines))

@@ -1,10 +1,11 @@
 import os
 import random
+from unittest import mock
 
 import pyarrow as pa
 import pytest
 
-from bourselake.llm import recipe
+from bourselake.llm import line_runs, recipe
 from bourselake.llm.line_runs import remove_repeated_lines
 from bourselake.llm.suffix_array import suffix_array
 from tests.llm.corpora import documents, odd_rows, prose
@@ -69,6 +70,13 @@ def test_the_recipe_deletes_a_frequent_lone_line_and_a_copied_one_line_document(
     assert_same_rows(remove_repeated_lines(documents(spark, rows), recipe.MIN_REPEATED_LINES), expected)
 
 
+def test_runs_of_one_line_are_found_in_the_suffix_array(spark):
+    docs = documents(spark, [(1, "menu\nlogin\nstory"), (2, "login\nmenu")])
+    with mock.patch.object(line_runs, "suffix_array", wraps=suffix_array) as sort:
+        assert_same_rows(remove_repeated_lines(docs, min_lines=1), [(1, "menu\nlogin\nstory", 3, 0), (2, "", 2, 2)])
+    assert [call.args[0].count() for call in sort.call_args_list] == [4]
+
+
 @pytest.mark.parametrize("rows, expected", [([], []), ([(1, None)], [(1, "", 0, 0)])])
 def test_nothing_to_read(spark, rows, expected):
     assert_same_rows(remove_repeated_lines(documents(spark, rows)), expected)
