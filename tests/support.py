@@ -142,6 +142,23 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def finished_stages(spark):
+    """A list that, after the block, holds Spark's record of each stage that ran in it."""
+    context, stages = spark.sparkContext._jsc.sc(), []
+
+    def job_ids():
+        context.listenerBus().waitUntilEmpty()
+        jobs = context.statusStore().jobsList(None)
+        return range(0 if jobs.isEmpty() else jobs.head().jobId() + 1)
+
+    earlier = len(job_ids())
+    yield stages
+    tracker = spark.sparkContext.statusTracker()
+    stage_ids = {stage for job in job_ids()[earlier:] for stage in tracker.getJobInfo(job).stageIds}
+    stages += [context.statusStore().lastStageAttempt(stage) for stage in stage_ids if tracker.getStageInfo(stage)]
+
+
 class Stop(Exception):
     """Stands for a process that dies in the middle of a job."""
 

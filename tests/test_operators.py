@@ -18,6 +18,16 @@ from tests.support import assert_same_rows, settings, tuples
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
+@pytest.mark.parametrize("filter_words", [1, 16, 1 << 20])
+def test_first_rows_are_the_same_however_full_the_filter_is(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(ranking, "_FILTER_WORDS", filter_words)
+    chance = random.Random(3)
+    values = [(*chance.choices([None, *map(str, range(40))], k=2), number) for number in range(1500)]
+    rows = spark.createDataFrame(pa.table(list(zip(*values)), names=["a", "b", "count"]))
+    expected = {row[:2]: row for row in values}.values()
+    assert_same_rows(ranking.keep_first_in_place(rows, ["a", "b"], [F.desc("count")]), expected)
+
+
 def test_numbering_is_gapless_across_partitions_and_a_hot_value(spark):
     rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, NULL, id % 7) AS score")
     with settings(spark, MANY_TASKS):
