@@ -1,10 +1,13 @@
 """Reading CSV files of any size where they lie, in parallel although quoted fields may hold line breaks.
 
-Spark cuts a file into blocks of whole lines. A first pass works out whether each block would end inside a quoted
-field if it began outside one, and if it began inside; from that follows how each one does begin. The second pass
-joins lines into records, and only the few pieces of records that span blocks are put together afterwards.
+A small file costs more to open than to read, so it is opened once and split as one value, many files to a task.
+
+Spark cuts any other file into blocks of whole lines. A first pass works out whether each block would end inside a
+quoted field if it began outside one, and if it began inside; from that follows how each one does begin. The second
+pass joins lines into records, and only the few pieces of records that span blocks are put together afterwards.
 """
 
+import re
 from collections.abc import Iterator
 from itertools import groupby, islice
 
@@ -16,22 +19,55 @@ from bourselake import files
 from bourselake.functions import csv_text
 from bourselake.operators.joins import lookup
 from bourselake.scratch import materialize
+from bourselake.sources.broker_csv import split_contents
 
 _PIECE = "file_path string, block bigint, number bigint, text string, continued boolean, open boolean"
 _PIECES_PER_BATCH = 10_000
+_SMALL_FILE_BYTES = 256 << 10
+# Spark counts a file as 4 MB at least, and so puts only about 32 into a split.
+_SMALL_SPLITS_PER_TASK = 32
+_COMPRESSED = r"(?i)\.(?:gz|gzip|bz2|deflate|lz4|lzo|snappy|zst|zstd)\z"
 
 
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of a file, or of all files in a folder, as rows (file_id, file_path, header, records).
 
-    A file has a row for each record, with `records` holding just that one. The header's own row holds none, and
-    that of a record whose quote stays open holds null. A file named by a number has it as its id; any other has a
-    hash of its path.
+    A small file is one row. Any other has a row for each record, with `records` holding just that one, and the
+    header's own row holds none. Where a quote stays open, `records` is null. A file named by a number has it as its
+    id; any other has a hash of its path.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"No CSV file or folder at {path}")
+    pattern, most_bytes = files.literal_pattern(path), min(_SMALL_FILE_BYTES, _block_bytes(spark))
+    small = (F.col("_metadata.file_size") <= most_bytes) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+    listed = spark.read.format("binaryFile").load(pattern)
+    whole = _split_whole(listed.where(small))
+    if listed.where(~small).isEmpty():
+        return whole
+    return whole.unionByName(_split_in_blocks(spark.read.text(pattern, lineSep="\n").where(~small)))
+
+
+def _block_bytes(spark: SparkSession) -> int:
+    count, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get("spark.sql.files.maxPartitionBytes").lower()).groups()
+    return int(count) * 1024 ** "bkmgtp".index(unit or "b")
+
+
+def _file_id() -> Column:
+    number = F.regexp_extract("file_path", r"/(-?[0-9]+)(?:\.[^/0-9]*)?\z", 1).try_cast("bigint")
+    return F.coalesce(number, F.xxhash64("file_path")).alias("file_id")
+
+
+def _split_whole(small_files: DataFrame) -> DataFrame:
+    content = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
+    contents = small_files.select("_metadata.file_path", content)
+    cores = contents.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, contents.rdd.getNumPartitions() // _SMALL_SPLITS_PER_TASK)
+    return materialize(split_contents(contents.coalesce(tasks).select(_file_id(), "*")))
+
+
+def _split_in_blocks(text: DataFrame) -> DataFrame:
     line = F.make_valid_utf8("value")
-    lines = spark.read.text(files.literal_pattern(path), lineSep="\n").select(
+    lines = text.select(
         "_metadata.file_path",
         F.col("_metadata.file_block_start").alias("block"),
         line.alias("line"),
@@ -46,9 +82,8 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     firsts = records.where("number <= 1").groupBy("file_path").agg(F.min(F.struct(place, "text")).alias("first"))
     headers = firsts.select("file_path", "first.col1", csv_text.fields(F.col("first.text")).alias("header"))
     own = F.when(place == F.col("header_place"), F.array()).otherwise(F.array(csv_text.fields(F.col("text"))))
-    number = F.regexp_extract("file_path", r"/(-?[0-9]+)(?:\.[^/0-9]*)?\z", 1).try_cast("bigint")
     return lookup(records, headers.toDF("file_path", "header_place", "header"), ["file_path"]).select(
-        F.coalesce(number, F.xxhash64("file_path")).alias("file_id"),
+        _file_id(),
         "file_path",
         "header",
         F.when(~F.col("open"), own).alias("records"),

@@ -1,6 +1,7 @@
 """Loading broker CSV files, against Python's CSV reader. The malformed files are made up for the tests."""
 
 import csv
+import gzip
 import io
 import random
 
@@ -11,7 +12,8 @@ from bourselake.plans.audits import broker_csv_rejections
 from bourselake.schemas import BROKER_ROW
 from bourselake.sinks.tables import read_replaced
 from bourselake.sources import broker_csv
-from tests.support import assert_same_rows, plain_quantity, read_rows, settings, write_tables
+from bourselake.sources.csv_paths import read_csv_records
+from tests.support import assert_same_rows, finished_stages, plain_quantity, read_rows, settings, write_tables
 
 HEADER = "Broker,Quantity,Type,Symbol,Period_Range,Scraped_At"
 HEADERS = [HEADER] * 4 + [' BROKER,"Quantity" ,type, Symbol ,Period Range,Scraped At', "Symbol,Broker,Broker,Note"]
@@ -116,6 +118,27 @@ def test_files_load_from_their_paths_wherever_they_are_cut(spark, tmp_path, mode
     assert refused.items() >= {(number, rows) for number, rows in outcomes.items() if isinstance(rows, str)}
 
 
+def test_small_files_are_read_once_and_share_their_tasks(spark, tmp_path):
+    for number in range(1000):
+        (tmp_path / f"{number}.csv").write_text(f"{HEADER}\n{number},1\n")
+    with finished_stages(spark) as stages:
+        records = read_csv_records(spark, str(tmp_path))
+    assert sum(stage.inputRecords() for stage in stages) == 1000
+    assert max(stage.numTasks() for stage in stages) <= spark.sparkContext.defaultParallelism
+    assert_same_rows(records.selectExpr("file_id", "records[0][0]"), [(n, str(n)) for n in range(1000)])
+
+
+def test_small_large_and_compressed_files_load_together(spark, tmp_path):
+    folder, record = tmp_path / "saved files", '\n7,1,"two\nlines",é'
+    contents = [HEADER + record, HEADER + record * 20_000, HEADER + record * 2]
+    folder.mkdir()
+    (folder / "0.csv").write_bytes(contents[0].encode() + b"\xff")
+    (folder / "1.csv").write_bytes(contents[1].encode() + b"\xff")
+    (folder / "2.csv.gz").write_bytes(gzip.compress(contents[2].encode() + b"\xff"))
+    expected = [(number, *row) for number, content in enumerate(contents) for row in read_strictly(content + "\ufffd")]
+    assert_same_rows(broker_ingest.load_csv_path(spark, str(folder), "strict", str(tmp_path)), expected)
+
+
 def test_a_missing_path_loads_nothing(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         broker_ingest.load_csv_path(spark, f"{tmp_path}/absent.csv", "strict", str(tmp_path))
