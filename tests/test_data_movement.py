@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from bourselake.plans import exports
+from bourselake.plans import exports, warehouse_runs
 from tests.support import assert_same_rows, finished_stages, price, stated, write_tables
 
 STOCKS, DAYS, NAME_BYTES = 100, 10, 4000
@@ -31,3 +31,10 @@ def test_an_export_shuffles_each_bar_once(spark, wide_dir):
     with finished_stages(spark) as stages:
         assert_same_rows(exports.export_replace_days(spark, wide_dir), stated("export_replace_days", wide_dir))
     assert 0 < shuffled_bytes(stages) < 1.3 * TABLE_BYTES
+
+
+def test_indicators_are_built_without_shuffling_whole_bars(spark, wide_dir):
+    with finished_stages(spark) as stages:
+        counts = dict(warehouse_runs.warehouse_kpi_build(spark, wide_dir).drop("layer").collect())
+    assert counts["bar_history"] == counts["closing_bars"] == counts["kpi_momentum"] == STOCKS * DAYS
+    assert 0 < shuffled_bytes(stages) < 0.3 * TABLE_BYTES
