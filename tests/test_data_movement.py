@@ -4,7 +4,9 @@ import random
 
 import pytest
 
-from bourselake.plans import exports, warehouse_runs
+from bourselake.models import audits
+from bourselake.plans import common, exports, warehouse_runs
+from bourselake.sinks.tables import replace_table
 from tests.support import assert_same_rows, finished_stages, price, stated, write_tables
 
 STOCKS, DAYS, NAME_BYTES = 100, 10, 4000
@@ -38,3 +40,14 @@ def test_indicators_are_built_without_shuffling_whole_bars(spark, wide_dir):
         counts = dict(warehouse_runs.warehouse_kpi_build(spark, wide_dir).drop("layer").collect())
     assert counts["bar_history"] == counts["closing_bars"] == counts["kpi_momentum"] == STOCKS * DAYS
     assert 0 < shuffled_bytes(stages) < 0.3 * TABLE_BYTES
+
+
+def test_validated_rows_reach_their_folders_without_being_held_in_memory(spark, wide_dir, tmp_path):
+    rows = audits.validated(common.read_raw_prices(spark, wide_dir))
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    with finished_stages(spark) as stages:
+        stored = replace_table(rows, str(tmp_path), partition_by="verdict")
+    assert_same_rows(stored.groupBy("verdict").count(), [("clean", STOCKS * DAYS), ("quarantined", DAYS)])
+    assert max(stage.peakExecutionMemory() for stage in stages) < 0.3 * TABLE_BYTES
+    assert spark.conf.get(setting) == before
