@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from bourselake.operators.joins import lookup
 
+_MOST_BROADCAST_LOADS = 1_000_000
+
 
 def daily_runs(rows: DataFrame, event_time: Column) -> DataFrame:
     """One row per calendar day of `landed_at`, so few enough for one window and for a broadcast.
@@ -49,10 +51,20 @@ def seen_by_daily_runs(rows: DataFrame, event_time: Column, stored_mark: Column
     return rows.join(F.broadcast(runs), own_run & taken_by_run(event_time), "left_semi")
 
 
-def above_earlier_loads(rows: DataFrame, event_time: Column) -> DataFrame:
-    """The rows whose event time is above that of every row with an earlier `landed_at`."""
+def load_marks(rows: DataFrame, event_time: Column) -> DataFrame:
+    """One row per `landed_at`, whose `mark` is the greatest event time of all rows that landed earlier."""
     loads = rows.groupBy("landed_at").agg(F.max(event_time).alias("newest"))
-    marks = greatest_before(loads, "landed_at", "newest", "mark").drop("newest")
+    return greatest_before(loads, "landed_at", "newest", "mark").drop("newest")
+
+
+def above_earlier_loads(rows: DataFrame, event_time: Column, marks: DataFrame) -> DataFrame:
+    """The rows whose event time is above that of every row with an earlier `landed_at`.
+
+    `marks` are the rows' `load_marks`, best cached. They are counted because Spark would guess their size from
+    that of the rows, and shuffle all of those to meet a few loads.
+    """
+    if marks.count() <= _MOST_BROADCAST_LOADS:
+        marks = F.broadcast(marks)
     return lookup(rows, marks, ["landed_at"]).where(_above_mark(event_time)).drop("mark")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bourselake.models import prices
-from bourselake.operators.marks import above_earlier_loads
+from bourselake.operators.marks import above_earlier_loads, load_marks
 from bourselake.schemas import BAR, LANDED, PAYLOAD, PRICE_TEXT
 from bourselake.session import cached
 from bourselake.sinks.tables import AppendOnlyTable, History
@@ -51,8 +51,9 @@ class HistoryAppend(StreamJob):
         self.history = History(spark, f"{self.folder}/history", "as_of_date", {**BAR, **LANDED}, fills_when_empty=True)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        newer = prices.last_arrivals(above_earlier_loads(batch, prices.snapshot_time()))
-        self.history.append(prices.typed_rows(newer, "landed_at"), batch_no)
+        with cached(load_marks(batch, prices.snapshot_time())) as marks:
+            newer = prices.last_arrivals(above_earlier_loads(batch, prices.snapshot_time(), marks))
+            self.history.append(prices.typed_rows(newer, "landed_at"), batch_no)
 
     def result(self) -> DataFrame:
         return self.history.read()

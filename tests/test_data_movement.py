@@ -5,9 +5,11 @@ import random
 import pytest
 
 from bourselake.models import audits
+from bourselake.operators import marks
 from bourselake.plans import common, exports, warehouse_runs
 from bourselake.sinks.tables import replace_table
-from tests.support import assert_same_rows, finished_stages, price, stated, write_tables
+from bourselake.streaming.landing import stream_history_append
+from tests.support import assert_same_rows, finished_stages, price, settings, stated, write_tables
 
 STOCKS, DAYS, NAME_BYTES = 100, 10, 4000
 TABLE_BYTES = STOCKS * DAYS * NAME_BYTES
@@ -51,3 +53,16 @@ def test_validated_rows_reach_their_folders_without_being_held_in_memory(spark,
     assert_same_rows(stored.groupBy("verdict").count(), [("clean", STOCKS * DAYS), ("quarantined", DAYS)])
     assert max(stage.peakExecutionMemory() for stage in stages) < 0.3 * TABLE_BYTES
     assert spark.conf.get(setting) == before
+
+
+def test_a_stream_extends_the_history_without_shuffling_whole_bars(spark, wide_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), finished_stages(spark) as stages:
+        history = stream_history_append(spark, wide_dir)
+    assert_same_rows(history, stated("stream_history_append", wide_dir))
+    assert 0 < shuffled_bytes(stages) < 0.3 * TABLE_BYTES
+
+
+def test_loads_too_many_to_broadcast_give_the_same_history(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(marks, "_MOST_BROADCAST_LOADS", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(stream_history_append(spark, awkward_dir), stated("stream_history_append", awkward_dir))
